@@ -9,11 +9,24 @@ write them under the session's shared work folder (see ``fundlake.session``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fundlake.plans import cleaning, reports
+from fundlake.plans import cleaning, flows, holdings, investors, navstats, performance, quality, reports
+from fundlake.schemas import RAW_FEEDS
+from fundlake.session import new_run_dir
 from fundlake.sources.tables import read_table
 
 
+def store_and_reload(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` and return a frame reading it back.
+
+    Reading the stored copy cuts the lineage, so later steps and retries start
+    from the files rather than recomputing the job.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return read_table(spark, source_dir, name)
 
@@ -125,3 +138,309 @@ def funds_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
 def average_nav_by_fund(spark: SparkSession, source_dir: str) -> DataFrame:
     """Average cleaned NAV per scheme, highest first."""
     return reports.average_nav_by_fund(fact_nav(spark, source_dir))
+
+
+# Profiling and data quality -------------------------------------------------
+
+def _raw_feeds(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    return {name: _raw(spark, source_dir, name) for name in RAW_FEEDS}
+
+
+def profile_raw_inputs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Size, stored type and missing values of every column of the ten raw feeds."""
+    return quality.profile_tables(_raw_feeds(spark, source_dir))
+
+
+def infer_column_types(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The type each raw column's values support, before schemas are declared."""
+    return quality.infer_table_types(_raw_feeds(spark, source_dir))
+
+
+def preview_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first five raw NAV rows in a repeatable order."""
+    return quality.preview(_raw(spark, source_dir, "nav_history"), ["amfi_code", "date", "nav"], 5)
+
+
+def primary_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scheme codes that are NULL or repeated in the scheme dimension."""
+    return quality.primary_key_violations(dim_fund(spark, source_dir), "amfi_code")
+
+
+def foreign_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scheme codes in the NAV, transaction and performance facts unknown to the dimension."""
+    facts = {"fact_nav": fact_nav(spark, source_dir),
+             "fact_transactions": fact_transactions(spark, source_dir),
+             "fact_performance": fact_performance(spark, source_dir)}
+    return quality.foreign_key_violations(facts, dim_fund(spark, source_dir), "amfi_code")
+
+
+def quarantine_bad_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw transactions the cleaning rejects, with the first rule each fails.
+
+    The rejected rows are also stored as a quarantine table beside the cleaned
+    fact, and the returned frame reads that table.
+    """
+    rejected = quality.quarantine_bad_transactions(_raw(spark, source_dir, "investor_transactions"))
+    return store_and_reload(rejected, new_run_dir(spark, "quarantine_transactions"))
+
+
+def quarantine_bad_nav(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw NAV rows the NAV cleaning drops, with the reason; stored as a quarantine table."""
+    dropped = quality.quarantine_bad_nav(_raw(spark, source_dir, "nav_history"))
+    return store_and_reload(dropped, new_run_dir(spark, "quarantine_nav"))
+
+
+def duplicate_transaction_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Normalised transactions that occur more than once, with their copies."""
+    return quality.duplicate_transaction_groups(_raw(spark, source_dir, "investor_transactions"))
+
+
+def calendar_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dated fact rows before, inside and after the calendar dimension."""
+    facts = [
+        ("fact_nav", fact_nav(spark, source_dir), "date"),
+        ("fact_transactions", fact_transactions(spark, source_dir), "transaction_date"),
+        ("fact_portfolio", fact_portfolio(spark, source_dir), "portfolio_date"),
+        ("fact_aum", fact_aum(spark, source_dir), "date"),
+        ("fact_sip_industry", fact_sip_industry(spark, source_dir), "month"),
+        ("fact_category_inflows", fact_category_inflows(spark, source_dir), "month"),
+        ("fact_folio_count", fact_folio_count(spark, source_dir), "month"),
+        ("fact_benchmark_indices", fact_benchmark_indices(spark, source_dir), "date"),
+    ]
+    return quality.calendar_coverage(dim_date(spark, source_dir), facts)
+
+
+def expense_ratio_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Schemes whose master and stated expense ratios disagree by more than 0.05 points."""
+    return quality.expense_ratio_mismatch(dim_fund(spark, source_dir), fact_performance(spark, source_dir), 0.05)
+
+
+def scheme_name_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Schemes whose master name differs from the name carried with their metrics."""
+    return quality.scheme_name_mismatch(dim_fund(spark, source_dir), fact_performance(spark, source_dir))
+
+
+def sip_yoy_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recomputed industry SIP growth against the published figure."""
+    return quality.sip_yoy_check(fact_sip_industry(spark, source_dir))
+
+
+def folio_mix_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Folio parts against the industry total, with the equity share."""
+    return quality.folio_mix_check(fact_folio_count(spark, source_dir))
+
+
+# Investor flows ---------------------------------------------------------------
+
+def net_flows_by_scheme_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gross purchases, redemptions and net flow per scheme and month."""
+    return flows.net_flows_by_scheme_month(fact_transactions(spark, source_dir))
+
+
+def fund_house_inflow_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each fund house's share of monthly gross purchases."""
+    return flows.fund_house_inflow_share(fact_transactions(spark, source_dir), dim_fund(spark, source_dir))
+
+
+def state_tier_type_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transaction counts and amounts rolled up over state, city tier and type."""
+    return flows.state_tier_type_rollup(fact_transactions(spark, source_dir))
+
+
+def demographic_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transactions, amounts and investors by age group, gender and type."""
+    return flows.demographic_mix(fact_transactions(spark, source_dir))
+
+
+def top_investors_per_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The three largest purchasers in each state."""
+    return flows.top_investors_per_state(fact_transactions(spark, source_dir), 3)
+
+
+def sip_below_minimum(spark: SparkSession, source_dir: str) -> DataFrame:
+    """SIP instalments below the scheme's minimum SIP amount."""
+    return flows.sip_below_minimum(fact_transactions(spark, source_dir), dim_fund(spark, source_dir))
+
+
+def sip_lapse_detection(spark: SparkSession, source_dir: str) -> DataFrame:
+    """SIPs that ran six months or more and then stopped for three."""
+    return flows.sip_lapse_detection(fact_transactions(spark, source_dir), 6, 3)
+
+
+def investor_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active investors per starting cohort and months since."""
+    return flows.investor_cohort_retention(fact_transactions(spark, source_dir))
+
+
+def redemption_ratio_by_scheme(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Redemptions as a share of purchases per scheme."""
+    return flows.redemption_ratio_by_scheme(fact_transactions(spark, source_dir))
+
+
+def payment_mode_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly count and amount per payment mode."""
+    return flows.payment_mode_monthly(fact_transactions(spark, source_dir))
+
+
+def kyc_pending_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pending-KYC money per state beside verified money."""
+    return flows.kyc_pending_exposure(fact_transactions(spark, source_dir))
+
+
+def exact_distinct_investors_by_scheme(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact distinct investors per scheme."""
+    return flows.exact_distinct_investors_by_scheme(fact_transactions(spark, source_dir))
+
+
+def approx_distinct_investors_by_scheme(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct investors per scheme from a mergeable sketch."""
+    return flows.approx_distinct_investors_by_scheme(fact_transactions(spark, source_dir))
+
+
+def investor_activity_span(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First and last transaction, count and schemes per investor."""
+    return flows.investor_activity_span(fact_transactions(spark, source_dir))
+
+
+def approx_amount_quantiles_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile amount per type."""
+    return flows.approx_amount_quantiles_by_type(fact_transactions(spark, source_dir))
+
+
+# Investor holdings -------------------------------------------------------------
+
+def transaction_nav_asof(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each cleaned transaction priced at the latest NAV on or before its date."""
+    return investors.transaction_nav_asof(fact_transactions(spark, source_dir), fact_nav(spark, source_dir))
+
+
+def investor_scheme_units(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units held and money invested and redeemed per investor and scheme."""
+    return investors.investor_scheme_units(transaction_nav_asof(spark, source_dir))
+
+
+def investor_portfolio_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current value of each investor's holdings against net money put in."""
+    return investors.investor_portfolio_value(investor_scheme_units(spark, source_dir), fact_nav(spark, source_dir))
+
+
+def investor_xirr(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Annualised money-weighted return per investor."""
+    nav = fact_nav(spark, source_dir)
+    priced = transaction_nav_asof(spark, source_dir)
+    units = investors.investor_scheme_units(priced)
+    value = investors.investor_portfolio_value(units, nav)
+    valuation_date = nav.agg(F.max("date")).first()[0]
+    return investors.investor_xirr(priced, value, valuation_date)
+
+
+def scheme_month_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly line per scheme joining month-end NAV, return and flows."""
+    returns = navstats.monthly_scheme_returns(navstats.month_end_nav(fact_nav(spark, source_dir)))
+    return investors.scheme_month_summary(returns, fact_transactions(spark, source_dir))
+
+
+# NAV and benchmark analytics ---------------------------------------------------
+
+def month_end_nav(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each scheme's last NAV in every month."""
+    return navstats.month_end_nav(fact_nav(spark, source_dir))
+
+
+def monthly_scheme_returns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Month-on-month NAV return per scheme."""
+    return navstats.monthly_scheme_returns(month_end_nav(spark, source_dir))
+
+
+def trailing_point_returns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One- and three-year point-to-point returns as of the latest NAV."""
+    return navstats.trailing_point_returns(fact_nav(spark, source_dir))
+
+
+def annualized_volatility(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Annualised volatility of daily NAV returns (250 periods a year)."""
+    return navstats.annualized_volatility(fact_nav(spark, source_dir), 250)
+
+
+def max_drawdown_from_nav(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Largest peak-to-trough NAV fall per scheme."""
+    return navstats.max_drawdown_from_nav(fact_nav(spark, source_dir))
+
+
+def sharpe_from_nav(spark: SparkSession, source_dir: str, rf_pct: float = 0.0) -> DataFrame:
+    """Sharpe ratio from daily NAV returns against an annual risk-free rate (default 0%)."""
+    return navstats.sharpe_from_nav(fact_nav(spark, source_dir), rf_pct, 250)
+
+
+def benchmark_daily_returns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily return of every benchmark index."""
+    return navstats.benchmark_daily_returns(fact_benchmark_indices(spark, source_dir))
+
+
+def _benchmark_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return navstats.scheme_benchmark_pairs(fact_nav(spark, source_dir), dim_fund(spark, source_dir),
+                                           benchmark_daily_returns(spark, source_dir))
+
+
+def beta_alpha_vs_benchmark(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Beta and annualised alpha of each scheme against its declared benchmark."""
+    return navstats.beta_alpha_vs_benchmark(_benchmark_pairs(spark, source_dir))
+
+
+def tracking_error_vs_benchmark(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Annualised tracking error of each scheme against its declared benchmark."""
+    return navstats.tracking_error_vs_benchmark(_benchmark_pairs(spark, source_dir))
+
+
+def nav_gap_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekdays without a NAV inside each scheme's history."""
+    return navstats.nav_gap_days(fact_nav(spark, source_dir))
+
+
+def nav_return_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned NAV rows with a daily return above 10% in size."""
+    return navstats.nav_return_outliers(fact_nav(spark, source_dir), 0.10)
+
+
+# Holdings ----------------------------------------------------------------------
+
+def holdings_sector_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Portfolio weight per sector for each scheme and date."""
+    return holdings.holdings_sector_exposure(fact_portfolio(spark, source_dir))
+
+
+def holdings_top10_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each portfolio in its ten largest positions."""
+    return holdings.holdings_top10_concentration(fact_portfolio(spark, source_dir))
+
+
+def holdings_weight_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Portfolios with implausible weight totals or missing weights."""
+    return holdings.holdings_weight_check(fact_portfolio(spark, source_dir))
+
+
+def scheme_holdings_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Portfolio overlap between schemes reporting on the same date."""
+    return holdings.scheme_holdings_overlap(fact_portfolio(spark, source_dir))
+
+
+def stock_exposure_by_fund_house(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Market value each fund house holds per stock and date."""
+    return holdings.stock_exposure_by_fund_house(fact_portfolio(spark, source_dir), dim_fund(spark, source_dir))
+
+
+# Stated performance ------------------------------------------------------------
+
+def performance_excess_return(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stated three-year return over the stated benchmark return."""
+    return performance.performance_excess_return(fact_performance(spark, source_dir))
+
+
+def aum_quarterly_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Growth of each fund house's assets between reported dates."""
+    return performance.aum_quarterly_growth(_raw(spark, source_dir, "aum_by_fund_house"))
+
+
+def category_inflow_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rank of each style category by net inflow within every month."""
+    return performance.category_inflow_ranking(fact_category_inflows(spark, source_dir))
