@@ -11,9 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.plans import cleaning, flows, holdings, investors, navstats, performance, quality, reports
+from fundlake.plans import (
+    cleaning,
+    flows,
+    holdings,
+    investors,
+    navstats,
+    payloads,
+    performance,
+    quality,
+    reports,
+    warehouse,
+)
 from fundlake.schemas import RAW_FEEDS
 from fundlake.session import new_run_dir
+from fundlake.sources.csv_io import read_exported_csv, write_csv
 from fundlake.sources.tables import read_table
 
 
@@ -33,111 +45,111 @@ def _raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 # Cleaned tables ------------------------------------------------------------
 
-def fact_nav(spark: SparkSession, source_dir: str) -> DataFrame:
+def clean_nav_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned NAV history (the ``fact_nav`` table)."""
     return cleaning.clean_nav_history(_raw(spark, source_dir, "nav_history"))
 
 
-def fact_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+def clean_investor_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned investor transactions (the ``fact_transactions`` table)."""
     return cleaning.clean_investor_transactions(_raw(spark, source_dir, "investor_transactions"))
 
 
-def fact_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+def clean_scheme_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned stated scheme metrics with flags (the ``fact_performance`` table)."""
     return cleaning.clean_scheme_performance(_raw(spark, source_dir, "scheme_performance"))
 
 
-def dim_fund(spark: SparkSession, source_dir: str) -> DataFrame:
+def clean_fund_master(spark: SparkSession, source_dir: str) -> DataFrame:
     """The scheme dimension (the ``dim_fund`` table)."""
     return cleaning.clean_fund_master(_raw(spark, source_dir, "fund_master"))
 
 
-def fact_aum(spark: SparkSession, source_dir: str) -> DataFrame:
+def clean_aum_by_fund_house(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fund-house assets with repeats removed and dates converted when all parse."""
     return cleaning.clean_aum_by_fund_house(_raw(spark, source_dir, "aum_by_fund_house"))
 
 
-def fact_sip_industry(spark: SparkSession, source_dir: str) -> DataFrame:
+def clean_monthly_sip_inflows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Industry SIP series with repeats removed and months converted when all parse."""
     return cleaning.clean_monthly_sip_inflows(_raw(spark, source_dir, "monthly_sip_inflows"))
 
 
-def fact_category_inflows(spark: SparkSession, source_dir: str) -> DataFrame:
+def clean_category_inflows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Category net inflows with repeats removed and months converted when all parse."""
     return cleaning.clean_category_inflows(_raw(spark, source_dir, "category_inflows"))
 
 
-def fact_folio_count(spark: SparkSession, source_dir: str) -> DataFrame:
+def clean_industry_folio_count(spark: SparkSession, source_dir: str) -> DataFrame:
     """Industry folio counts with repeats removed and months converted when all parse."""
     return cleaning.clean_industry_folio_count(_raw(spark, source_dir, "industry_folio_count"))
 
 
-def fact_portfolio(spark: SparkSession, source_dir: str) -> DataFrame:
+def clean_portfolio_holdings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Scheme holdings with repeats removed and portfolio dates converted when all parse."""
     return cleaning.clean_portfolio_holdings(_raw(spark, source_dir, "portfolio_holdings"))
 
 
-def fact_benchmark_indices(spark: SparkSession, source_dir: str) -> DataFrame:
+def clean_benchmark_indices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Benchmark index closes with repeats removed and dates converted when all parse."""
     return cleaning.clean_benchmark_indices(_raw(spark, source_dir, "benchmark_indices"))
 
 
-def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+def build_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """Calendar dimension spanning the cleaned NAV dates."""
-    return cleaning.build_dim_date(fact_nav(spark, source_dir))
+    return cleaning.build_dim_date(clean_nav_history(spark, source_dir))
 
 
 # Standing reports ----------------------------------------------------------
 
 def top_fund_houses_by_aum(spark: SparkSession, source_dir: str) -> DataFrame:
     """Five fund houses with the highest peak AUM."""
-    return reports.top_fund_houses_by_aum(fact_aum(spark, source_dir))
+    return reports.top_fund_houses_by_aum(clean_aum_by_fund_house(spark, source_dir))
 
 
 def monthly_average_nav(spark: SparkSession, source_dir: str) -> DataFrame:
     """Average cleaned NAV per scheme and month."""
-    return reports.monthly_average_nav(fact_nav(spark, source_dir))
+    return reports.monthly_average_nav(clean_nav_history(spark, source_dir))
 
 
 def sip_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     """Industry SIP inflows with their published growth, in month order."""
-    return reports.sip_growth(fact_sip_industry(spark, source_dir))
+    return reports.sip_growth(clean_monthly_sip_inflows(spark, source_dir))
 
 
 def transactions_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Transactions and amounts per investor state."""
-    return reports.transactions_by_state(fact_transactions(spark, source_dir))
+    return reports.transactions_by_state(clean_investor_transactions(spark, source_dir))
 
 
 def low_expense_funds(spark: SparkSession, source_dir: str) -> DataFrame:
     """Schemes with an expense ratio below one percent."""
-    return reports.low_expense_funds(dim_fund(spark, source_dir))
+    return reports.low_expense_funds(clean_fund_master(spark, source_dir))
 
 
 def top_funds_by_return(spark: SparkSession, source_dir: str) -> DataFrame:
     """Five schemes with the highest stated three-year return."""
-    return reports.top_funds_by_return(fact_performance(spark, source_dir), dim_fund(spark, source_dir))
+    return reports.top_funds_by_return(clean_scheme_performance(spark, source_dir), clean_fund_master(spark, source_dir))
 
 
 def negative_sharpe_funds(spark: SparkSession, source_dir: str) -> DataFrame:
     """Schemes with a negative stated Sharpe ratio."""
-    return reports.negative_sharpe_funds(fact_performance(spark, source_dir), dim_fund(spark, source_dir))
+    return reports.negative_sharpe_funds(clean_scheme_performance(spark, source_dir), clean_fund_master(spark, source_dir))
 
 
 def amount_by_transaction_type(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total cleaned amount per transaction type."""
-    return reports.amount_by_transaction_type(fact_transactions(spark, source_dir))
+    return reports.amount_by_transaction_type(clean_investor_transactions(spark, source_dir))
 
 
 def funds_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Scheme rows per asset category."""
-    return reports.funds_per_category(dim_fund(spark, source_dir))
+    return reports.funds_per_category(clean_fund_master(spark, source_dir))
 
 
 def average_nav_by_fund(spark: SparkSession, source_dir: str) -> DataFrame:
     """Average cleaned NAV per scheme, highest first."""
-    return reports.average_nav_by_fund(fact_nav(spark, source_dir))
+    return reports.average_nav_by_fund(clean_nav_history(spark, source_dir))
 
 
 # Profiling and data quality -------------------------------------------------
@@ -163,15 +175,15 @@ def preview_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def primary_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Scheme codes that are NULL or repeated in the scheme dimension."""
-    return quality.primary_key_violations(dim_fund(spark, source_dir), "amfi_code")
+    return quality.primary_key_violations(clean_fund_master(spark, source_dir), "amfi_code")
 
 
 def foreign_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Scheme codes in the NAV, transaction and performance facts unknown to the dimension."""
-    facts = {"fact_nav": fact_nav(spark, source_dir),
-             "fact_transactions": fact_transactions(spark, source_dir),
-             "fact_performance": fact_performance(spark, source_dir)}
-    return quality.foreign_key_violations(facts, dim_fund(spark, source_dir), "amfi_code")
+    facts = {"fact_nav": clean_nav_history(spark, source_dir),
+             "fact_transactions": clean_investor_transactions(spark, source_dir),
+             "fact_performance": clean_scheme_performance(spark, source_dir)}
+    return quality.foreign_key_violations(facts, clean_fund_master(spark, source_dir), "amfi_code")
 
 
 def quarantine_bad_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -198,120 +210,120 @@ def duplicate_transaction_groups(spark: SparkSession, source_dir: str) -> DataFr
 def calendar_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dated fact rows before, inside and after the calendar dimension."""
     facts = [
-        ("fact_nav", fact_nav(spark, source_dir), "date"),
-        ("fact_transactions", fact_transactions(spark, source_dir), "transaction_date"),
-        ("fact_portfolio", fact_portfolio(spark, source_dir), "portfolio_date"),
-        ("fact_aum", fact_aum(spark, source_dir), "date"),
-        ("fact_sip_industry", fact_sip_industry(spark, source_dir), "month"),
-        ("fact_category_inflows", fact_category_inflows(spark, source_dir), "month"),
-        ("fact_folio_count", fact_folio_count(spark, source_dir), "month"),
-        ("fact_benchmark_indices", fact_benchmark_indices(spark, source_dir), "date"),
+        ("fact_nav", clean_nav_history(spark, source_dir), "date"),
+        ("fact_transactions", clean_investor_transactions(spark, source_dir), "transaction_date"),
+        ("fact_portfolio", clean_portfolio_holdings(spark, source_dir), "portfolio_date"),
+        ("fact_aum", clean_aum_by_fund_house(spark, source_dir), "date"),
+        ("fact_sip_industry", clean_monthly_sip_inflows(spark, source_dir), "month"),
+        ("fact_category_inflows", clean_category_inflows(spark, source_dir), "month"),
+        ("fact_folio_count", clean_industry_folio_count(spark, source_dir), "month"),
+        ("fact_benchmark_indices", clean_benchmark_indices(spark, source_dir), "date"),
     ]
-    return quality.calendar_coverage(dim_date(spark, source_dir), facts)
+    return quality.calendar_coverage(build_dim_date(spark, source_dir), facts)
 
 
 def expense_ratio_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
     """Schemes whose master and stated expense ratios disagree by more than 0.05 points."""
-    return quality.expense_ratio_mismatch(dim_fund(spark, source_dir), fact_performance(spark, source_dir), 0.05)
+    return quality.expense_ratio_mismatch(clean_fund_master(spark, source_dir), clean_scheme_performance(spark, source_dir), 0.05)
 
 
 def scheme_name_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
     """Schemes whose master name differs from the name carried with their metrics."""
-    return quality.scheme_name_mismatch(dim_fund(spark, source_dir), fact_performance(spark, source_dir))
+    return quality.scheme_name_mismatch(clean_fund_master(spark, source_dir), clean_scheme_performance(spark, source_dir))
 
 
 def sip_yoy_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Recomputed industry SIP growth against the published figure."""
-    return quality.sip_yoy_check(fact_sip_industry(spark, source_dir))
+    return quality.sip_yoy_check(clean_monthly_sip_inflows(spark, source_dir))
 
 
 def folio_mix_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Folio parts against the industry total, with the equity share."""
-    return quality.folio_mix_check(fact_folio_count(spark, source_dir))
+    return quality.folio_mix_check(clean_industry_folio_count(spark, source_dir))
 
 
 # Investor flows ---------------------------------------------------------------
 
 def net_flows_by_scheme_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gross purchases, redemptions and net flow per scheme and month."""
-    return flows.net_flows_by_scheme_month(fact_transactions(spark, source_dir))
+    return flows.net_flows_by_scheme_month(clean_investor_transactions(spark, source_dir))
 
 
 def fund_house_inflow_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each fund house's share of monthly gross purchases."""
-    return flows.fund_house_inflow_share(fact_transactions(spark, source_dir), dim_fund(spark, source_dir))
+    return flows.fund_house_inflow_share(clean_investor_transactions(spark, source_dir), clean_fund_master(spark, source_dir))
 
 
 def state_tier_type_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Transaction counts and amounts rolled up over state, city tier and type."""
-    return flows.state_tier_type_rollup(fact_transactions(spark, source_dir))
+    return flows.state_tier_type_rollup(clean_investor_transactions(spark, source_dir))
 
 
 def demographic_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Transactions, amounts and investors by age group, gender and type."""
-    return flows.demographic_mix(fact_transactions(spark, source_dir))
+    return flows.demographic_mix(clean_investor_transactions(spark, source_dir))
 
 
 def top_investors_per_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """The three largest purchasers in each state."""
-    return flows.top_investors_per_state(fact_transactions(spark, source_dir), 3)
+    return flows.top_investors_per_state(clean_investor_transactions(spark, source_dir), 3)
 
 
 def sip_below_minimum(spark: SparkSession, source_dir: str) -> DataFrame:
     """SIP instalments below the scheme's minimum SIP amount."""
-    return flows.sip_below_minimum(fact_transactions(spark, source_dir), dim_fund(spark, source_dir))
+    return flows.sip_below_minimum(clean_investor_transactions(spark, source_dir), clean_fund_master(spark, source_dir))
 
 
 def sip_lapse_detection(spark: SparkSession, source_dir: str) -> DataFrame:
     """SIPs that ran six months or more and then stopped for three."""
-    return flows.sip_lapse_detection(fact_transactions(spark, source_dir), 6, 3)
+    return flows.sip_lapse_detection(clean_investor_transactions(spark, source_dir), 6, 3)
 
 
 def investor_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Active investors per starting cohort and months since."""
-    return flows.investor_cohort_retention(fact_transactions(spark, source_dir))
+    return flows.investor_cohort_retention(clean_investor_transactions(spark, source_dir))
 
 
 def redemption_ratio_by_scheme(spark: SparkSession, source_dir: str) -> DataFrame:
     """Redemptions as a share of purchases per scheme."""
-    return flows.redemption_ratio_by_scheme(fact_transactions(spark, source_dir))
+    return flows.redemption_ratio_by_scheme(clean_investor_transactions(spark, source_dir))
 
 
 def payment_mode_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly count and amount per payment mode."""
-    return flows.payment_mode_monthly(fact_transactions(spark, source_dir))
+    return flows.payment_mode_monthly(clean_investor_transactions(spark, source_dir))
 
 
 def kyc_pending_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pending-KYC money per state beside verified money."""
-    return flows.kyc_pending_exposure(fact_transactions(spark, source_dir))
+    return flows.kyc_pending_exposure(clean_investor_transactions(spark, source_dir))
 
 
 def exact_distinct_investors_by_scheme(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact distinct investors per scheme."""
-    return flows.exact_distinct_investors_by_scheme(fact_transactions(spark, source_dir))
+    return flows.exact_distinct_investors_by_scheme(clean_investor_transactions(spark, source_dir))
 
 
 def approx_distinct_investors_by_scheme(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate distinct investors per scheme from a mergeable sketch."""
-    return flows.approx_distinct_investors_by_scheme(fact_transactions(spark, source_dir))
+    return flows.approx_distinct_investors_by_scheme(clean_investor_transactions(spark, source_dir))
 
 
 def investor_activity_span(spark: SparkSession, source_dir: str) -> DataFrame:
     """First and last transaction, count and schemes per investor."""
-    return flows.investor_activity_span(fact_transactions(spark, source_dir))
+    return flows.investor_activity_span(clean_investor_transactions(spark, source_dir))
 
 
 def approx_amount_quantiles_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile amount per type."""
-    return flows.approx_amount_quantiles_by_type(fact_transactions(spark, source_dir))
+    return flows.approx_amount_quantiles_by_type(clean_investor_transactions(spark, source_dir))
 
 
 # Investor holdings -------------------------------------------------------------
 
 def transaction_nav_asof(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each cleaned transaction priced at the latest NAV on or before its date."""
-    return investors.transaction_nav_asof(fact_transactions(spark, source_dir), fact_nav(spark, source_dir))
+    return investors.transaction_nav_asof(clean_investor_transactions(spark, source_dir), clean_nav_history(spark, source_dir))
 
 
 def investor_scheme_units(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -321,12 +333,12 @@ def investor_scheme_units(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def investor_portfolio_value(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current value of each investor's holdings against net money put in."""
-    return investors.investor_portfolio_value(investor_scheme_units(spark, source_dir), fact_nav(spark, source_dir))
+    return investors.investor_portfolio_value(investor_scheme_units(spark, source_dir), clean_nav_history(spark, source_dir))
 
 
 def investor_xirr(spark: SparkSession, source_dir: str) -> DataFrame:
     """Annualised money-weighted return per investor."""
-    nav = fact_nav(spark, source_dir)
+    nav = clean_nav_history(spark, source_dir)
     priced = transaction_nav_asof(spark, source_dir)
     units = investors.investor_scheme_units(priced)
     value = investors.investor_portfolio_value(units, nav)
@@ -336,15 +348,15 @@ def investor_xirr(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def scheme_month_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly line per scheme joining month-end NAV, return and flows."""
-    returns = navstats.monthly_scheme_returns(navstats.month_end_nav(fact_nav(spark, source_dir)))
-    return investors.scheme_month_summary(returns, fact_transactions(spark, source_dir))
+    returns = navstats.monthly_scheme_returns(navstats.month_end_nav(clean_nav_history(spark, source_dir)))
+    return investors.scheme_month_summary(returns, clean_investor_transactions(spark, source_dir))
 
 
 # NAV and benchmark analytics ---------------------------------------------------
 
 def month_end_nav(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each scheme's last NAV in every month."""
-    return navstats.month_end_nav(fact_nav(spark, source_dir))
+    return navstats.month_end_nav(clean_nav_history(spark, source_dir))
 
 
 def monthly_scheme_returns(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -354,31 +366,31 @@ def monthly_scheme_returns(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def trailing_point_returns(spark: SparkSession, source_dir: str) -> DataFrame:
     """One- and three-year point-to-point returns as of the latest NAV."""
-    return navstats.trailing_point_returns(fact_nav(spark, source_dir))
+    return navstats.trailing_point_returns(clean_nav_history(spark, source_dir))
 
 
 def annualized_volatility(spark: SparkSession, source_dir: str) -> DataFrame:
     """Annualised volatility of daily NAV returns (250 periods a year)."""
-    return navstats.annualized_volatility(fact_nav(spark, source_dir), 250)
+    return navstats.annualized_volatility(clean_nav_history(spark, source_dir), 250)
 
 
 def max_drawdown_from_nav(spark: SparkSession, source_dir: str) -> DataFrame:
     """Largest peak-to-trough NAV fall per scheme."""
-    return navstats.max_drawdown_from_nav(fact_nav(spark, source_dir))
+    return navstats.max_drawdown_from_nav(clean_nav_history(spark, source_dir))
 
 
 def sharpe_from_nav(spark: SparkSession, source_dir: str, rf_pct: float = 0.0) -> DataFrame:
     """Sharpe ratio from daily NAV returns against an annual risk-free rate (default 0%)."""
-    return navstats.sharpe_from_nav(fact_nav(spark, source_dir), rf_pct, 250)
+    return navstats.sharpe_from_nav(clean_nav_history(spark, source_dir), rf_pct, 250)
 
 
 def benchmark_daily_returns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily return of every benchmark index."""
-    return navstats.benchmark_daily_returns(fact_benchmark_indices(spark, source_dir))
+    return navstats.benchmark_daily_returns(clean_benchmark_indices(spark, source_dir))
 
 
 def _benchmark_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
-    return navstats.scheme_benchmark_pairs(fact_nav(spark, source_dir), dim_fund(spark, source_dir),
+    return navstats.scheme_benchmark_pairs(clean_nav_history(spark, source_dir), clean_fund_master(spark, source_dir),
                                            benchmark_daily_returns(spark, source_dir))
 
 
@@ -394,46 +406,46 @@ def tracking_error_vs_benchmark(spark: SparkSession, source_dir: str) -> DataFra
 
 def nav_gap_days(spark: SparkSession, source_dir: str) -> DataFrame:
     """Weekdays without a NAV inside each scheme's history."""
-    return navstats.nav_gap_days(fact_nav(spark, source_dir))
+    return navstats.nav_gap_days(clean_nav_history(spark, source_dir))
 
 
 def nav_return_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned NAV rows with a daily return above 10% in size."""
-    return navstats.nav_return_outliers(fact_nav(spark, source_dir), 0.10)
+    return navstats.nav_return_outliers(clean_nav_history(spark, source_dir), 0.10)
 
 
 # Holdings ----------------------------------------------------------------------
 
 def holdings_sector_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
     """Portfolio weight per sector for each scheme and date."""
-    return holdings.holdings_sector_exposure(fact_portfolio(spark, source_dir))
+    return holdings.holdings_sector_exposure(clean_portfolio_holdings(spark, source_dir))
 
 
 def holdings_top10_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of each portfolio in its ten largest positions."""
-    return holdings.holdings_top10_concentration(fact_portfolio(spark, source_dir))
+    return holdings.holdings_top10_concentration(clean_portfolio_holdings(spark, source_dir))
 
 
 def holdings_weight_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Portfolios with implausible weight totals or missing weights."""
-    return holdings.holdings_weight_check(fact_portfolio(spark, source_dir))
+    return holdings.holdings_weight_check(clean_portfolio_holdings(spark, source_dir))
 
 
 def scheme_holdings_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
     """Portfolio overlap between schemes reporting on the same date."""
-    return holdings.scheme_holdings_overlap(fact_portfolio(spark, source_dir))
+    return holdings.scheme_holdings_overlap(clean_portfolio_holdings(spark, source_dir))
 
 
 def stock_exposure_by_fund_house(spark: SparkSession, source_dir: str) -> DataFrame:
     """Market value each fund house holds per stock and date."""
-    return holdings.stock_exposure_by_fund_house(fact_portfolio(spark, source_dir), dim_fund(spark, source_dir))
+    return holdings.stock_exposure_by_fund_house(clean_portfolio_holdings(spark, source_dir), clean_fund_master(spark, source_dir))
 
 
 # Stated performance ------------------------------------------------------------
 
 def performance_excess_return(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stated three-year return over the stated benchmark return."""
-    return performance.performance_excess_return(fact_performance(spark, source_dir))
+    return performance.performance_excess_return(clean_scheme_performance(spark, source_dir))
 
 
 def aum_quarterly_growth(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -443,4 +455,47 @@ def aum_quarterly_growth(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def category_inflow_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rank of each style category by net inflow within every month."""
-    return performance.category_inflow_ranking(fact_category_inflows(spark, source_dir))
+    return performance.category_inflow_ranking(clean_category_inflows(spark, source_dir))
+
+
+# Warehouse, exports and payloads -------------------------------------------------
+
+WAREHOUSE_DATABASE = "fund_warehouse"
+
+
+def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the eleven-table warehouse from the ten raw feeds and report row counts."""
+    return warehouse.build_warehouse(spark, source_dir, new_run_dir(spark, "warehouse"), WAREHOUSE_DATABASE)
+
+
+def warehouse_row_count_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the warehouse, then list every table in its database with its row count."""
+    warehouse.build_warehouse(spark, source_dir, new_run_dir(spark, "warehouse"), WAREHOUSE_DATABASE)
+    return warehouse.warehouse_row_count_audit(spark, WAREHOUSE_DATABASE)
+
+
+def conform_declared_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cleaned transaction fact cast to its declared types, with column descriptions."""
+    return warehouse.conform_table(clean_investor_transactions(spark, source_dir), "fact_transactions")
+
+
+def export_clean_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export the cleaned transaction fact as headed CSV and read the export back."""
+    table = warehouse.conform_table(clean_investor_transactions(spark, source_dir), "fact_transactions")
+    path = new_run_dir(spark, "export_clean_investor_transactions")
+    write_csv(table, path)
+    return read_exported_csv(spark, path, table.schema)
+
+
+def land_nav_payloads_by_scheme(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Flatten landed NAV payloads into records and store one CSV output per scheme."""
+    return payloads.land_nav_payloads_by_scheme(_raw(spark, source_dir, "nav_payloads"),
+                                                new_run_dir(spark, "nav_payloads"))
+
+
+def nav_upsert_from_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge downloaded NAV records into the stored NAV fact, newest fetch winning."""
+    path = new_run_dir(spark, "fact_nav_merged")
+    payloads.store_nav_fact(clean_nav_history(spark, source_dir), path)
+    records = payloads.flatten_nav_payloads(_raw(spark, source_dir, "nav_payloads"))
+    return payloads.upsert_stored_nav(records, path)
