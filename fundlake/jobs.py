@@ -16,6 +16,7 @@ from fundlake.plans import (
     flows,
     holdings,
     investors,
+    models,
     navstats,
     payloads,
     performance,
@@ -24,9 +25,12 @@ from fundlake.plans import (
     warehouse,
 )
 from fundlake.schemas import RAW_FEEDS
-from fundlake.session import new_run_dir
+from fundlake.session import new_run_dir, stable_dir
 from fundlake.sources.csv_io import read_exported_csv, write_csv
 from fundlake.sources.tables import read_table
+from fundlake.streaming import payloads as stream_pay
+from fundlake.streaming import transactions as stream_txn
+from fundlake.streaming.common import await_all, read_feed_stream, read_update_log
 
 
 def store_and_reload(df: DataFrame, path: str) -> DataFrame:
@@ -499,3 +503,68 @@ def nav_upsert_from_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
     payloads.store_nav_fact(clean_nav_history(spark, source_dir), path)
     records = payloads.flatten_nav_payloads(_raw(spark, source_dir, "nav_payloads"))
     return payloads.upsert_stored_nav(records, path)
+
+
+# Streaming jobs ------------------------------------------------------------------
+#
+# Each job streams one feed file from ``source_dir`` and keeps its checkpoints
+# and outputs in a folder tied to that source, so running it again resumes
+# from where it stopped instead of reprocessing.
+
+def _stream_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    return read_feed_stream(spark, source_dir, name, file_glob=f"{name}.parquet")
+
+
+def transactions_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream raw transactions into the cleaned fact (and quarantine) and return the fact."""
+    base = stable_dir(spark, "transactions_stream_ingest", source_dir)
+    raw = _stream_source(spark, source_dir, "investor_transactions")
+    await_all(stream_txn.start_transaction_ingest(raw, f"{base}/fact", f"{base}/quarantine", f"{base}/checkpoints"))
+    return spark.read.parquet(f"{base}/fact")
+
+
+def daily_scheme_inflows_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running daily purchases, redemptions and net flow per scheme, kept by a stream."""
+    base = stable_dir(spark, "daily_scheme_inflows_stream", source_dir)
+    raw = _stream_source(spark, source_dir, "investor_transactions")
+    await_all([stream_txn.start_daily_inflows(raw, f"{base}/totals", f"{base}/checkpoint")])
+    return read_update_log(spark, f"{base}/totals", stream_txn.DAILY_INFLOW_KEYS, stream_txn.DAILY_INFLOW_VALUES)
+
+
+def large_redemption_alerts_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Redemptions of ten lakh rupees or more, flagged once each as they arrive."""
+    base = stable_dir(spark, "large_redemption_alerts_stream", source_dir)
+    raw = _stream_source(spark, source_dir, "investor_transactions")
+    await_all([stream_txn.start_redemption_alerts(raw, f"{base}/alerts", f"{base}/checkpoint", 1_000_000)])
+    return spark.read.parquet(f"{base}/alerts")
+
+
+def nav_payload_stream_flatten(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest known NAV per scheme and date from a stream of landed payloads."""
+    base = stable_dir(spark, "nav_payload_stream_flatten", source_dir)
+    raw = _stream_source(spark, source_dir, "nav_payloads")
+    await_all(stream_pay.start_payload_navs(raw, f"{base}/navs", f"{base}/unusable", f"{base}/checkpoints"))
+    return read_update_log(spark, f"{base}/navs", stream_pay.PAYLOAD_NAV_KEYS, stream_pay.PAYLOAD_NAV_VALUES)
+
+
+# Learned models ------------------------------------------------------------------
+
+def risk_grade_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted risk grade for every scheme, learned from stated metrics."""
+    return models.risk_grade_classifier(clean_scheme_performance(spark, source_dir))
+
+
+def scheme_metric_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Schemes grouped into clusters of similar return, risk and cost."""
+    return models.scheme_metric_clusters(clean_scheme_performance(spark, source_dir))
+
+
+def investor_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Investors segmented by behaviour and demographics."""
+    return models.investor_segments(clean_investor_transactions(spark, source_dir))
+
+
+def nav_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each scheme's NAV forecast for the coming month from its history and benchmark."""
+    return models.nav_forecast(clean_nav_history(spark, source_dir), clean_fund_master(spark, source_dir),
+                               benchmark_daily_returns(spark, source_dir))

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
-from fundlake.functions.columns import exact_sum, month_start
+from fundlake.functions.columns import month_start
+from fundlake.functions.xirr import xirr_udf
 from fundlake.operators.asof import asof_join
 from fundlake.plans import sqltext as q
 from fundlake.plans.cleaning import CLEAN_INVESTOR_TRANSACTIONS_SQL
@@ -95,54 +93,6 @@ FROM u LEFT JOIN l ON u.amfi_code = l.amfi_code WHERE u.investor_id IS NOT NULL
 
 # ------------------------------------------------------------------ XIRR
 
-_XIRR_LO, _XIRR_HI = -0.99, 10.0
-
-
-def _npv(rates: np.ndarray, years: np.ndarray, flows: np.ndarray) -> np.ndarray:
-    return (flows[None, :] * np.power(1.0 + rates[:, None], -years[None, :])).sum(axis=1)
-
-
-def solve_xirr(days: np.ndarray, flows: np.ndarray) -> float | None:
-    """Rate r in (-0.99, 10) with sum(flow * (1 + r) ** (-days / 365)) = 0.
-
-    Scans a dense grid for sign changes, then bisects the bracket nearest 0.
-    Returns None when the flows lack either sign or no root lies in range.
-    """
-    if len(flows) == 0 or not (np.any(flows > 0) and np.any(flows < 0)):
-        return None
-    years = days / 365.0
-    grid = np.unique(np.concatenate([np.linspace(_XIRR_LO + 1e-9, 0.0, 400), np.geomspace(1e-6, _XIRR_HI - 1e-9, 600),
-                                     -np.geomspace(1e-6, 0.98, 300)]))
-    with np.errstate(over="ignore", invalid="ignore"):
-        values = _npv(grid, years, flows)
-    finite = np.isfinite(values)
-    grid, values = grid[finite], values[finite]
-    exact = grid[values == 0]
-    brackets = np.nonzero(np.sign(values[:-1]) * np.sign(values[1:]) < 0)[0]
-    candidates = list(exact)
-    for i in brackets:
-        lo, hi, flo = grid[i], grid[i + 1], values[i]
-        for _ in range(100):
-            mid = 0.5 * (lo + hi)
-            fm = _npv(np.array([mid]), years, flows)[0]
-            if fm == 0 or hi - lo < 1e-13:
-                lo = hi = mid
-                break
-            if np.sign(fm) == np.sign(flo):
-                lo, flo = mid, fm
-            else:
-                hi = mid
-        candidates.append(0.5 * (lo + hi))
-    if not candidates:
-        return None
-    return float(min(candidates, key=abs))
-
-
-@F.pandas_udf(DoubleType())
-def _xirr_udf(days: pd.Series, flows: pd.Series) -> pd.Series:
-    return pd.Series([solve_xirr(np.asarray(d, dtype=float), np.asarray(f, dtype=float))
-                      for d, f in zip(days, flows)], dtype="float64")
-
 
 def investor_xirr(priced: DataFrame, portfolio_value: DataFrame, valuation_date) -> DataFrame:
     """Annualised money-weighted return per investor.
@@ -171,7 +121,7 @@ def investor_xirr(priced: DataFrame, portfolio_value: DataFrame, valuation_date)
         F.collect_list(F.struct("day", "flow")).alias("_series"))
     days = F.transform("_series", lambda s: F.datediff(s["day"], F.col("_start")).cast("double"))
     amounts = F.transform("_series", lambda s: s["flow"])
-    xirr = F.when(F.col("_pos") & F.col("_neg"), _xirr_udf(days, amounts))
+    xirr = F.when(F.col("_pos") & F.col("_neg"), xirr_udf(days, amounts))
     return series.select("investor_id", "n_flows", xirr.alias("xirr"))
 
 
