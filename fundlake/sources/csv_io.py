@@ -3,7 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
+
+# On reading, a quoted empty field becomes this marker, so it can be told
+# apart from an unquoted empty field (a NULL) and turned back into "".
+_EMPTY_MARKER = "\u0000empty\u0000"
 
 _WRITE_OPTIONS = {
     "header": "true",
@@ -25,6 +30,7 @@ _READ_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "mode": "FAILFAST",
+    "emptyValue": _EMPTY_MARKER,
 }
 
 
@@ -34,8 +40,14 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_exported_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read an export written by ``write_csv`` back with the table's schema."""
-    return spark.read.schema(schema).options(**_READ_OPTIONS).csv(path)
+    """Read an export written by ``write_csv`` back with the table's schema.
+
+    NULLs and empty strings come back as they were written.
+    """
+    df = spark.read.schema(schema).options(**_READ_OPTIONS).csv(path)
+    restored = {f.name: F.when(F.col(f.name) == _EMPTY_MARKER, F.lit("")).otherwise(F.col(f.name))
+                for f in schema.fields if isinstance(f.dataType, StringType)}
+    return df.withColumns(restored) if restored else df
 
 
 def write_csv_by_key(df: DataFrame, path: str, key: str) -> None:
