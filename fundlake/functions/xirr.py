@@ -24,10 +24,13 @@ def _npv(rates, years, flows):
 
 
 def _search_grid():
-    below = np.linspace(RATE_LOW + 1e-9, 0.0, 400)
-    above = np.geomspace(1e-6, RATE_HIGH - 1e-9, 600)
-    near_zero = -np.geomspace(1e-6, 0.98, 300)
-    return np.unique(np.concatenate([below, above, near_zero]))
+    # Dense near 0 (where roots usually are), coarser towards the ends.
+    above = np.geomspace(1e-6, RATE_HIGH - 1e-9, 160)
+    below = -np.geomspace(1e-6, -RATE_LOW - 1e-9, 160)
+    return np.unique(np.concatenate([below, [0.0], above]))
+
+
+_GRID = _search_grid()
 
 
 def solve_xirr(days, flows):
@@ -42,7 +45,7 @@ def solve_xirr(days, flows):
     if flows.size == 0:
         return None
     years = days / 365.0
-    grid = _search_grid()
+    grid = _GRID
     with np.errstate(over="ignore", invalid="ignore"):
         values = _npv(grid, years, flows)
     finite = np.isfinite(values)
@@ -50,7 +53,7 @@ def solve_xirr(days, flows):
     roots = list(grid[values == 0])
     for i in np.nonzero(np.sign(values[:-1]) * np.sign(values[1:]) < 0)[0]:
         lo, hi, f_lo = grid[i], grid[i + 1], values[i]
-        for _ in range(200):
+        for _ in range(80):
             mid = 0.5 * (lo + hi)
             with np.errstate(over="ignore", invalid="ignore"):
                 f_mid = _npv(np.array([mid]), years, flows)[0]

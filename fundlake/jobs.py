@@ -25,7 +25,7 @@ from fundlake.plans import (
     warehouse,
 )
 from fundlake.schemas import RAW_FEEDS
-from fundlake.session import new_run_dir, stable_dir
+from fundlake.session import new_run_dir, stable_dir, work_root
 from fundlake.sources.csv_io import read_exported_csv, write_csv
 from fundlake.sources.tables import read_table
 from fundlake.streaming import payloads as stream_pay
@@ -343,7 +343,9 @@ def investor_portfolio_value(spark: SparkSession, source_dir: str) -> DataFrame:
 def investor_xirr(spark: SparkSession, source_dir: str) -> DataFrame:
     """Annualised money-weighted return per investor."""
     nav = clean_nav_history(spark, source_dir)
-    priced = transaction_nav_asof(spark, source_dir)
+    work_root(spark)
+    # The priced transactions feed both the holdings value and the flows.
+    priced = transaction_nav_asof(spark, source_dir).checkpoint()
     units = investors.investor_scheme_units(priced)
     value = investors.investor_portfolio_value(units, nav)
     valuation_date = nav.agg(F.max("date")).first()[0]

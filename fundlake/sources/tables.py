@@ -19,16 +19,38 @@ def table_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{source_dir.rstrip('/')}/{name}.{fmt}"
 
 
-def read_table(spark: SparkSession, source_dir: str, name: str, declared: bool = False) -> DataFrame:
+def spread_input(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster can run at once.
+
+    A feed stored as one file with one row group is read by a single task, so
+    every row-level step before the first shuffle (parsing, normalising,
+    filtering) would run on one core.  Such a scan is redistributed round-robin
+    over the default parallelism.  A feed spread over many files or row groups
+    already yields enough partitions and is returned unchanged, so large feeds
+    never pay for the extra exchange.  Rows are placed by a hash of a generated
+    row id: even however many rows are copies of each other, and the same on a
+    retried task because the scan order is fixed.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < max(2, target // 2):
+        row_id = "_fundlake_row_id"
+        return df.withColumn(row_id, F.monotonically_increasing_id()).repartition(target, row_id).drop(row_id)
+    return df
+
+
+def read_table(spark: SparkSession, source_dir: str, name: str, declared: bool = False,
+               spread: bool = True) -> DataFrame:
     """Read the raw feed ``name`` from ``source_dir``.
 
     With ``declared=True`` the feed is read with its declared raw schema (see
     ``fundlake.schemas``); otherwise with the schema stored in the files.
+    With ``spread`` an unsplittable feed is redistributed (see ``spread_input``).
     """
     reader = spark.read
     if declared and name in RAW_SCHEMAS:
         reader = reader.schema(raw_schema(name))
-    return reader.parquet(table_path(source_dir, name))
+    df = reader.parquet(table_path(source_dir, name))
+    return spread_input(df) if spread else df
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None,
