@@ -27,14 +27,13 @@ def spread_input(df: DataFrame) -> DataFrame:
     filtering) would run on one core.  Such a scan is redistributed round-robin
     over the default parallelism.  A feed spread over many files or row groups
     already yields enough partitions and is returned unchanged, so large feeds
-    never pay for the extra exchange.  Rows are placed by a hash of a generated
-    row id: even however many rows are copies of each other, and the same on a
-    retried task because the scan order is fixed.
+    never pay for the extra exchange.  Round-robin placement stays even however
+    many rows are copies of each other, and filters and column selections still
+    reach the scan below the exchange.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < max(2, target // 2):
-        row_id = "_fundlake_row_id"
-        return df.withColumn(row_id, F.monotonically_increasing_id()).repartition(target, row_id).drop(row_id)
+        return df.repartition(target)
     return df
 
 

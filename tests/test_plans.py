@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fundlake import jobs
 from fundlake.plans import cleaning
+from fundlake.sources.tables import read_table
 from tests.conftest import data_dir
 from tests.helpers import row_multiset
 
@@ -21,7 +22,9 @@ def plan_text(df) -> str:
 
 
 def test_nav_cleaning_runs_in_the_jvm_with_two_exchanges(spark):
-    plan = plan_text(jobs.clean_nav_history(spark, data_dir("sf0.001")))
+    # A feed read with enough partitions is not spread, so only the cleaning's own exchanges remain.
+    raw = read_table(spark, data_dir("sf0.001"), "nav_history", spread=False)
+    plan = plan_text(cleaning.clean_nav_history(raw))
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     # One exchange after the map-side de-duplication, one by scheme for both windows.
     assert plan.count("Exchange (") == 2 or plan.count("+- Exchange") == 2
