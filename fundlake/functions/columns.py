@@ -114,9 +114,12 @@ def is_missing_text(c: Column | str) -> Column:
     return c.isNull() | c.isin(*MISSING_TEXTS)
 
 
-def exact_sum(c: Column | str) -> Column:
-    """Sum as an exact decimal, returned as a double (NULL when no values)."""
-    return F.sum(_col(c).cast(SUM_DECIMAL)).cast("double")
+def exact_sum(c: Column | str, scale: int = 6) -> Column:
+    """Sum as an exact decimal (each value rounded to ``scale`` places), returned as a double.
+
+    NULL when there are no values.
+    """
+    return F.sum(_col(c).cast(f"decimal(38,{scale})")).cast("double")
 
 
 def exact_mean(c: Column | str) -> Column:

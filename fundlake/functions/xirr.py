@@ -52,24 +52,35 @@ def solve_xirr(days, flows):
     grid, values = grid[finite], values[finite]
     roots = list(grid[values == 0])
     for i in np.nonzero(np.sign(values[:-1]) * np.sign(values[1:]) < 0)[0]:
-        lo, hi, f_lo = grid[i], grid[i + 1], values[i]
-        for _ in range(80):
-            mid = 0.5 * (lo + hi)
-            with np.errstate(over="ignore", invalid="ignore"):
-                f_mid = _npv(np.array([mid]), years, flows)[0]
-            if f_mid == 0 or hi - lo <= 1e-15 * max(1.0, abs(mid)):
-                lo = hi = mid
-                break
-            if np.sign(f_mid) == np.sign(f_lo):
-                lo, f_lo = mid, f_mid
-            else:
-                hi = mid
-        roots.append(0.5 * (lo + hi))
+        roots.append(_refine(grid[i], grid[i + 1], values[i], years, flows))
     if not roots:
         return None
     return float(min(roots, key=abs))
 
 
+def _refine(lo, hi, f_lo, years, flows):
+    """Root inside a sign-changing bracket: Newton steps, falling back to bisection
+    whenever a step would leave the bracket."""
+    x = 0.5 * (lo + hi)
+    for _ in range(100):
+        with np.errstate(over="ignore", invalid="ignore", divide="ignore"):
+            discount = np.power(1.0 + x, -years)
+            f = float((flows * discount).sum())
+            df = float((-years * flows * discount / (1.0 + x)).sum())
+        if f == 0.0:
+            return x
+        if np.sign(f) == np.sign(f_lo):
+            lo, f_lo = x, f
+        else:
+            hi = x
+        step = x - f / df if df != 0.0 and np.isfinite(df) else None
+        x_next = step if step is not None and lo < step < hi else 0.5 * (lo + hi)
+        if abs(x_next - x) <= 1e-14 * max(1.0, abs(x)) or hi - lo <= 1e-15 * max(1.0, abs(x)):
+            return x_next
+        x = x_next
+    return x
+
+
 def xirr_series(days: pd.Series, flows: pd.Series) -> pd.Series:
     """Vectorised entry point: one XIRR per pair of day and flow arrays."""
     return pd.Series([solve_xirr(d, f) for d, f in zip(days, flows)], dtype="float64")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlake.functions.columns import month_start
+from fundlake.functions.columns import exact_sum, month_start
 from fundlake.functions.xirr import xirr_udf
 from fundlake.operators.asof import asof_join
 from fundlake.plans import sqltext as q
@@ -15,21 +15,19 @@ from fundlake.plans.navstats import DAILY_NAV_SQL, MONTHLY_SCHEME_RETURNS_SQL, d
 
 TXN = f"({CLEAN_INVESTOR_TRANSACTIONS_SQL}) t"
 
+# Decimal places kept when summing units and holdings values exactly.
+UNIT_SCALE = 12
+
 
 def transaction_nav_asof(txns: DataFrame, fact_nav: DataFrame) -> DataFrame:
     """Price each cleaned transaction at its scheme's latest NAV on or before its date.
 
     ``nav_date``, ``nav`` and ``units = amount / nav`` are NULL when the date or
-    code is missing or no earlier NAV exists.  The horizon of the as-of
-    lookup (the latest transaction date) is a single scalar computed first.
+    code is missing or no earlier NAV exists.
     """
-    horizon = txns.agg(F.max("transaction_date")).first()[0]
     points = daily_nav(fact_nav).select("amfi_code", F.col("date").alias("nav_date"), "nav")
     left = txns.select("investor_id", "amfi_code", "transaction_date", "transaction_type", "amount_inr")
-    if horizon is None:
-        priced = left.select("*", F.lit(None).cast("date").alias("nav_date"), F.lit(None).cast("double").alias("nav"))
-    else:
-        priced = asof_join(left, points, "amfi_code", "transaction_date", "nav_date", horizon)
+    priced = asof_join(left, points, "amfi_code", "transaction_date", "nav_date")
     return priced.select("investor_id", "amfi_code", "transaction_date", "transaction_type", "amount_inr",
                          "nav_date", "nav", F.try_divide(F.col("amount_inr"), F.col("nav")).alias("units"))
 
@@ -46,7 +44,7 @@ def investor_scheme_units(priced: DataFrame) -> DataFrame:
     """Units held and money invested and redeemed per (investor, scheme)."""
     signed_units = F.when(is_purchase(), F.col("units")).when(is_redemption(), -F.col("units"))
     return priced.groupBy("investor_id", "amfi_code").agg(
-        F.coalesce(F.sum(signed_units), F.lit(0.0)).alias("units"),
+        F.coalesce(exact_sum(signed_units, UNIT_SCALE), F.lit(0.0)).alias("units"),
         sum_where(is_purchase()).alias("invested_inr"),
         sum_where(is_redemption()).alias("redeemed_inr"),
         F.count_if(F.col("units").isNull()).alias("n_unpriced"))
@@ -54,7 +52,8 @@ def investor_scheme_units(priced: DataFrame) -> DataFrame:
 
 INVESTOR_SCHEME_UNITS_SQL = f"""
 SELECT investor_id, amfi_code,
-       coalesce(sum(CASE WHEN {PURCHASE_SQL} THEN units WHEN {REDEMPTION_SQL} THEN -units END), 0) AS units,
+       coalesce({q.exact_sum(f'CASE WHEN {PURCHASE_SQL} THEN units WHEN {REDEMPTION_SQL} THEN -units END', 12)}, 0)
+         AS units,
        coalesce({q.exact_sum(f'CASE WHEN {PURCHASE_SQL} THEN amount_inr END')}, 0) AS invested_inr,
        coalesce({q.exact_sum(f'CASE WHEN {REDEMPTION_SQL} THEN amount_inr END')}, 0) AS redeemed_inr,
        count(*) FILTER (WHERE units IS NULL) AS n_unpriced
@@ -76,17 +75,20 @@ def investor_portfolio_value(units: DataFrame, fact_nav: DataFrame) -> DataFrame
     """
     valued = units.where(F.col("investor_id").isNotNull()).join(latest_nav(fact_nav), "amfi_code", "left")
     value = F.col("units") * F.col("latest_nav")
+    money = "decimal(38,6)"
+    net = F.sum(F.col("invested_inr").cast(money)) - F.sum(F.col("redeemed_inr").cast(money))
     return valued.groupBy("investor_id").agg(
-        F.coalesce(F.sum(value), F.lit(0.0)).alias("current_value_inr"),
-        (F.sum(F.col("invested_inr")) - F.sum(F.col("redeemed_inr"))).alias("net_invested_inr"),
+        F.coalesce(exact_sum(value, UNIT_SCALE), F.lit(0.0)).alias("current_value_inr"),
+        net.cast("double").alias("net_invested_inr"),
         F.count_if(F.col("latest_nav").isNull()).alias("n_unvalued_schemes"))
 
 
 INVESTOR_PORTFOLIO_VALUE_SQL = f"""
 WITH u AS ({INVESTOR_SCHEME_UNITS_SQL}),
 l AS (SELECT amfi_code, arg_max(nav, date) AS latest_nav FROM ({DAILY_NAV_SQL}) d GROUP BY 1)
-SELECT u.investor_id, coalesce(sum(u.units * l.latest_nav), 0) AS current_value_inr,
-       sum(u.invested_inr) - sum(u.redeemed_inr) AS net_invested_inr,
+SELECT u.investor_id, coalesce({q.exact_sum('u.units * l.latest_nav', 12)}, 0) AS current_value_inr,
+       CAST(sum(CAST(u.invested_inr AS DECIMAL(38,6))) - sum(CAST(u.redeemed_inr AS DECIMAL(38,6))) AS DOUBLE)
+         AS net_invested_inr,
        count(*) FILTER (WHERE l.latest_nav IS NULL) AS n_unvalued_schemes
 FROM u LEFT JOIN l ON u.amfi_code = l.amfi_code WHERE u.investor_id IS NOT NULL GROUP BY 1
 """
@@ -115,7 +117,11 @@ def investor_xirr(priced: DataFrame, portfolio_value: DataFrame, valuation_date)
     per_day = all_flows.groupBy("investor_id", "day").agg(
         F.sum("flow").alias("flow"), F.sum("n").alias("n"),
         F.max(F.col("flow") > 0).alias("_pos"), F.max(F.col("flow") < 0).alias("_neg"))
-    series = per_day.groupBy("investor_id").agg(
+    # Partitioned by investor with an explicit count: the series table is small
+    # in bytes but costly to solve, so it must not be merged into a few tasks.
+    spark = priced.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    series = per_day.repartition(tasks, "investor_id").groupBy("investor_id").agg(
         F.sum("n").alias("n_flows"), F.min("day").alias("_start"),
         F.max("_pos").alias("_pos"), F.max("_neg").alias("_neg"),
         F.collect_list(F.struct("day", "flow")).alias("_series"))

@@ -36,8 +36,8 @@ def label(x: str) -> str:
             f"lambda w: upper(w[1:1]) || lower(w[2:])), ' ')")
 
 
-def exact_sum(x: str) -> str:
-    return f"CAST(sum(CAST({x} AS DECIMAL(38,6))) AS DOUBLE)"
+def exact_sum(x: str, scale: int = 6) -> str:
+    return f"CAST(sum(CAST({x} AS DECIMAL(38,{scale}))) AS DOUBLE)"
 
 
 def exact_mean(x: str) -> str:

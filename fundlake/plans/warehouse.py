@@ -3,18 +3,24 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType
 
-from fundlake.operators.dates import convertible_date_columns
+from fundlake.operators.dates import convert_date_columns, convertible_date_columns
+from fundlake.operators.dedup import drop_duplicate_rows
 from fundlake.plans import cleaning
 from fundlake.schemas import RAW_FEEDS, WAREHOUSE_COLUMNS, WAREHOUSE_TABLE_OF_FEED, WAREHOUSE_TABLES
 from fundlake.sources.catalog import audit_row_counts, ensure_database, replace_table
 from fundlake.sources.csv_io import write_csv
 from fundlake.sources.tables import read_table
 
+# Feeds whose cleaning is "remove repeats, then convert date columns that fully parse".
+DATE_PARSED_FEEDS = ("aum_by_fund_house", "monthly_sip_inflows", "category_inflows", "industry_folio_count",
+                     "portfolio_holdings", "benchmark_indices")
+
 CLEANERS = {
     "fund_master": cleaning.clean_fund_master,
     "nav_history": cleaning.clean_nav_history,
@@ -29,11 +35,12 @@ CLEANERS = {
 }
 
 
-def conform_table(df: DataFrame, table: str) -> DataFrame:
+def conform_table(df: DataFrame, table: str, date_columns: list[str] | None = None) -> DataFrame:
     """Cast a cleaned table to its declared column types and attach column descriptions.
 
     Columns are bound by name and keep their order; columns the declaration
-    does not know pass through unchanged.  A declared DATE column that is
+    does not know pass through unchanged.  ``date_columns`` names the text
+    columns known to hold only dates; without it they are checked here.  A declared DATE column that is
     still text is cast only when every value is a date (otherwise the
     cleaning deliberately left it as given, and so does this step).  Other
     casts are strict and fail loudly on a value that does not fit.
@@ -42,7 +49,11 @@ def conform_table(df: DataFrame, table: str) -> DataFrame:
     fields = {f.name: f.dataType for f in df.schema.fields}
     text_dates = [c for c, (dtype, _) in declared.items()
                   if dtype == "date" and isinstance(fields.get(c), StringType)]
-    castable = set(convertible_date_columns(df, text_dates)) if text_dates else set()
+    if date_columns is not None:
+        # The caller already knows which text columns hold only dates.
+        castable = set(date_columns) & set(text_dates)
+    else:
+        castable = set(convertible_date_columns(df, text_dates)) if text_dates else set()
     cols = []
     for name in df.columns:
         c = F.col(f"`{name}`")
@@ -72,18 +83,32 @@ def build_warehouse(spark: SparkSession, source_dir: str, out_dir: str,
     """
     tables_dir = os.path.join(out_dir, "tables")
     ensure_database(spark, database, os.path.join(out_dir, "database"))
-    for feed in RAW_FEEDS:
+
+    def load(feed: str) -> None:
         table = WAREHOUSE_TABLE_OF_FEED[feed]
-        cleaned = CLEANERS[feed](read_table(spark, source_dir, feed, declared=True))
-        replace_table(conform_table(cleaned, table), database, table, os.path.join(tables_dir, table))
+        raw = read_table(spark, source_dir, feed, declared=True)
+        if feed in DATE_PARSED_FEEDS:
+            dates = convertible_date_columns(raw)
+            cleaned = convert_date_columns(drop_duplicate_rows(raw), dates)
+        else:
+            dates = None
+            cleaned = CLEANERS[feed](raw)
+        replace_table(conform_table(cleaned, table, dates), database, table, os.path.join(tables_dir, table))
+
+    # Independent loads run as concurrent Spark jobs; each is small next to the
+    # cluster, so running them side by side keeps the executors busy.
+    _run_concurrently(load, RAW_FEEDS)
     stored_nav = spark.table(f"`{database}`.`fact_nav`")
-    replace_table(conform_table(cleaning.build_dim_date(stored_nav), "dim_date"), database, "dim_date",
+    replace_table(conform_table(cleaning.build_dim_date(stored_nav), "dim_date", []), database, "dim_date",
                   os.path.join(tables_dir, "dim_date"))
     export_dir = os.path.join(out_dir, "exports")
     feed_of_table = {t: f for f, t in WAREHOUSE_TABLE_OF_FEED.items()}
-    for table in WAREHOUSE_TABLES:
+
+    def export(table: str) -> None:
         name = f"clean_{feed_of_table[table]}" if table in feed_of_table else table
         write_csv(spark.table(f"`{database}`.`{table}`"), os.path.join(export_dir, name))
+
+    _run_concurrently(export, WAREHOUSE_TABLES)
     counts = [spark.table(f"`{database}`.`{t}`").agg(F.count(F.lit(1)).alias("row_count"))
               .select(F.lit(t).alias("table_name"), "row_count") for t in WAREHOUSE_TABLES]
     out = counts[0]
@@ -92,6 +117,13 @@ def build_warehouse(spark: SparkSession, source_dir: str, out_dir: str,
     return out
 
 
+def _run_concurrently(task, items, workers: int = 4) -> None:
+    """Run ``task`` for every item from a few driver threads; re-raise the first failure."""
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        for future in [pool.submit(task, item) for item in items]:
+            future.result()
+
+
 def warehouse_row_count_audit(spark: SparkSession, database: str) -> DataFrame:
     """Every table found in the warehouse database with its row count."""
     return audit_row_counts(spark, database)

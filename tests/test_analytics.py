@@ -86,7 +86,7 @@ def test_asof_join_matches_brute_force(spark):
                          "d": [base + dt.timedelta(int(x)) for x in rng.integers(-5, 120, 200)]})
     left.loc[::17, "d"] = None  # rows without a date get no match
     got = asof_join(spark.createDataFrame(left), spark.createDataFrame(points).withColumnRenamed("d", "pd"),
-                    "k", "d", "pd", base + dt.timedelta(130)).toPandas()
+                    "k", "d", "pd").toPandas()
     for r in got.itertuples():
         cands = points[(points.k == r.k) & (points.d <= r.d)] if r.d is not None and r.d == r.d else points[:0]
         if cands.empty:
