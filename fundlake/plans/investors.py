@@ -63,8 +63,7 @@ FROM ({TRANSACTION_NAV_ASOF_SQL}) a GROUP BY 1, 2
 
 def latest_nav(fact_nav: DataFrame) -> DataFrame:
     """Each scheme's NAV on its latest dated NAV day: ``amfi_code, latest_nav``."""
-    return (daily_nav(fact_nav).groupBy("amfi_code").agg(F.max(F.struct("date", "nav")).alias("_l"))
-            .select("amfi_code", F.col("_l.nav").alias("latest_nav")))
+    return daily_nav(fact_nav).groupBy("amfi_code").agg(F.max_by("nav", "date").alias("latest_nav"))
 
 
 def investor_portfolio_value(units: DataFrame, fact_nav: DataFrame) -> DataFrame:

@@ -32,10 +32,9 @@ def daily_nav(fact_nav: DataFrame) -> DataFrame:
 
 def month_end_nav(fact_nav: DataFrame) -> DataFrame:
     """Each scheme's NAV on the last date with a NAV in every calendar month."""
-    last = F.max(F.struct(F.col("date"), F.col("nav")))
+    # One NAV per scheme and date, so the latest date names exactly one NAV.
     return (daily_nav(fact_nav).groupBy("amfi_code", month_start("date").alias("month"))
-            .agg(last.alias("_last"))
-            .select("amfi_code", "month", F.col("_last.date").alias("month_end_date"), F.col("_last.nav").alias("nav")))
+            .agg(F.max("date").alias("month_end_date"), F.max_by("nav", "date").alias("nav")))
 
 
 MONTH_END_NAV_SQL = f"""
@@ -68,12 +67,12 @@ def trailing_point_returns(fact_nav: DataFrame) -> DataFrame:
     before the as-of date minus h days.
     """
     d = daily_nav(fact_nav)
-    latest = d.groupBy("amfi_code").agg(F.max(F.struct("date", "nav")).alias("_l")).select(
-        "amfi_code", F.col("_l.date").alias("as_of_date"), F.col("_l.nav").alias("nav_as_of"))
+    latest = d.groupBy("amfi_code").agg(F.max("date").alias("as_of_date"), F.max_by("nav", "date").alias("nav_as_of"))
 
     def base(days: int):
+        # Rows after the horizon get no ordering value, and max_by skips them.
         cond = F.col("date") <= F.date_sub(F.col("as_of_date"), days)
-        return F.max(F.when(cond, F.struct("date", "nav")))["nav"]
+        return F.max_by(F.when(cond, F.col("nav")), F.when(cond, F.col("date")))
 
     bases = (d.join(latest, "amfi_code").groupBy("amfi_code", "as_of_date", "nav_as_of")
              .agg(base(365).alias("_b1"), base(1095).alias("_b3")))
