@@ -570,3 +570,21 @@ def nav_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each scheme's NAV forecast for the coming month from its history and benchmark."""
     return models.nav_forecast(clean_nav_history(spark, source_dir), clean_fund_master(spark, source_dir),
                                benchmark_daily_returns(spark, source_dir))
+
+
+# Further analytics -----------------------------------------------------------------
+
+def rolling_one_year_returns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One-year point-to-point return of every scheme at every month end."""
+    return navstats.rolling_one_year_returns(clean_nav_history(spark, source_dir))
+
+
+def aum_market_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each fund house's share of industry AUM on every reporting date."""
+    return performance.aum_market_share(_raw(spark, source_dir, "aum_by_fund_house"))
+
+
+def nav_forecast_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each scheme's last month forecast from earlier months, against the actual NAV."""
+    return models.nav_forecast_backtest(clean_nav_history(spark, source_dir), clean_fund_master(spark, source_dir),
+                                        benchmark_daily_returns(spark, source_dir))

@@ -259,3 +259,27 @@ NAV_RETURN_OUTLIERS_SQL = f"""
 SELECT amfi_code, date, nav, daily_return FROM {NAV}
 WHERE daily_return IS NOT NULL AND abs(daily_return) > 0.10
 """
+
+
+def rolling_one_year_returns(fact_nav: DataFrame) -> DataFrame:
+    """One-year point-to-point return of each scheme at every month end.
+
+    The base is the scheme's NAV on the latest date on or before the month-end
+    date minus 365 days, found with the as-of join; NULL when the history is
+    shorter than a year.
+    """
+    from fundlake.operators.asof import asof_join
+
+    ends = month_end_nav(fact_nav).withColumn("_probe", F.date_sub("month_end_date", 365))
+    points = daily_nav(fact_nav).select("amfi_code", F.col("date").alias("base_date"), F.col("nav").alias("base_nav"))
+    joined = asof_join(ends, points, "amfi_code", "_probe", "base_date")
+    return joined.select("amfi_code", "month", "month_end_date", "nav", "base_date", "base_nav",
+                         ((F.col("nav") / F.col("base_nav") - 1) * 100).alias("return_1yr_pct"))
+
+
+ROLLING_ONE_YEAR_RETURNS_SQL = f"""
+WITH m AS ({MONTH_END_NAV_SQL}), d AS ({DAILY_NAV_SQL})
+SELECT m.amfi_code, m.month, m.month_end_date, m.nav, d.date AS base_date, d.nav AS base_nav,
+       (m.nav / d.nav - 1) * 100 AS return_1yr_pct
+FROM m ASOF LEFT JOIN d ON m.amfi_code = d.amfi_code AND m.month_end_date - INTERVAL 365 DAY >= d.date
+"""

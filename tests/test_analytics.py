@@ -152,3 +152,16 @@ def test_forecast_follows_the_benchmark_relation(spark):
     # NAV means are exact decimal sums at six places, so the fit is exact to about 1e-6.
     assert row.method == "benchmark_regression" and abs(row.beta - 2.0) < 1e-5
     assert abs(row.forecast_nav / (nav[-1] * np.exp(2 * index_mean)) - 1) < 1e-6
+
+
+def test_forecast_backtest_targets_each_schemes_last_month(spark):
+    source = data_dir("odd")
+    backtest = jobs.nav_forecast_backtest(spark, source).toPandas()
+    month_end = jobs.month_end_nav(spark, source).toPandas()
+    last = month_end.groupby("amfi_code").month.max()
+    assert len(backtest) == backtest.amfi_code.nunique()
+    for r in backtest.itertuples():
+        assert r.forecast_month == last[r.amfi_code]
+        actual = month_end[(month_end.amfi_code == r.amfi_code) & (month_end.month == r.forecast_month)].nav.iloc[0]
+        assert abs(r.actual_nav - actual) < 1e-9
+        assert abs(r.error_pct - (r.forecast_nav / r.actual_nav - 1) * 100) < 1e-9
