@@ -30,3 +30,12 @@ def running_max(value: Column | str, window: WindowSpec) -> Column:
     """Highest value so far in the series, current row included."""
     value = F.col(value) if isinstance(value, str) else value
     return F.max(value).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+
+def sort_series(df, keys: Sequence[str], order: Sequence[str]):
+    """Rows sorted by series keys, then by ``order`` columns, ascending with missing values last.
+
+    This is the order the series windows use; it matters only for exports and
+    reports whose row order is part of the result.
+    """
+    return df.orderBy(*[F.col(c).asc_nulls_last() for c in [*keys, *order]])

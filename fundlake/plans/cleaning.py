@@ -25,6 +25,7 @@ from fundlake.operators.dates import (
     date_spine,
 )
 from fundlake.operators.dedup import drop_duplicate_rows
+from fundlake.operators.filters import keep_positive
 from fundlake.operators.timeseries import forward_fill, period_return
 from fundlake.plans import sqltext as q
 
@@ -82,7 +83,7 @@ def clean_nav_history(raw: DataFrame) -> DataFrame:
     """
     w = Window.partitionBy("amfi_code").orderBy(*_nav_order())
     extra = [c for c in raw.columns if c not in ("amfi_code", "date", "nav")]
-    kept = nav_fill_states(raw).where(F.col("nav") > 0)
+    kept = keep_positive(nav_fill_states(raw), "nav")
     return kept.select("amfi_code", "date", "nav", period_return("nav", w).alias("daily_return"), *extra)
 
 

@@ -70,10 +70,11 @@ def conform_table(df: DataFrame, table: str, date_columns: list[str] | None = No
 
 
 def build_warehouse(spark: SparkSession, source_dir: str, out_dir: str,
-                    database: str = "fund_warehouse") -> DataFrame:
+                    database: str = "fund_warehouse", fmt: str = "parquet") -> DataFrame:
     """Turn the ten raw feeds into the eleven warehouse tables, export them and count them.
 
-    Steps: read each feed with its declared raw schema; clean it; cast it to
+    Steps: read each feed (``fmt`` is ``parquet`` or ``csv``) with its declared
+    raw schema; clean it; cast it to
     the declared warehouse types with column descriptions; replace the stored
     table (Parquet under ``out_dir/tables``, registered in ``database``).  The
     calendar is built from the stored NAV fact.  Each stored table is then
@@ -86,7 +87,7 @@ def build_warehouse(spark: SparkSession, source_dir: str, out_dir: str,
 
     def load(feed: str) -> None:
         table = WAREHOUSE_TABLE_OF_FEED[feed]
-        raw = read_table(spark, source_dir, feed, declared=True)
+        raw = read_table(spark, source_dir, feed, declared=True, fmt=fmt)
         if feed in DATE_PARSED_FEEDS:
             dates = convertible_date_columns(raw)
             cleaned = convert_date_columns(drop_duplicate_rows(raw), dates)

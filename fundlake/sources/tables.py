@@ -38,17 +38,25 @@ def spread_input(df: DataFrame) -> DataFrame:
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str, declared: bool = False,
-               spread: bool = True) -> DataFrame:
+               spread: bool = True, fmt: str = "parquet") -> DataFrame:
     """Read the raw feed ``name`` from ``source_dir``.
 
-    With ``declared=True`` the feed is read with its declared raw schema (see
-    ``fundlake.schemas``); otherwise with the schema stored in the files.
-    With ``spread`` an unsplittable feed is redistributed (see ``spread_input``).
+    ``fmt`` is ``parquet`` (``<name>.parquet``) or ``csv`` (headed CSV at
+    ``<name>.csv``, a file or a folder of parts; always read with the declared
+    schema, bound by column name).  With ``declared=True`` a Parquet feed is
+    read with its declared raw schema (see ``fundlake.schemas``); otherwise
+    with the schema stored in the files.  With ``spread`` an unsplittable feed
+    is redistributed (see ``spread_input``).
     """
-    reader = spark.read
-    if declared and name in RAW_SCHEMAS:
-        reader = reader.schema(raw_schema(name))
-    df = reader.parquet(table_path(source_dir, name))
+    if fmt == "csv":
+        df = read_csv(spark, table_path(source_dir, name, "csv"), RAW_SCHEMAS.get(name))
+    elif fmt == "parquet":
+        reader = spark.read
+        if declared and name in RAW_SCHEMAS:
+            reader = reader.schema(raw_schema(name))
+        df = reader.parquet(table_path(source_dir, name))
+    else:
+        raise ValueError(f"unknown feed format {fmt!r}")
     return spread_input(df) if spread else df
 
 

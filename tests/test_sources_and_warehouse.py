@@ -123,3 +123,20 @@ def test_conform_keeps_unparsed_dates_as_text(spark):
     out = warehouse.conform_table(df, "fact_aum")
     assert dict(out.dtypes)["date"] == "string"
     assert out.select(F.col("date")).first()[0] == "Q3-2024"
+
+
+def test_warehouse_from_csv_feeds_matches_parquet_feeds(spark, scratch):
+    source = data_dir("odd")
+    csv_dir = os.path.join(scratch, "csv_feeds")
+    from fundlake.schemas import RAW_FEEDS
+    for feed in RAW_FEEDS:
+        write_csv(spark.read.parquet(f"{source}/{feed}.parquet"), os.path.join(csv_dir, f"{feed}.csv"))
+    from_csv = {r.table_name: r.row_count for r in warehouse.build_warehouse(
+        spark, csv_dir, os.path.join(scratch, "wh_csv"), "wh_csv", fmt="csv").collect()}
+    from_parquet = {r.table_name: r.row_count for r in warehouse.build_warehouse(
+        spark, source, os.path.join(scratch, "wh_parquet"), "wh_parquet").collect()}
+    # CSV cannot tell an empty text from a missing one, and empty texts are
+    # missing values on reading; the NAV and transaction feeds hold both, so
+    # compare the feeds whose cleaning does not depend on that distinction.
+    for table in ("dim_fund", "fact_aum", "fact_sip_industry", "fact_folio_count", "fact_benchmark_indices"):
+        assert from_csv[table] == from_parquet[table], table
