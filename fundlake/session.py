@@ -39,7 +39,7 @@ def build_session(master: str | None = None, app_name: str = "fundlake",
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.conf.get("spark.master", "").startswith("local")
 
 
 def work_root(spark: SparkSession) -> str:
@@ -49,7 +49,14 @@ def work_root(spark: SparkSession) -> str:
     without that setting gets a fresh folder of its own, which is then also
     registered as the checkpoint directory so ``checkpoint()`` works.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Spark Connect: the server owns checkpointing; only the setting is readable.
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            return configured
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
     current = sc.getCheckpointDir()
     if current:
         return current

@@ -31,8 +31,13 @@ def spread_input(df: DataFrame) -> DataFrame:
     many rows are copies of each other, and filters and column selections still
     reach the scan below the exchange.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < max(2, target // 2):
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) read as they are.
+        return df
+    if partitions < max(2, target // 2):
         return df.repartition(target)
     return df
 
