@@ -25,7 +25,7 @@ from fundlake.plans import (
     warehouse,
 )
 from fundlake.schemas import RAW_FEEDS
-from fundlake.session import new_run_dir, stable_dir, work_root
+from fundlake.session import new_run_dir, work_root
 from fundlake.sources.csv_io import read_exported_csv, write_csv
 from fundlake.sources.tables import read_table
 from fundlake.streaming import payloads as stream_pay
@@ -509,9 +509,10 @@ def nav_upsert_from_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Streaming jobs ------------------------------------------------------------------
 #
-# Each job streams one feed file from ``source_dir`` and keeps its checkpoints
-# and outputs in a folder tied to that source, so running it again resumes
-# from where it stopped instead of reprocessing.
+# Each job streams one feed file from ``source_dir`` until the backlog is
+# processed, with its checkpoints and outputs in a fresh run folder.  A
+# deployment keeps the folder fixed instead (the ``fundlake.streaming``
+# functions take the paths), so a restarted query resumes from its checkpoint.
 
 def _stream_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return read_feed_stream(spark, source_dir, name, file_glob=f"{name}.parquet")
@@ -519,7 +520,7 @@ def _stream_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame
 
 def transactions_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream raw transactions into the cleaned fact (and quarantine) and return the fact."""
-    base = stable_dir(spark, "transactions_stream_ingest", source_dir)
+    base = new_run_dir(spark, "transactions_stream_ingest")
     raw = _stream_source(spark, source_dir, "investor_transactions")
     await_all(stream_txn.start_transaction_ingest(raw, f"{base}/fact", f"{base}/quarantine", f"{base}/checkpoints"))
     return spark.read.parquet(f"{base}/fact")
@@ -527,7 +528,7 @@ def transactions_stream_ingest(spark: SparkSession, source_dir: str) -> DataFram
 
 def daily_scheme_inflows_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Running daily purchases, redemptions and net flow per scheme, kept by a stream."""
-    base = stable_dir(spark, "daily_scheme_inflows_stream", source_dir)
+    base = new_run_dir(spark, "daily_scheme_inflows_stream")
     raw = _stream_source(spark, source_dir, "investor_transactions")
     await_all([stream_txn.start_daily_inflows(raw, f"{base}/totals", f"{base}/checkpoint")])
     return read_update_log(spark, f"{base}/totals", stream_txn.DAILY_INFLOW_KEYS, stream_txn.DAILY_INFLOW_VALUES)
@@ -535,7 +536,7 @@ def daily_scheme_inflows_stream(spark: SparkSession, source_dir: str) -> DataFra
 
 def large_redemption_alerts_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Redemptions of ten lakh rupees or more, flagged once each as they arrive."""
-    base = stable_dir(spark, "large_redemption_alerts_stream", source_dir)
+    base = new_run_dir(spark, "large_redemption_alerts_stream")
     raw = _stream_source(spark, source_dir, "investor_transactions")
     await_all([stream_txn.start_redemption_alerts(raw, f"{base}/alerts", f"{base}/checkpoint", 1_000_000)])
     return spark.read.parquet(f"{base}/alerts")
@@ -543,7 +544,7 @@ def large_redemption_alerts_stream(spark: SparkSession, source_dir: str) -> Data
 
 def nav_payload_stream_flatten(spark: SparkSession, source_dir: str) -> DataFrame:
     """Latest known NAV per scheme and date from a stream of landed payloads."""
-    base = stable_dir(spark, "nav_payload_stream_flatten", source_dir)
+    base = new_run_dir(spark, "nav_payload_stream_flatten")
     raw = _stream_source(spark, source_dir, "nav_payloads")
     await_all(stream_pay.start_payload_navs(raw, f"{base}/navs", f"{base}/unusable", f"{base}/checkpoints"))
     return read_update_log(spark, f"{base}/navs", stream_pay.PAYLOAD_NAV_KEYS, stream_pay.PAYLOAD_NAV_VALUES)

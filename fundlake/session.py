@@ -57,13 +57,16 @@ def work_root(spark: SparkSession) -> str:
         if configured:
             return configured
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        # The configured folder itself (not the per-application subfolder that
+        # Spark creates under it), so stable job folders survive a new session.
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
+        return configured
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
     if not _is_local(spark):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
@@ -75,13 +78,3 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never reused folder under the shared work root for one run of a job."""
     return os.path.join(work_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
-
-
-def stable_dir(spark: SparkSession, name: str, key: str) -> str:
-    """A folder under the work root that stays the same for the same job and key.
-
-    Streaming jobs keep their checkpoints and sinks here so a rerun on the same
-    source resumes instead of starting over.
-    """
-    digest = uuid.uuid5(uuid.NAMESPACE_URL, key).hex[:16]
-    return os.path.join(work_root(spark), f"{name}-{digest}")
