@@ -50,17 +50,22 @@ def read_exported_csv(spark: SparkSession, path: str, schema: StructType) -> Dat
     return df.withColumns(restored) if restored else df
 
 
-def write_csv_by_key(df: DataFrame, path: str, key: str) -> None:
-    """One CSV folder per value of ``key`` (``path/key=value``).
+def write_csv_by_key(df: DataFrame, path: str, key: str, writers_per_key: int = 8) -> None:
+    """One CSV output folder per value of ``key`` (``path/key=value``).
 
     Only the key values present in ``df`` are replaced; outputs of other keys
-    already under ``path`` stay as they are.
+    already under ``path`` stay as they are.  Rows of one key are spread over
+    up to ``writers_per_key`` tasks (by a hash of the other columns), so a key
+    holding a large share of the rows is written by several tasks, each
+    adding a part file to that key's folder.
     """
     spark = df.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        (df.repartition(key).write.mode("overwrite").partitionBy(key)
+        others = [F.col(f"`{c}`") for c in df.columns if c != key]
+        spread = F.pmod(F.xxhash64(*others), F.lit(writers_per_key)) if others else F.lit(0)
+        (df.repartition(F.col(key), spread).write.mode("overwrite").partitionBy(key)
          .options(**_WRITE_OPTIONS).csv(path))
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
