@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fundlake.functions.columns import coerce_date, coerce_number
 from fundlake.session import work_root
-from fundlake.sources.csv_io import write_csv_by_key
+from fundlake.sources.csv_io import write_csv_by_scheme
 
 # Stored NAV fact that payload records are merged into.
 STORED_NAV_SCHEMA = "amfi_code bigint, date date, nav double, source string"
@@ -50,7 +50,7 @@ def land_nav_payloads_by_scheme(payloads: DataFrame, out_dir: str) -> DataFrame:
     under ``out_dir/unusable`` instead of failing the run.
     """
     flat = flatten_nav_payloads(payloads)
-    write_csv_by_key(flat, f"{out_dir}/navs", "scheme")
+    write_csv_by_scheme(flat, f"{out_dir}/navs")
     unusable_payloads(payloads).write.mode("overwrite").parquet(f"{out_dir}/unusable")
     return flat
 

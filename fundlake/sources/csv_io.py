@@ -69,3 +69,8 @@ def write_csv_by_key(df: DataFrame, path: str, key: str, writers_per_key: int =
          .options(**_WRITE_OPTIONS).csv(path))
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+
+
+def write_csv_by_scheme(df: DataFrame, path: str, key: str = "scheme") -> None:
+    """One CSV output per scheme, replacing only the schemes present (see ``write_csv_by_key``)."""
+    write_csv_by_key(df, path, key)

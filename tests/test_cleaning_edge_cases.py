@@ -54,6 +54,7 @@ TXN_SCHEMA = ("investor_id string, transaction_date string, amfi_code bigint, tr
 
 
 def _txn(date, ttype, amount, kyc):
+    # A made-up investor; only date, type, amount and KYC vary between rows.
     return ("INV0000000001", date, 100001, ttype, amount, "Kerala", "Kochi", "Tier 2", "26-35", "F", 5.0, "UPI", kyc)
 
 
