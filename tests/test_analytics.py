@@ -165,3 +165,42 @@ def test_forecast_backtest_targets_each_schemes_last_month(spark):
         actual = month_end[(month_end.amfi_code == r.amfi_code) & (month_end.month == r.forecast_month)].nav.iloc[0]
         assert abs(r.actual_nav - actual) < 1e-9
         assert abs(r.error_pct - (r.forecast_nav / r.actual_nav - 1) * 100) < 1e-9
+
+
+def _bisect_rate(days, flows, lo=-0.99, hi=10.0):
+    def npv(r):
+        return sum(f * (1 + r) ** (-d / 365) for d, f in zip(days, flows))
+    f_lo = npv(lo)
+    for _ in range(200):
+        mid = (lo + hi) / 2
+        if (npv(mid) > 0) == (f_lo > 0):
+            lo, f_lo = mid, npv(mid)
+        else:
+            hi = mid
+    return (lo + hi) / 2
+
+
+def test_xirr_job_from_transactions(spark):
+    from fundlake.plans import cleaning, investors
+    # Made-up investors and NAVs: A buys twice, redeems once and still holds units;
+    # B buys a scheme without NAVs, so its holding has no value and its flows one sign.
+    def txn(inv, date, code, ttype, amount):
+        return (inv, date, code, ttype, amount, "S", "C", "Tier 1", "26-35", "F", 1.0, "UPI", "Verified")
+    raw = spark.createDataFrame([
+        txn("A", "2024-01-01", 1, "SIP", "1000"), txn("A", "2024-07-01", 1, "SIP", "1000"),
+        txn("A", "2024-10-01", 1, "Redemption", "500"), txn("B", "2024-03-01", 2, "Lumpsum", "700")],
+        "investor_id string, transaction_date string, amfi_code bigint, transaction_type string, amount_inr string, "
+        "state string, city string, city_tier string, age_group string, gender string, annual_income_lakh double, "
+        "payment_mode string, kyc_status string")
+    nav_raw = spark.createDataFrame([(1, "2024-01-01", "10"), (1, "2024-07-01", "11"), (1, "2024-10-01", "12"),
+                                     (1, "2024-12-31", "13")], "amfi_code bigint, date string, nav string")
+    txns, nav = cleaning.clean_investor_transactions(raw), cleaning.clean_nav_history(nav_raw)
+    priced = investors.transaction_nav_asof(txns, nav)
+    value = investors.investor_portfolio_value(investors.investor_scheme_units(priced), nav)
+    got = {r.investor_id: r for r in investors.investor_xirr(priced, value, dt.date(2024, 12, 31)).collect()}
+    units = 1000 / 10 + 1000 / 11 - 500 / 12
+    days = [0, (dt.date(2024, 7, 1) - dt.date(2024, 1, 1)).days, (dt.date(2024, 10, 1) - dt.date(2024, 1, 1)).days,
+            (dt.date(2024, 12, 31) - dt.date(2024, 1, 1)).days]
+    want = _bisect_rate(days, [-1000.0, -1000.0, 500.0, units * 13])
+    assert got["A"].n_flows == 4 and abs(got["A"].xirr - want) < 1e-9
+    assert got["B"].n_flows == 2 and got["B"].xirr is None

@@ -140,3 +140,24 @@ def test_warehouse_from_csv_feeds_matches_parquet_feeds(spark, scratch):
     # compare the feeds whose cleaning does not depend on that distinction.
     for table in ("dim_fund", "fact_aum", "fact_sip_industry", "fact_folio_count", "fact_benchmark_indices"):
         assert from_csv[table] == from_parquet[table], table
+
+
+def test_landing_writes_each_scheme_and_reports_unusable(spark, scratch):
+    # Made-up landed responses for two schemes, one of them truncated.
+    rows = [("s1", 1, dt.datetime(2025, 1, 1), '{"data":[{"date":"2024-01-02","nav":"10.5"}]}'),
+            ("s2", 2, dt.datetime(2025, 1, 1), '{"data":[{"date":"2024-01-02","nav":"20.5"}]}'),
+            ("s2", 2, dt.datetime(2025, 1, 2), '{"data":[{"date":"2024-')]
+    df = spark.createDataFrame(rows, "scheme string, amfi_code bigint, fetched_at timestamp, payload string")
+    flat = payloads.land_nav_payloads_by_scheme(df, scratch)
+    assert flat.count() == 2
+    assert sorted(d for d in os.listdir(os.path.join(scratch, "navs")) if d.startswith("scheme=")) == ["scheme=s1", "scheme=s2"]
+    again = spark.createDataFrame(rows[:1], df.schema)
+    payloads.land_nav_payloads_by_scheme(again, scratch)
+    # Only scheme s1 was rewritten; s2's output from the first run stays.
+    back = spark.read.option("header", True).csv(os.path.join(scratch, "navs"))
+    assert sorted((r.scheme, r.nav) for r in back.collect()) == [("s1", "10.5"), ("s2", "20.5")]
+
+    first = os.path.join(scratch, "first")
+    payloads.land_nav_payloads_by_scheme(df, first)
+    unusable = spark.read.parquet(os.path.join(first, "unusable")).collect()
+    assert [(r.scheme, r.fetched_at) for r in unusable] == [("s2", dt.datetime(2025, 1, 2))]
