@@ -26,9 +26,13 @@ MISSING_TEXTS = (
     "nan", "null",
 )
 
-# Unicode white space at either end of a value: ASCII space and controls,
-# the separator categories (no-break space included) and next-line.
-_EDGE_SPACE = r"^[\s\p{Z}\x{85}]+|[\s\p{Z}\x{85}]+$"
+# Unicode white space stripped from either end of a label: tab, line feed,
+# vertical tab, form feed, carriage return, space, next line, no-break space,
+# ogham space mark, the spaces U+2000 to U+200A, line separator, paragraph
+# separator, narrow no-break space, medium mathematical space and ideographic
+# space.
+UNICODE_SPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+                 + "\u2028\u2029\u202f\u205f\u3000")
 
 # Decimal type used for money and NAV totals.  Summing exact decimals makes a
 # total independent of how rows are split across tasks.
@@ -64,7 +68,7 @@ def coerce_month(c: Column | str) -> Column:
 
 def strip_unicode_space(c: Column | str) -> Column:
     """Remove Unicode white space (tabs, no-break spaces, ...) at both ends."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    return F.btrim(_col(c), F.lit(UNICODE_SPACE))
 
 
 def normalize_label(c: Column | str) -> Column:

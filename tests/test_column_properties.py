@@ -12,10 +12,11 @@ from hypothesis import strategies as st
 from fundlake.functions.columns import coerce_date, coerce_month, coerce_number, normalize_label
 
 NUMBER = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
-EDGE_SPACE = "\t\n\x0b\x0c\r \x85\xa0 " + "".join(chr(c) for c in range(0x2000, 0x200B)) + "    　"
+EDGE_SPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+              + "\u2028\u2029\u202f\u205f\u3000")
 
 number_text = st.text(alphabet="0123456789+-.eE, aNIf", max_size=8)
-label_text = st.text(alphabet="sipSIPlumRED \t\xa0　-", max_size=10)
+label_text = st.text(alphabet="sipSIPlumRED \t\xa0\u3000\u2028\u1680\x85\x1f-", max_size=10)
 date_text = st.one_of(
     st.dates(min_value=dt.date(1990, 1, 1), max_value=dt.date(2040, 12, 31)).map(lambda d: d.isoformat()),
     st.from_regex(r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,3}", fullmatch=True),
