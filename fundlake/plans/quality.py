@@ -331,23 +331,30 @@ CALENDAR_COVERAGE_SQL = (
 
 
 def expense_ratio_mismatch(dim_fund: DataFrame, fact_performance: DataFrame, limit: float = 0.05) -> DataFrame:
-    """Schemes whose master and stated expense ratios differ by more than ``limit`` points."""
+    """Schemes whose master and stated expense ratios differ by more than ``limit`` points.
+
+    Ratios are compared as exact decimals, so ratios exactly ``limit`` apart
+    (1.00 and 1.05) are not reported, as they would be by a binary
+    floating-point difference (0.0500000000000000444).
+    """
     m = dim_fund.select("amfi_code", F.col("expense_ratio_pct").alias("master_expense_ratio_pct"))
     p = fact_performance.select("amfi_code", F.col("expense_ratio_pct").alias("performance_expense_ratio_pct"))
-    diff = F.col("performance_expense_ratio_pct") - F.col("master_expense_ratio_pct")
+    diff = _decimal(F.col("performance_expense_ratio_pct")) - _decimal(F.col("master_expense_ratio_pct"))
     return (m.join(p, "amfi_code")
             .where(F.col("master_expense_ratio_pct").isNotNull() & F.col("performance_expense_ratio_pct").isNotNull()
-                   & (F.abs(diff) > limit))
-            .select("amfi_code", "master_expense_ratio_pct", "performance_expense_ratio_pct", diff.alias("diff"))
+                   & (F.abs(diff) > _decimal(F.lit(limit))))
+            .select("amfi_code", "master_expense_ratio_pct", "performance_expense_ratio_pct",
+                    diff.cast("double").alias("diff"))
             .distinct())
 
 
 EXPENSE_RATIO_MISMATCH_SQL = f"""
 SELECT DISTINCT f.amfi_code, f.expense_ratio_pct AS master_expense_ratio_pct,
-       p.expense_ratio_pct AS performance_expense_ratio_pct, p.expense_ratio_pct - f.expense_ratio_pct AS diff
+       p.expense_ratio_pct AS performance_expense_ratio_pct,
+       CAST(CAST(p.expense_ratio_pct AS DECIMAL(30,10)) - CAST(f.expense_ratio_pct AS DECIMAL(30,10)) AS DOUBLE) AS diff
 FROM ({CLEAN_FUND_MASTER_SQL}) f JOIN ({CLEAN_SCHEME_PERFORMANCE_SQL}) p ON f.amfi_code = p.amfi_code
 WHERE f.expense_ratio_pct IS NOT NULL AND p.expense_ratio_pct IS NOT NULL
-  AND abs(p.expense_ratio_pct - f.expense_ratio_pct) > 0.05
+  AND abs(CAST(p.expense_ratio_pct AS DECIMAL(30,10)) - CAST(f.expense_ratio_pct AS DECIMAL(30,10))) > 0.05
 """
 
 

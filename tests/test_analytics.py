@@ -204,3 +204,17 @@ def test_xirr_job_from_transactions(spark):
     want = _bisect_rate(days, [-1000.0, -1000.0, 500.0, units * 13])
     assert got["A"].n_flows == 4 and abs(got["A"].xirr - want) < 1e-9
     assert got["B"].n_flows == 2 and got["B"].xirr is None
+
+
+def test_limits_are_compared_exactly(spark):
+    from fundlake.plans.holdings import holdings_weight_check
+    from fundlake.plans.quality import expense_ratio_mismatch
+    master = spark.createDataFrame([(1, 1.00), (2, 1.00), (3, None)], "amfi_code bigint, expense_ratio_pct double")
+    stated = spark.createDataFrame([(1, 1.05), (2, 1.06), (3, 2.0)], "amfi_code bigint, expense_ratio_pct double")
+    got = [(r.amfi_code, r.diff) for r in expense_ratio_mismatch(master, stated, 0.05).collect()]
+    assert got == [(2, 0.06)]
+    # Weights adding up to exactly the upper limit (100.5) are not flagged.
+    weights = [30.1, 30.2, 40.2] + [0.0] * 7
+    rows = [(1, f"S{i}", "2024-03-31", w) for i, w in enumerate(weights)] + [(2, "S0", "2024-03-31", 100.51)]
+    df = spark.createDataFrame(rows, "amfi_code bigint, stock_symbol string, portfolio_date string, weight_pct double")
+    assert [r.amfi_code for r in holdings_weight_check(df).collect()] == [2]
