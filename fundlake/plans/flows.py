@@ -274,11 +274,13 @@ SELECT amfi_code, count(DISTINCT investor_id) AS n_investors FROM {TXN} GROUP BY
 """
 
 
-def approx_distinct_investors_by_scheme(txns: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_investors_by_scheme(txns: DataFrame, rsd: float = 0.015) -> DataFrame:
     """Estimated distinct investors per scheme from a HyperLogLog++ sketch.
 
-    The sketch is a fixed-size buffer per group that merges across tasks, so
-    the cost does not grow with the number of investors.
+    The sketch is a fixed-size buffer per group (8192 registers at the default
+    relative error of about 1.2%) that merges across tasks, so the cost does
+    not grow with the number of investors; 5% is more than four standard
+    errors away.
     """
     return txns.groupBy("amfi_code").agg(F.approx_count_distinct("investor_id", rsd).alias("n_investors_approx"))
 
