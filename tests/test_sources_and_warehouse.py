@@ -161,3 +161,18 @@ def test_landing_writes_each_scheme_and_reports_unusable(spark, scratch):
     payloads.land_nav_payloads_by_scheme(df, first)
     unusable = spark.read.parquet(os.path.join(first, "unusable")).collect()
     assert [(r.scheme, r.fetched_at) for r in unusable] == [("s2", dt.datetime(2025, 1, 2))]
+
+
+def test_csv_by_key_spreads_a_hot_key_over_several_writers(spark, scratch):
+    path = os.path.join(scratch, "hot")
+    df = spark.range(2000).select(F.lit("hot").alias("scheme"), F.col("id").cast("string").alias("v"))
+    # Adaptive execution would merge this tiny shuffle into one task; keep the
+    # partitions apart so the test sees how a large hot key is split.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_csv_by_key(df.repartition(4), path, "scheme", writers_per_key=4)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    parts = [f for f in os.listdir(os.path.join(path, "scheme=hot")) if f.startswith("part-")]
+    assert len(parts) > 1
+    assert spark.read.option("header", True).csv(path).count() == 2000
