@@ -67,7 +67,7 @@ def _frequent_slots(docs: DataFrame, size: int) -> np.ndarray:
                 hashes, _, _ = words.shingles(words.hash_words(part.column("text"), words.SPACED), size)
                 slots = (hashes >> np.uint64(64 - TOKEN_BITS)) & np.uint64(SLOTS - 1)
                 counts += np.bincount(slots.astype(np.int64), minlength=SLOTS)
-        found = np.flatnonzero(counts >= max(16, docs_seen / 1000, 4 * counts.mean()))
+        found = np.flatnonzero(counts >= max(3, docs_seen / 1000, 4 * counts.mean()))
         yield pa.record_batch([pa.array(found), pa.array(counts[found])], ["slot", "n"])
 
     found = (docs.select("text").mapInArrow(count, "slot long, n long")
@@ -107,26 +107,29 @@ def _signatures(docs: DataFrame, size: int, min_percent: int, orders: int) -> Da
                 for k in range(orders):
                     ranked = words.mix(tokens * np.uint64(_ORDER_FACTORS[k])) >> (np.uint64(64) - low)
                     ranked = np.sort(high | ranked)[at] & np.uint64((1 << TOKEN_BITS) - 1)
-                    # Only the first order's tokens are joined on; the others are compared in place.
-                    values = ranked.view(np.int64) if k == 0 else words.mix(ranked).astype(np.uint32).view(np.int32)
-                    prefixes.append(pa.ListArray.from_arrays(offsets, pa.array(values)))
+                    prefixes.append(pa.ListArray.from_arrays(offsets, pa.array(ranked.view(np.int64))))
                 yield pa.record_batch([part.column("id"), pa.array(n), pa.array(rare), *identity, *prefixes], names)
 
     names = ["id", "n", "rare", "key1", "key2"] + [f"prefix{k}" for k in range(orders)]
     id_type = docs.schema["id"].dataType.simpleString()
-    schema = f"id {id_type}, n long, rare long, key1 long, key2 long, prefix0 array<long>" + "".join(
-        f", prefix{k} array<int>" for k in range(1, orders))
+    schema = f"id {id_type}, n long, rare long, key1 long, key2 long" + "".join(
+        f", prefix{k} array<long>" for k in range(orders))
     return docs.select("id", "text").mapInArrow(sign, schema)
 
 
 def _verified(pairs: DataFrame, signatures: DataFrame, docs: DataFrame, size: int, min_percent: int,
               orders: int) -> DataFrame:
-    """The pairs that share a prefix token under every order and are similar enough."""
+    """The pairs whose prefixes leave room for enough overlap under every order, and that have it."""
     others = [f"prefix{k}" for k in range(1, orders)]
+    signatures = with_ids(signatures, pairs.select(F.explode(F.array("a", "b")).alias("id")), "id")
     for side in "ab":
-        pairs = pairs.join(signatures.select(F.col("id").alias(side), *[F.col(p).alias(p + side) for p in others]), side)
+        pairs = pairs.join(signatures.select(F.col("id").alias(side), *[F.col(c).alias(c + side) for c in ("n", *others)]), side)
     for prefix in others:
-        pairs = pairs.where(F.arrays_overlap(prefix + "a", prefix + "b"))
+        # The prefix that ends first can meet the other set only within the other prefix.
+        (n, x), (m, y) = ((F.col("n" + side), F.col(prefix + side)) for side in "ab")
+        common = F.size(F.array_intersect(x, y))
+        most = F.when(F.element_at(x, -1) <= F.element_at(y, -1), common + n - F.size(x)).otherwise(common + m - F.size(y))
+        pairs = pairs.where((common > 0) & (most * (100 + min_percent) >= (n + m) * min_percent))
     pairs = pairs.select("a", "b").checkpoint()
     texts = with_ids(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")), "id")
 
@@ -160,49 +163,51 @@ def jaccard_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     signatures = _signatures(docs, size, min_percent, orders).checkpoint()
     key = ["key1", "key2", "n"]
     classes = signatures.where("n > 0").groupBy(*key).agg(F.min("id").alias("first"))
-    members = signatures.join(classes.select(F.col("first").alias("id")), "id", "left_semi").checkpoint()
+    members = with_ids(signatures, classes.select(F.col("first").alias("id")), "id")
 
     # Lists of documents by prefix token.  Tokens of one document only can't link anything.
-    listed = members.select("id", "n", "rare", F.size("prefix0").alias("taken"), F.element_at("prefix0", -1).alias("last"),
-                            F.posexplode("prefix0").alias("place", "token"))
-    lists = listed.groupBy("token").agg(
-        F.count("*").alias("members"), F.min(F.struct("rare", "id", "n", "place")).alias("centre")).where("members > 1")
-    listed = listed.drop("rare").join(lists.drop("members"), "token").checkpoint()
-
-    def possible(n, place, m, other) -> F.Column:
-        """Size and position bounds for two sets that share the token at these places."""
-        overlap = F.least(place, other) + F.least(n - place, m - other)
+    listed = members.select("id", "n", F.posexplode("prefix0").alias("place", "token"))
+    shared = listed.groupBy("token").count().where("count > 1").select("token")
+    listed = listed.join(shared, "token")
+    # A set's own tokens are those that no other prefix has.  If another prefix reaches beyond them all,
+    # that set lacks them, which bounds the overlap closely.
+    owned = members.join(listed.groupBy("id").agg(F.collect_list("token").alias("shared")), "id").select(
+        "id", "rare", F.element_at("prefix0", -1).alias("last"), F.array_except("prefix0", "shared").alias("own")).select(
+        "id", "rare", "last", F.size("own").alias("own"), F.coalesce(F.array_max("own"), F.lit(-1)).alias("own_last"))
+    listed = listed.join(owned, "id").checkpoint()
+    facts = ["id", "n", "place", "last", "own", "own_last"]
+
+    def possible(x: str, y: str) -> F.Column:
+        """Bounds on size and overlap for two sets that share a token at the given places."""
+        n, m = F.col(x + "n"), F.col(y + "n")
+        overlap = F.least(
+            F.least(x + "place", y + "place") + F.least(n - F.col(x + "place"), m - F.col(y + "place")),
+            F.when(F.col(x + "own_last") <= F.col(y + "last"), n - F.col(x + "own")).otherwise(n),
+            F.when(F.col(y + "own_last") <= F.col(x + "last"), m - F.col(y + "own")).otherwise(m))
         return ((F.least(n, m) * 100 >= F.greatest(n, m) * min_percent)
                 & (overlap * (100 + min_percent) >= (n + m) * min_percent))
 
-    central = (listed.where((F.col("id") != F.col("centre.id"))
-                            & possible(F.col("n"), F.col("place"), F.col("centre.n"), F.col("centre.place")))
-               .select(F.col("centre.id").alias("a"), F.col("id").alias("b")).distinct())
+    centres = listed.groupBy("token").agg(F.min(F.struct("rare", *facts)).alias("centre")).select(
+        "token", *[F.col("centre." + c).alias("centre_" + c) for c in facts])
+    listed = listed.drop("rare")
+    central = (listed.join(centres, "token").where((F.col("id") != F.col("centre_id")) & possible("", "centre_"))
+               .select(F.col("centre_id").alias("a"), F.col("id").alias("b")).distinct().checkpoint())
     links = _verified(central, members, docs, size, min_percent, orders).checkpoint()
 
     # What the centres left apart: documents outside a list's largest group, against the others.
-    groups = connected_components(links)
-    # ``own`` counts the prefix tokens that no other prefix has.  Of two sets, the one whose prefix
-    # ends first can't share its own tokens with the other, which bounds their overlap closely.
-    shared = listed.groupBy("id").agg(F.count("*").alias("shared"))
-    listed = (listed.join(shared, "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
-              .withColumn("group", F.coalesce("component", "id")).withColumn("own", F.col("taken") - F.col("shared"))
-              .drop("component", "taken", "shared"))
+    groups = connected_components(links).withColumnRenamed("node", "id")
+    listed = (listed.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component"))
     largest = (listed.groupBy("token", "group").count().groupBy("token")
                .agg(F.max(F.struct("count", "group")).alias("most"), F.count("*").alias("groups"))
                .where("groups > 1").select("token", F.col("most.group").alias("main")))
-    listed = listed.join(largest, "token").where(F.col("id") != F.col("centre.id")).drop("centre")
+    listed = listed.join(largest, "token")
     apart = listed.where(F.col("group") != F.col("main")).select(
-        "token", *[F.col(c).alias("other_" + c) for c in ("id", "n", "place", "group", "last", "own")])
-    left, right = F.col("n") - F.col("own"), F.col("other_n") - F.col("other_own")
-    overlap = (F.when(F.col("last") < F.col("other_last"), left).when(F.col("last") > F.col("other_last"), right)
-               .otherwise(F.least(left, right)))
+        "token", *[F.col(c).alias("other_" + c) for c in (*facts, "group")])
     rest = (listed.join(apart, "token")
-            .where((F.col("group") != F.col("other_group"))
-                   & ((F.col("group") == F.col("main")) | (F.col("id") < F.col("other_id")))
-                   & possible(F.col("n"), F.col("place"), F.col("other_n"), F.col("other_place"))
-                   & (overlap * (100 + min_percent) >= (F.col("n") + F.col("other_n")) * min_percent))
-            .select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct())
+            .where((F.col("group") != F.col("other_group")) & possible("", "other_")
+                   & ((F.col("group") == F.col("main")) | (F.col("id") < F.col("other_id"))))
+            .select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b"))
+            .distinct().join(central, ["a", "b"], "left_anti").checkpoint())
     links = links.unionByName(_verified(rest, members, docs, size, min_percent, orders))
 
     groups = connected_components(links).withColumnRenamed("node", "first")

@@ -26,7 +26,7 @@ from fundlake.llm import words
 
 # Split pattern that belongs to the byte-level vocabularies in rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_TOKENS = 2_000_000
+BLOCK_TOKENS = 1_000_000
 
 
 class Encoder(dict):
@@ -36,7 +36,7 @@ class Encoder(dict):
     are those of its space-separated words, each with its leading space.
     """
 
-    def __init__(self, rank_file: str, cached: int = 300_000):
+    def __init__(self, rank_file: str, cached: int = 150_000):
         with open(rank_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         if max(ranks.values()) >= 1 << 16:

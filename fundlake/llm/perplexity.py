@@ -4,7 +4,7 @@ The model is trained on all trusted texts.  Its units are symbols: letters in lo
 symbol for digits, one for each common punctuation mark, classes of non-ASCII bytes, and one for a
 whole word that repeats the word before it; 64 in all.  Counts of n-grams are summed on Spark and joined, sharded by context, with the statistics
 of their context to give each order's discounted probabilities and back-off weights.  With 64
-symbols and ``ORDER`` of them in an n-gram, the finished table can't exceed 64 MB however large the
+symbols and ``ORDER`` of them in an n-gram, the finished table can't exceed 32 MB however large the
 corpus, so every task holds it and scores whole documents without moving them.
 
 A document is kept if its perplexity is at most a margin above a high quantile of the trusted
@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -117,23 +118,23 @@ def train(trusted: DataFrame, *, text_col: str = "text") -> np.ndarray:
         lower.reshape(len(backoff), SYMBOLS)[:] *= backoff[:, None]
         lower[grams] += p.astype(np.float32)
         table = lower
-    return -np.log(table, out=table)
+    return (-np.log(table, out=table)).astype(np.float16)
 
 
-def with_perplexity(docs: DataFrame, model: np.ndarray, *, text_col: str = "text") -> DataFrame:
+def with_perplexity(docs: DataFrame, model: Broadcast[np.ndarray], *, text_col: str = "text") -> DataFrame:
     """All columns of ``docs`` and the perplexity of each whole text (null without text)."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
     column = next(name for name in ("perplexity", *(f"perplexity_{k}" for k in range(len(docs.columns) + 1)))
                   if name not in docs.columns)
 
     def score(batches):
+        surprise = model.value
         for batch in batches:
             for part in words.slices(batch, text_col):
                 codes, offsets = gram_codes(part.column(text_col))
                 size, some = np.diff(offsets), np.diff(offsets) > 0
                 values = np.full(part.num_rows, np.nan)
                 if some.any():
-                    values[some] = np.exp(np.add.reduceat(shared.value[codes], offsets[:-1][some], dtype=np.float64) / size[some])
+                    values[some] = np.exp(np.add.reduceat(surprise[codes].astype(np.float32), offsets[:-1][some]) / size[some])
                 yield pa.record_batch([*part.columns, pa.array(values, mask=~some)], [*part.schema.names, column])
 
     return docs.mapInArrow(score, StructType([*docs.schema.fields, StructField(column, DoubleType())]))
@@ -146,7 +147,7 @@ def classify(docs: DataFrame, trusted: DataFrame, *, text_col: str = "text", lan
     Clean documents vary little, so the limit lies at ``margin`` times the trusted documents' quantile.
     """
     docs = docs.drop("perplexity", "max_perplexity", "kept")
-    model = train(trusted, text_col=text_col)
+    model = docs.sparkSession.sparkContext.broadcast(train(trusted, text_col=text_col))
     language = F.coalesce(F.col(lang_col).cast("string"), F.lit(""))
     scored = with_perplexity(trusted.select(text_col, language.alias("language")), model, text_col=text_col)
     limits = scored.rollup("language").agg(F.percentile_approx("perplexity", quantile, 1000).alias("limit"),

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundlake.session import work_root
+
 # Ids of at most this many documents (8 bytes each) are broadcast.
 BROADCAST_IDS = 2_000_000
 
@@ -15,5 +17,6 @@ def with_ids(docs: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
     Few ids go to every task, so the rows are picked during the scan.  With more than
     ``BROADCAST_IDS`` of them, Spark shuffles both sides instead.
     """
-    ids = ids.select(id_col).distinct()
+    work_root(docs.sparkSession)
+    ids = ids.select(id_col).distinct().checkpoint()
     return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, id_col, "left_semi")

@@ -162,7 +162,7 @@ def test_perplexity_model_is_a_distribution_and_separates_noise(spark):
     good = [(i, " ".join(sentence(rng, 60)), "xx") for i in range(200)]
     trusted = spark.createDataFrame(good[:150], "doc_id long, text string, lang string")
     model = perplexity.train(trusted)
-    assert np.exp(-model).reshape(-1, perplexity.SYMBOLS).sum(axis=1) == pytest.approx(1, abs=1e-3)
+    assert np.exp(-model.astype(float)).reshape(-1, perplexity.SYMBOLS).sum(axis=1) == pytest.approx(1, abs=5e-3)
     noise = [(1000, "$$ %% ## " * 50, "xx"), (1001, "abc " * 100, "yy"), (1002, None, "xx"), (1003, "", None)]
     rows = perplexity.classify(spark.createDataFrame(good[150:] + noise, trusted.schema), trusted).collect()
     assert {r.doc_id for r in rows if not r.kept} == {1000, 1001, 1002, 1003}
