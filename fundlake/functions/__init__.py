@@ -9,7 +9,7 @@ from fundlake.functions.columns import (
     coerce_date,
     coerce_month,
     coerce_number,
-    exact_mean,
+    mean_value,
     exact_sum,
     is_missing_text,
     map_labels,

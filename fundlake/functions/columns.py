@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 # A number is an optional sign, digits with an optional fraction (or a bare
 # fraction), and an optional exponent.  Anything else (NaN, inf, 1,024.50,
 # N.A., hexadecimal floats, padded text) is not a number.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Dates are written yyyy-MM-dd; months yyyy-MM.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-MONTH_PATTERN = r"^[0-9]{4}-[0-9]{2}$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+MONTH_PATTERN = r"^[0-9]{4}-[0-9]{2}\z"
 
 # Texts a CSV reader treats as missing values (the pandas defaults), compared
 # exactly: case-sensitive and untrimmed.
@@ -126,7 +126,6 @@ def exact_sum(c: Column | str, scale: int = 6) -> Column:
     return F.sum(_col(c).cast(f"decimal(38,{scale})")).cast("double")
 
 
-def exact_mean(c: Column | str) -> Column:
-    """Mean from an exact decimal sum divided by the count of values."""
-    c = _col(c)
-    return F.try_divide(F.sum(c.cast(SUM_DECIMAL)).cast("double"), F.count(c).cast("double"))
+def mean_value(c: Column | str) -> Column:
+    """Mean of all values in double precision, however small they are."""
+    return F.avg(_col(c).cast("double"))

@@ -515,7 +515,11 @@ def nav_upsert_from_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
 # functions take the paths), so a restarted query resumes from its checkpoint.
 
 def _stream_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    return read_feed_stream(spark, source_dir, name, file_glob=f"{name}.parquet")
+    # A feed is one file beside others in the folder, or a folder of part files.
+    path = f"{source_dir.rstrip('/')}/{name}.parquet"
+    if all(file.endswith(f"/{name}.parquet") for file in spark.read.parquet(path).inputFiles()):
+        return read_feed_stream(spark, source_dir, name, file_glob=f"{name}.parquet")
+    return read_feed_stream(spark, path, name)
 
 
 def transactions_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:

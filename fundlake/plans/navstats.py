@@ -13,21 +13,21 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundlake.functions.columns import coerce_date, exact_mean, month_start
+from fundlake.functions.columns import coerce_date, mean_value, month_start
 from fundlake.operators.dates import weekdays_before
 from fundlake.operators.timeseries import period_return, running_max
 from fundlake.plans import sqltext as q
 from fundlake.plans.cleaning import CLEAN_BENCHMARK_INDICES_SQL, CLEAN_FUND_MASTER_SQL, CLEAN_NAV_HISTORY_SQL
 
 NAV = f"({CLEAN_NAV_HISTORY_SQL}) n"
-DAILY_NAV_SQL = (f"SELECT amfi_code, date, {q.exact_mean('nav')} AS nav FROM {NAV} "
+DAILY_NAV_SQL = (f"SELECT amfi_code, date, {q.mean_value('nav')} AS nav FROM {NAV} "
                  f"WHERE date IS NOT NULL GROUP BY 1, 2")
 
 
 def daily_nav(fact_nav: DataFrame) -> DataFrame:
     """One NAV per (scheme, date): the mean of that date's cleaned rows; undated rows ignored."""
     return (fact_nav.where(F.col("date").isNotNull()).groupBy("amfi_code", "date")
-            .agg(exact_mean("nav").alias("nav")))
+            .agg(mean_value("nav").alias("nav")))
 
 
 def month_end_nav(fact_nav: DataFrame) -> DataFrame:

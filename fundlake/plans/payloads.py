@@ -10,7 +10,7 @@ from fundlake.session import work_root
 from fundlake.sources.csv_io import write_csv_by_scheme
 
 # Stored NAV fact that payload records are merged into.
-STORED_NAV_SCHEMA = "amfi_code bigint, date date, nav double, source string"
+STORED_NAV_SCHEMA = "amfi_code bigint, date date, nav double, source string, fetched_at timestamp"
 
 # A usable payload is JSON whose member ``data`` is a list of objects; each
 # object's members are read as text.
@@ -65,20 +65,27 @@ def latest_payload_navs(records: DataFrame) -> DataFrame:
                              "fetched_at")
               .where(F.col("date").isNotNull() & (F.col("nav") > 0)))
     best = F.max(F.struct("fetched_at", "nav"))
-    return usable.groupBy("amfi_code", "date").agg(best.alias("_b")).select("amfi_code", "date", F.col("_b.nav").alias("nav"))
+    return usable.groupBy("amfi_code", "date").agg(best.alias("_b")).select(
+        "amfi_code", "date", F.col("_b.nav").alias("nav"), F.col("_b.fetched_at").alias("fetched_at"))
 
 
 def merge_payload_navs(fact_nav: DataFrame, records: DataFrame) -> DataFrame:
     """Merge downloaded records into the NAV fact, newest fetch winning per scheme and date.
 
-    Every fact row whose (scheme, date) a record supplies is replaced by that
-    record (``source`` = payload); the other fact rows stay unchanged,
-    undated ones included (``source`` = history).
+    A record replaces every fact row of its scheme and date (``source`` =
+    payload), unless the fact holds a later fetch for them already; at the
+    same fetch time the larger NAV stays.  So the order in which fetches are
+    merged doesn't matter.  All other fact rows stay unchanged, undated ones
+    included.  A fact without ``source`` and ``fetched_at`` is all history.
     """
-    incoming = latest_payload_navs(records).withColumn("source", F.lit("payload"))
-    kept = (fact_nav.select("amfi_code", "date", "nav")
-            .join(incoming.select("amfi_code", "date"), ["amfi_code", "date"], "left_anti")
-            .withColumn("source", F.lit("history")))
+    for name, value in (("source", F.lit("history")), ("fetched_at", F.lit(None).cast("timestamp"))):
+        fact_nav = fact_nav if name in fact_nav.columns else fact_nav.withColumn(name, value)
+    keys = ["amfi_code", "date"]
+    stored = (fact_nav.where(F.col("fetched_at").isNotNull()).groupBy(*keys)
+              .agg(F.max(F.struct("fetched_at", "nav")).alias("_stored")))
+    incoming = (latest_payload_navs(records).withColumn("source", F.lit("payload")).join(stored, keys, "left")
+                .where(F.col("_stored").isNull() | (F.struct("fetched_at", "nav") > F.col("_stored"))).drop("_stored"))
+    kept = fact_nav.select(*keys, "nav", "source", "fetched_at").join(incoming.select(*keys), keys, "left_anti")
     return kept.unionByName(incoming)
 
 
@@ -96,16 +103,13 @@ def upsert_stored_nav(records: DataFrame, table_path: str) -> DataFrame:
     touched = latest_payload_navs(records).select("amfi_code").distinct()
     current = stored.join(touched, "amfi_code", "left_semi")
     merged = merge_payload_navs(current, records).checkpoint()
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        merged.write.mode("overwrite").partitionBy("amfi_code").parquet(table_path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("amfi_code")
+     .parquet(table_path))
     return spark.read.schema(STORED_NAV_SCHEMA).parquet(table_path).select("amfi_code", "date", "nav", "source")
 
 
 def store_nav_fact(fact_nav: DataFrame, table_path: str) -> None:
     """Store the NAV fact for merging: Parquet partitioned by scheme, every row from history."""
-    (fact_nav.select("amfi_code", "date", "nav", F.lit("history").alias("source"))
+    (fact_nav.select("amfi_code", "date", "nav", F.lit("history").alias("source"),
+                     F.lit(None).cast("timestamp").alias("fetched_at"))
      .repartition("amfi_code").write.mode("overwrite").partitionBy("amfi_code").parquet(table_path))

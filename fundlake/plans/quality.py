@@ -89,8 +89,8 @@ def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:
     return union_all([profile_table(df, name) for name, df in tables.items()])
 
 
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
-_SPECIAL_FLOAT_TEXT = r"^[+-]?([iI][nN][fF]([iI][nN][iI][tT][yY])?|[nN][aA][nN])$"
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+_SPECIAL_FLOAT_TEXT = r"^[+-]?([iI][nN][fF]([iI][nN][iI][tT][yY])?|[nN][aA][nN])\z"
 # Spellings a CSV reader takes as booleans.
 _BOOLEAN_TEXTS = ("True", "TRUE", "true", "False", "FALSE", "false")
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlake.functions.columns import coerce_month, exact_mean, exact_sum, month_key
+from fundlake.functions.columns import coerce_month, mean_value, exact_sum, month_key
 from fundlake.plans import sqltext as q
 from fundlake.plans.cleaning import (
     CLEAN_AUM_BY_FUND_HOUSE_SQL,
@@ -44,12 +44,12 @@ def monthly_average_nav(fact_nav: DataFrame) -> DataFrame:
     Rows with no date form their own NULL month.  Ordered by month.
     """
     return (fact_nav.groupBy(month_key("date").alias("month"), "amfi_code")
-            .agg(exact_mean("nav").alias("avg_nav"))
+            .agg(mean_value("nav").alias("avg_nav"))
             .orderBy(F.col("month").asc_nulls_last()))
 
 
 MONTHLY_AVERAGE_NAV_SQL = f"""
-SELECT strftime(date, '%Y-%m') AS month, amfi_code, {q.exact_mean('nav')} AS avg_nav
+SELECT strftime(date, '%Y-%m') AS month, amfi_code, {q.mean_value('nav')} AS avg_nav
 FROM ({CLEAN_NAV_HISTORY_SQL}) n GROUP BY 1, 2 ORDER BY 1 NULLS LAST
 """
 
@@ -148,11 +148,11 @@ SELECT category, count(*) AS total_funds FROM ({CLEAN_FUND_MASTER_SQL}) f GROUP
 
 def average_nav_by_fund(fact_nav: DataFrame) -> DataFrame:
     """Mean NAV per scheme over its whole history, highest first."""
-    return (fact_nav.groupBy("amfi_code").agg(exact_mean("nav").alias("average_nav"))
+    return (fact_nav.groupBy("amfi_code").agg(mean_value("nav").alias("average_nav"))
             .orderBy(F.col("average_nav").desc_nulls_last()))
 
 
 AVERAGE_NAV_BY_FUND_SQL = f"""
-SELECT amfi_code, {q.exact_mean('nav')} AS average_nav FROM ({CLEAN_NAV_HISTORY_SQL}) n
+SELECT amfi_code, {q.mean_value('nav')} AS average_nav FROM ({CLEAN_NAV_HISTORY_SQL}) n
 GROUP BY 1 ORDER BY 2 DESC NULLS LAST
 """

@@ -40,8 +40,8 @@ def exact_sum(x: str, scale: int = 6) -> str:
     return f"CAST(sum(CAST({x} AS DECIMAL(38,{scale}))) AS DOUBLE)"
 
 
-def exact_mean(x: str) -> str:
-    return f"(CAST(sum(CAST({x} AS DECIMAL(38,6))) AS DOUBLE) / count({x}))"
+def mean_value(x: str) -> str:
+    return f"avg(CAST({x} AS DOUBLE))"
 
 
 def convert_when_all_parse(table: str, col: str) -> str:

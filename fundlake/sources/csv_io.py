@@ -59,16 +59,10 @@ def write_csv_by_key(df: DataFrame, path: str, key: str, writers_per_key: int =
     holding a large share of the rows is written by several tasks, each
     adding a part file to that key's folder.
     """
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        others = [F.col(f"`{c}`") for c in df.columns if c != key]
-        spread = F.pmod(F.xxhash64(*others), F.lit(writers_per_key)) if others else F.lit(0)
-        (df.repartition(F.col(key), spread).write.mode("overwrite").partitionBy(key)
-         .options(**_WRITE_OPTIONS).csv(path))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    others = [F.col(f"`{c}`") for c in df.columns if c != key]
+    spread = F.pmod(F.xxhash64(*others), F.lit(writers_per_key)) if others else F.lit(0)
+    (df.repartition(F.col(key), spread).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(key).options(**_WRITE_OPTIONS).csv(path))
 
 
 def write_csv_by_scheme(df: DataFrame, path: str, key: str = "scheme") -> None:

@@ -19,39 +19,15 @@ def table_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{source_dir.rstrip('/')}/{name}.{fmt}"
 
 
-def spread_input(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster can run at once.
-
-    A feed stored as one file with one row group is read by a single task, so
-    every row-level step before the first shuffle (parsing, normalising,
-    filtering) would run on one core.  Such a scan is redistributed round-robin
-    over the default parallelism.  A feed spread over many files or row groups
-    already yields enough partitions and is returned unchanged, so large feeds
-    never pay for the extra exchange.  Round-robin placement stays even however
-    many rows are copies of each other, and filters and column selections still
-    reach the scan below the exchange.
-    """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a local SparkContext (Spark Connect) read as they are.
-        return df
-    if partitions < max(2, target // 2):
-        return df.repartition(target)
-    return df
-
-
 def read_table(spark: SparkSession, source_dir: str, name: str, declared: bool = False,
-               spread: bool = True, fmt: str = "parquet") -> DataFrame:
+               fmt: str = "parquet") -> DataFrame:
     """Read the raw feed ``name`` from ``source_dir``.
 
     ``fmt`` is ``parquet`` (``<name>.parquet``) or ``csv`` (headed CSV at
     ``<name>.csv``, a file or a folder of parts; always read with the declared
     schema, bound by column name).  With ``declared=True`` a Parquet feed is
     read with its declared raw schema (see ``fundlake.schemas``); otherwise
-    with the schema stored in the files.  With ``spread`` an unsplittable feed
-    is redistributed (see ``spread_input``).
+    with the schema stored in the files.
     """
     if fmt == "csv":
         df = read_csv(spark, table_path(source_dir, name, "csv"), RAW_SCHEMAS.get(name))
@@ -62,7 +38,7 @@ def read_table(spark: SparkSession, source_dir: str, name: str, declared: bool =
         df = reader.parquet(table_path(source_dir, name))
     else:
         raise ValueError(f"unknown feed format {fmt!r}")
-    return spread_input(df) if spread else df
+    return df
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None,

@@ -23,7 +23,7 @@ def plan_text(df) -> str:
 
 def test_nav_cleaning_runs_in_the_jvm_with_two_exchanges(spark):
     # A feed read with enough partitions is not spread, so only the cleaning's own exchanges remain.
-    raw = read_table(spark, data_dir("sf0.001"), "nav_history", spread=False)
+    raw = read_table(spark, data_dir("sf0.001"), "nav_history")
     plan = plan_text(cleaning.clean_nav_history(raw))
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     # One exchange after the map-side de-duplication, one by scheme for both windows.
