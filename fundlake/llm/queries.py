@@ -57,9 +57,9 @@ def document_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Documents in shards of near equal bytes."""
-    placed = sharding.shard_by_bytes(_table(spark, folder, "documents"), SHARDS)
-    return placed.select("doc_id", "size", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.lit("bytes").alias("law"),
-                         "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    docs = _table(spark, folder, "documents").withColumn("text_crc32", F.crc32(F.coalesce("text", F.lit(""))))
+    return sharding.shard_by_bytes(docs, SHARDS).select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"),
+                                                        "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
