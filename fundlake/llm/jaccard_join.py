@@ -11,7 +11,10 @@ all pairs:
 3. Documents that share a prefix token are first compared with one central member of that
    token's list.  Only documents that this leaves in different groups are paired with each
    other.  So a large group of near copies costs one comparison each, not all pairs.
-4. Pairs that pass all orders, the size bound and the position bound are verified exactly.
+4. Every set also has a bitmap of the parity of its tokens in hash buckets.  Two bitmaps differ
+   in at most as many bits as the sets differ in tokens, which rules most chance pairs out
+   while lists are joined, before a pair is written.
+5. Pairs that pass all orders and the bounds on size, position and parity are verified exactly.
 
 Edge cases: null and empty texts have no shingles and link with nothing; a text shorter than a
 shingle is one shingle as a whole; repeated texts are one class.  Ids are expected to be unique.
@@ -20,6 +23,8 @@ shingle is one shingle as a whole; repeated texts are one class.  Ids are expect
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +38,11 @@ from fundlake.session import work_root
 
 TOKEN_BITS = 48
 CLASS_BITS = 6
-SLOTS = 1 << 20
+SLOTS = 1 << 22
+BLOCKS = 256
+# Slots from this class on lie four standard deviations above the mean or more.
+COMMON = 10
+PARITY = [f"parity{k}" for k in range(4)]
 
 _ORDER_FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)
 
@@ -52,35 +61,49 @@ def _text_slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]
         yield from words.slices(batch.slice(start, rows), column)
 
 
-def _frequent_slots(docs: DataFrame, size: int) -> np.ndarray:
-    """Rarity class of every slot of the token hash space: 0 for rare, higher for frequent.
+def _rarity_classes(docs: DataFrame, size: int) -> np.ndarray:
+    """Rarity class of every slot of the token hash space: 0 for the rarest.
 
-    Each task counts all its shingles in a table of ``SLOTS`` counters and reports the slots
-    that stand out: a shingle held by a given share of all documents is held by that share of
-    some task's documents.  The table has a fixed size at any input size.
+    All shingles of all documents are counted in a table of ``SLOTS`` counters, which every task
+    fills for its own documents and sends on in blocks.  Unique shingles spread evenly, so a slot
+    stands out by the shingles in it that many documents have.  Classes follow from how far it
+    lies above the mean, in standard deviations of an even spread.
     """
+    length = SLOTS // BLOCKS
+
+    def blocks(numbers: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        offsets = np.arange(len(numbers) + 1, dtype=np.int32) * 8 * length
+        data = pa.Array.from_buffers(pa.binary(), len(numbers), [None, pa.py_buffer(offsets), pa.py_buffer(counts)])
+        return pa.record_batch([pa.array(numbers), data], ["block", "counts"])
+
     def count(batches):
-        counts, docs_seen = np.zeros(SLOTS, np.int64), 0
+        counts = np.zeros(SLOTS, np.int64)
         for batch in batches:
-            docs_seen += batch.num_rows
             for part in _text_slices(batch, "text"):
                 hashes, _, _ = words.shingles(words.hash_words(part.column("text"), words.SPACED), size)
-                slots = (hashes >> np.uint64(64 - TOKEN_BITS)) & np.uint64(SLOTS - 1)
-                counts += np.bincount(slots.astype(np.int64), minlength=SLOTS)
-        found = np.flatnonzero(counts >= max(3, docs_seen / 1000, 4 * counts.mean()))
-        yield pa.record_batch([pa.array(found), pa.array(counts[found])], ["slot", "n"])
+                np.add.at(counts, ((hashes >> np.uint64(64 - TOKEN_BITS)) & np.uint64(SLOTS - 1)).astype(np.int64), 1)
+        yield blocks(np.arange(BLOCKS), counts)
 
-    found = (docs.select("text").mapInArrow(count, "slot long, n long")
-             .groupBy("slot").agg(F.sum("n").alias("n")).toPandas())
-    classes = np.zeros(SLOTS, np.uint8)
-    classes[found["slot"].to_numpy(np.int64)] = np.minimum(
-        np.log2(found["n"].to_numpy(np.float64) + 1), (1 << CLASS_BITS) - 1).astype(np.uint8)
-    return classes
+    def total(batches):
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for number, counts in zip(batch.column("block").to_pylist(), batch.column("counts"), strict=True):
+                sums[number] = sums.get(number, 0) + np.frombuffer(counts.as_buffer(), np.int64)
+        if sums:
+            yield blocks(np.array(list(sums)), np.concatenate(list(sums.values())))
+
+    schema = "block long, counts binary"
+    found = docs.select("text").mapInArrow(count, schema).repartition("block").mapInArrow(total, schema).toArrow()
+    counts = np.zeros((BLOCKS, length), np.int64)
+    for number, data in zip(found["block"].to_pylist(), found["counts"].to_pylist(), strict=True):
+        counts[number] = np.frombuffer(data, np.int64)
+    above = (counts.ravel() - counts.mean()) / max(counts.mean(), 1) ** 0.5 + 0.5
+    return np.minimum(np.ceil(4 * np.log2(1 + np.maximum(above, 0))), (1 << CLASS_BITS) - 1).astype(np.uint8)
 
 
 def _signatures(docs: DataFrame, size: int, min_percent: int, orders: int) -> DataFrame:
-    """Set size, set identity and the prefix under every order, for each document."""
-    shared = docs.sparkSession.sparkContext.broadcast(_frequent_slots(docs, size))
+    """Set size, set identity, parity bitmap and the prefix under every order, for each document."""
+    shared = docs.sparkSession.sparkContext.broadcast(_rarity_classes(docs, size))
     low = np.uint64(TOKEN_BITS - CLASS_BITS)
 
     def sign(batches):
@@ -97,8 +120,15 @@ def _signatures(docs: DataFrame, size: int, min_percent: int, orders: int) -> Da
                     if len(some):
                         sums[some] = np.add.reduceat(values, first[some])
                     identity.append(pa.array(sums.view(np.int64)))
+                bucket = words.mix(tokens ^ np.uint64(_ORDER_FACTORS[1])) % np.uint64(64 * len(PARITY))
+                bit = np.uint64(1) << (bucket & np.uint64(63))
+                for k in range(len(PARITY)):
+                    parity = np.zeros(part.num_rows, np.uint64)
+                    if len(some):
+                        parity[some] = np.bitwise_xor.reduceat(np.where(bucket >> np.uint64(6) == k, bit, np.uint64(0)), first[some])
+                    identity.append(pa.array(parity.view(np.int64)))
                 rarity = classes[(tokens & np.uint64(SLOTS - 1)).astype(np.int64)].astype(np.uint64)
-                rare = np.bincount(text[rarity == 0], minlength=part.num_rows)
+                rare = np.bincount(text[rarity < COMMON], minlength=part.num_rows)
                 taken = np.where(n, n * (100 - min_percent) // 100 + 1, 0)
                 at = np.repeat(first - (np.cumsum(taken) - taken), taken) + np.arange(taken.sum())
                 offsets = pa.array(np.concatenate([[0], np.cumsum(taken)]).astype(np.int32))
@@ -110,10 +140,10 @@ def _signatures(docs: DataFrame, size: int, min_percent: int, orders: int) -> Da
                     prefixes.append(pa.ListArray.from_arrays(offsets, pa.array(ranked.view(np.int64))))
                 yield pa.record_batch([part.column("id"), pa.array(n), pa.array(rare), *identity, *prefixes], names)
 
-    names = ["id", "n", "rare", "key1", "key2"] + [f"prefix{k}" for k in range(orders)]
+    names = ["id", "n", "rare", "key1", "key2", *PARITY] + [f"prefix{k}" for k in range(orders)]
     id_type = docs.schema["id"].dataType.simpleString()
     schema = f"id {id_type}, n long, rare long, key1 long, key2 long" + "".join(
-        f", prefix{k} array<long>" for k in range(orders))
+        f", {name} long" for name in PARITY) + "".join(f", prefix{k} array<long>" for k in range(orders))
     return docs.select("id", "text").mapInArrow(sign, schema)
 
 
@@ -166,7 +196,7 @@ def jaccard_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     members = with_ids(signatures, classes.select(F.col("first").alias("id")), "id")
 
     # Lists of documents by prefix token.  Tokens of one document only can't link anything.
-    listed = members.select("id", "n", F.posexplode("prefix0").alias("place", "token"))
+    listed = members.select("id", "n", *PARITY, F.posexplode("prefix0").alias("place", "token"))
     shared = listed.groupBy("token").count().where("count > 1").select("token")
     listed = listed.join(shared, "token")
     # A set's own tokens are those that no other prefix has.  If another prefix reaches beyond them all,
@@ -175,16 +205,18 @@ def jaccard_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
         "id", "rare", F.element_at("prefix0", -1).alias("last"), F.array_except("prefix0", "shared").alias("own")).select(
         "id", "rare", "last", F.size("own").alias("own"), F.coalesce(F.array_max("own"), F.lit(-1)).alias("own_last"))
     listed = listed.join(owned, "id").checkpoint()
-    facts = ["id", "n", "place", "last", "own", "own_last"]
+    facts = ["id", "n", "place", "last", "own", "own_last", *PARITY]
 
     def possible(x: str, y: str) -> F.Column:
-        """Bounds on size and overlap for two sets that share a token at the given places."""
+        """Bounds on size, overlap and parity for two sets that share a token at the given places."""
         n, m = F.col(x + "n"), F.col(y + "n")
         overlap = F.least(
             F.least(x + "place", y + "place") + F.least(n - F.col(x + "place"), m - F.col(y + "place")),
             F.when(F.col(x + "own_last") <= F.col(y + "last"), n - F.col(x + "own")).otherwise(n),
             F.when(F.col(y + "own_last") <= F.col(x + "last"), m - F.col(y + "own")).otherwise(m))
+        differing = reduce(add, [F.bit_count(F.col(x + name).bitwiseXOR(F.col(y + name))) for name in PARITY])
         return ((F.least(n, m) * 100 >= F.greatest(n, m) * min_percent)
+                & (differing * (100 + min_percent) <= (n + m) * (100 - min_percent))
                 & (overlap * (100 + min_percent) >= (n + m) * min_percent))
 
     centres = listed.groupBy("token").agg(F.min(F.struct("rare", *facts)).alias("centre")).select(
