@@ -196,14 +196,14 @@ def jaccard_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     members = with_ids(signatures, classes.select(F.col("first").alias("id")), "id")
 
     # Lists of documents by prefix token.  Tokens of one document only can't link anything.
-    listed = members.select("id", "n", *PARITY, F.posexplode("prefix0").alias("place", "token"))
+    listed = members.select("id", F.posexplode("prefix0").alias("place", "token"))
     shared = listed.groupBy("token").count().where("count > 1").select("token")
     listed = listed.join(shared, "token")
     # A set's own tokens are those that no other prefix has.  If another prefix reaches beyond them all,
     # that set lacks them, which bounds the overlap closely.
     owned = members.join(listed.groupBy("id").agg(F.collect_list("token").alias("shared")), "id").select(
-        "id", "rare", F.element_at("prefix0", -1).alias("last"), F.array_except("prefix0", "shared").alias("own")).select(
-        "id", "rare", "last", F.size("own").alias("own"), F.coalesce(F.array_max("own"), F.lit(-1)).alias("own_last"))
+        "id", "n", "rare", *PARITY, F.element_at("prefix0", -1).alias("last"), F.array_except("prefix0", "shared").alias("own")).select(
+        "id", "n", "rare", *PARITY, "last", F.size("own").alias("own"), F.coalesce(F.array_max("own"), F.lit(-1)).alias("own_last"))
     listed = listed.join(owned, "id").checkpoint()
     facts = ["id", "n", "place", "last", "own", "own_last", *PARITY]
 
