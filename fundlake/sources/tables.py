@@ -24,13 +24,14 @@ def read_table(spark: SparkSession, source_dir: str, name: str, declared: bool =
     """Read the raw feed ``name`` from ``source_dir``.
 
     ``fmt`` is ``parquet`` (``<name>.parquet``) or ``csv`` (headed CSV at
-    ``<name>.csv``, a file or a folder of parts; always read with the declared
-    schema, bound by column name).  With ``declared=True`` a Parquet feed is
+    ``<name>.csv`` or, in a numbered delivery, ``<two digits>_<name>.csv``; a file
+    or a folder of parts, always read with the declared schema, bound by column
+    name).  With ``declared=True`` a Parquet feed is
     read with its declared raw schema (see ``fundlake.schemas``); otherwise
     with the schema stored in the files.
     """
     if fmt == "csv":
-        df = read_csv(spark, table_path(source_dir, name, "csv"), RAW_SCHEMAS.get(name))
+        df = read_csv(spark, table_path(source_dir, "{,[0-9][0-9]_}" + name, "csv"), RAW_SCHEMAS.get(name))
     elif fmt == "parquet":
         reader = spark.read
         if declared and name in RAW_SCHEMAS:

@@ -12,7 +12,7 @@ from fundlake import jobs
 from fundlake.plans import payloads, warehouse
 from fundlake.plans.quality import infer_column_types, profile_table
 from fundlake.sources.csv_io import read_exported_csv, write_csv, write_csv_by_key
-from fundlake.sources.tables import read_csv
+from fundlake.sources.tables import read_csv, read_table
 from tests.conftest import data_dir
 
 
@@ -36,6 +36,15 @@ def test_csv_by_key_rewrites_only_present_keys(spark, scratch):
     assert sorted((r.scheme, r.v) for r in back.collect()) == [("a", "10"), ("b", "2")]
 
 
+def test_csv_feeds_are_found_with_and_without_a_number(spark, scratch):
+    for folder, name in (("numbered", "02_nav_history.csv"), ("plain", "nav_history.csv")):
+        os.makedirs(os.path.join(scratch, folder))
+        with open(os.path.join(scratch, folder, name), "w") as out:
+            out.write("nav,amfi_code,date\n12.5,101,2024-01-02\n")
+        rows = read_table(spark, os.path.join(scratch, folder), "nav_history", fmt="csv").collect()
+        assert [(r.amfi_code, r.date, float(r.nav)) for r in rows] == [(101, "2024-01-02", 12.5)]
+
+
 def test_read_csv_nulls_missing_texts_and_binds_by_name(spark, scratch):
     path = os.path.join(scratch, "raw.csv")
     with open(path, "w") as f:
