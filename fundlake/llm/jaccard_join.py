@@ -195,16 +195,22 @@ def jaccard_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     classes = signatures.where("n > 0").groupBy(*key).agg(F.min("id").alias("first"))
     members = with_ids(signatures, classes.select(F.col("first").alias("id")), "id")
 
-    # Lists of documents by prefix token.  Tokens of one document only can't link anything.
-    listed = members.select("id", F.posexplode("prefix0").alias("place", "token"))
-    shared = listed.groupBy("token").count().where("count > 1").select("token")
-    listed = listed.join(shared, "token")
+    # Lists of documents by prefix token.  Tokens of one document only can't link anything.  The first token
+    # that two similar sets share comes early in the smaller one, so a list without such a place can't either.
+    listed = members.select("id", "n", F.posexplode("prefix0").alias("place", "token"))
+    early = F.col("place") * (100 + min_percent) <= F.col("n") * (100 - min_percent)
+    shared = (listed.groupBy("token").agg(F.count("*").alias("documents"), F.max(early).alias("early"))
+              .where("documents > 1"))
+    listed = listed.drop("n").join(shared, "token").checkpoint()
     # A set's own tokens are those that no other prefix has.  If another prefix reaches beyond them all,
-    # that set lacks them, which bounds the overlap closely.
-    owned = members.join(listed.groupBy("id").agg(F.collect_list("token").alias("shared")), "id").select(
-        "id", "n", "rare", *PARITY, F.element_at("prefix0", -1).alias("last"), F.array_except("prefix0", "shared").alias("own")).select(
-        "id", "n", "rare", *PARITY, "last", F.size("own").alias("own"), F.coalesce(F.array_max("own"), F.lit(-1)).alias("own_last"))
-    listed = listed.join(owned, "id").checkpoint()
+    # that set lacks them, which bounds the overlap closely.  A shared token's place less its position among
+    # the shared ones is the number of own tokens before it; the first with all of them before it ends them.
+    held = listed.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("place", "token"))).alias("shared"))
+    beyond = F.filter("shared", lambda token, position: token["place"] - position == F.col("own"))
+    known = (members.select("id", "n", "rare", *PARITY, F.size("prefix0").alias("taken"), F.element_at("prefix0", -1).alias("last"))
+             .join(held, "id").withColumn("own", F.col("taken") - F.size("shared"))
+             .withColumn("own_last", F.coalesce(F.get(beyond, F.lit(0))["token"], "last")).drop("taken", "shared").checkpoint())
+    listed = listed.where("early").drop("early").join(known, "id").checkpoint()
     facts = ["id", "n", "place", "last", "own", "own_last", *PARITY]
 
     def possible(x: str, y: str) -> F.Column:
@@ -219,16 +225,18 @@ def jaccard_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
                 & (differing * (100 + min_percent) <= (n + m) * (100 - min_percent))
                 & (overlap * (100 + min_percent) >= (n + m) * min_percent))
 
-    centres = listed.groupBy("token").agg(F.min(F.struct("rare", *facts)).alias("centre")).select(
-        "token", *[F.col("centre." + c).alias("centre_" + c) for c in facts])
+    centres = (listed.groupBy("token").agg(F.min(F.struct("rare", "id", "place")).alias("centre"))
+               .select("token", "centre.id", "centre.place").join(known, "id")
+               .select("token", *[F.col(c).alias("centre_" + c) for c in facts]))
     listed = listed.drop("rare")
     central = (listed.join(centres, "token").where((F.col("id") != F.col("centre_id")) & possible("", "centre_"))
                .select(F.col("centre_id").alias("a"), F.col("id").alias("b")).distinct().checkpoint())
     links = _verified(central, members, docs, size, min_percent, orders).checkpoint()
 
     # What the centres left apart: documents outside a list's largest group, against the others.
+    # In a list of two, the only pair has been compared.
     groups = connected_components(links).withColumnRenamed("node", "id")
-    listed = (listed.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component"))
+    listed = (listed.where("documents > 2").drop("documents").join(groups, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component"))
     largest = (listed.groupBy("token", "group").count().groupBy("token")
                .agg(F.max(F.struct("count", "group")).alias("most"), F.count("*").alias("groups"))
                .where("groups > 1").select("token", F.col("most.group").alias("main")))
