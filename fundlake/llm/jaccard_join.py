@@ -71,10 +71,12 @@ def _rarity_classes(docs: DataFrame, size: int) -> np.ndarray:
     """
     length = SLOTS // BLOCKS
 
-    def blocks(numbers: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        offsets = np.arange(len(numbers) + 1, dtype=np.int32) * 8 * length
-        data = pa.Array.from_buffers(pa.binary(), len(numbers), [None, pa.py_buffer(offsets), pa.py_buffer(counts)])
-        return pa.record_batch([pa.array(numbers), data], ["block", "counts"])
+    def blocks(numbers: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+        width = length * values.itemsize
+        offsets = np.arange(len(numbers) + 1, dtype=np.int32) * width
+        data = pa.Array.from_buffers(pa.binary(), len(numbers), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+        return pa.record_batch([pa.array(numbers), data, pa.array(values.reshape(-1, length).sum(1, dtype=np.int64))],
+                               ["block", "data", "total"])
 
     def count(batches):
         counts = np.zeros(SLOTS, np.int64)
@@ -84,21 +86,31 @@ def _rarity_classes(docs: DataFrame, size: int) -> np.ndarray:
                 np.add.at(counts, ((hashes >> np.uint64(64 - TOKEN_BITS)) & np.uint64(SLOTS - 1)).astype(np.int64), 1)
         yield blocks(np.arange(BLOCKS), counts)
 
-    def total(batches):
+    def add_up(batches):
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for number, counts in zip(batch.column("block").to_pylist(), batch.column("counts"), strict=True):
+            for number, counts in zip(batch.column("block").to_pylist(), batch.column("data"), strict=True):
                 sums[number] = sums.get(number, 0) + np.frombuffer(counts.as_buffer(), np.int64)
         if sums:
             yield blocks(np.array(list(sums)), np.concatenate(list(sums.values())))
 
-    schema = "block long, counts binary"
-    found = docs.select("text").mapInArrow(count, schema).repartition("block").mapInArrow(total, schema).toArrow()
-    counts = np.zeros((BLOCKS, length), np.int64)
-    for number, data in zip(found["block"].to_pylist(), found["counts"].to_pylist(), strict=True):
-        counts[number] = np.frombuffer(data, np.int64)
-    above = (counts.ravel() - counts.mean()) / max(counts.mean(), 1) ** 0.5 + 0.5
-    return np.minimum(np.ceil(4 * np.log2(1 + np.maximum(above, 0))), (1 << CLASS_BITS) - 1).astype(np.uint8)
+    schema = "block long, data binary, total long"
+    counted = docs.select("text").mapInArrow(count, schema).repartition("block").mapInArrow(add_up, schema).checkpoint()
+    mean = (counted.agg(F.sum("total")).first()[0] or 0) / SLOTS
+
+    def classify(batches):
+        for batch in batches:
+            for number, counts in zip(batch.column("block").to_pylist(), batch.column("data"), strict=True):
+                above = (np.frombuffer(counts.as_buffer(), np.int64) - mean) / max(mean, 1) ** 0.5 + 0.5
+                classes = np.minimum(np.ceil(4 * np.log2(1 + np.maximum(above, 0))), (1 << CLASS_BITS) - 1)
+                yield blocks(np.array([number]), classes.astype(np.uint8))
+
+    # One byte a slot is all that leaves the executors.
+    found = counted.mapInArrow(classify, schema).toArrow()
+    classes = np.zeros((BLOCKS, length), np.uint8)
+    for number, data in zip(found["block"].to_pylist(), found["data"], strict=True):
+        classes[number] = np.frombuffer(data.as_buffer(), np.uint8)
+    return classes.ravel()
 
 
 def _signatures(docs: DataFrame, size: int, min_percent: int, orders: int) -> DataFrame:
