@@ -15,11 +15,13 @@ from fundlake.plans import (
     cleaning,
     flows,
     holdings,
+    insights,
     investors,
     models,
     navstats,
     payloads,
     performance,
+    publishing,
     quality,
     reports,
     warehouse,
@@ -480,6 +482,18 @@ def warehouse_row_count_audit(spark: SparkSession, source_dir: str) -> DataFrame
     return warehouse.warehouse_row_count_audit(spark, WAREHOUSE_DATABASE)
 
 
+def warehouse_report_book(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the warehouse and give its ten standing reports, read from the stored tables, as one book."""
+    build_warehouse(spark, source_dir)
+    return publishing.report_book(spark, WAREHOUSE_DATABASE)
+
+
+def warehouse_data_dictionary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the warehouse and list what each stored table and column holds."""
+    build_warehouse(spark, source_dir)
+    return publishing.data_dictionary(spark, WAREHOUSE_DATABASE)
+
+
 def conform_declared_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     """The cleaned transaction fact cast to its declared types, with column descriptions."""
     return warehouse.conform_table(clean_investor_transactions(spark, source_dir), "fact_transactions")
@@ -593,3 +607,29 @@ def nav_forecast_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each scheme's last month forecast from earlier months, against the actual NAV."""
     return models.nav_forecast_backtest(clean_nav_history(spark, source_dir), clean_fund_master(spark, source_dir),
                                         benchmark_daily_returns(spark, source_dir))
+
+
+def portfolio_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What every scheme bought, sold, raised and cut between its reported portfolios."""
+    return insights.portfolio_changes(clean_portfolio_holdings(spark, source_dir))
+
+
+def fund_consistency_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often each scheme's twelve-month return beats its peers' median."""
+    return insights.fund_consistency_scorecard(clean_nav_history(spark, source_dir), clean_fund_master(spark, source_dir))
+
+
+def sip_plan_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Worth today of a fixed monthly instalment into each scheme."""
+    return insights.sip_plan_outcomes(clean_nav_history(spark, source_dir))
+
+
+def investor_sector_lookthrough(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sectors that each investor owns through the schemes held."""
+    return insights.investor_sector_lookthrough(investor_scheme_units(spark, source_dir), clean_nav_history(spark, source_dir),
+                                                clean_portfolio_holdings(spark, source_dir))
+
+
+def scheme_asset_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly change of investors' assets in each scheme, split into flows and market gain."""
+    return insights.scheme_asset_bridge(transaction_nav_asof(spark, source_dir), clean_nav_history(spark, source_dir))

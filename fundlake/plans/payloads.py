@@ -14,13 +14,22 @@ STORED_NAV_SCHEMA = "amfi_code bigint, date date, nav double, source string, fet
 
 # A usable payload is JSON whose member ``data`` is a list of objects; each
 # object's members are read as text.
-PAYLOAD_SCHEMA = "data array<map<string,string>>"
+PAYLOAD_SCHEMA = "array<struct<data: array<map<string,string>>>>"
+# A date or NAV given as a JSON number.  Parsing would drop its trailing zeros, so it is quoted first.
+NUMBER_MEMBER = r'(?<!\\)("(?:date|nav)"\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])'
 RECORD_FIELDS = ("date", "nav")
 
 
 def parse_payloads(df: DataFrame, payload_col: str = "payload") -> DataFrame:
-    """Add ``_records``: the payload's data list, NULL when the payload is not usable."""
-    return df.withColumn("_records", F.from_json(F.col(payload_col), PAYLOAD_SCHEMA)["data"])
+    """Add ``_records``: the payload's data list, NULL when the payload is not usable.
+
+    The parser stops after the first value of a text.  As the only element of a list, a payload
+    with anything behind it is invalid or no longer the only element.
+    """
+    exact = F.regexp_replace(payload_col, NUMBER_MEMBER, '$1"$2"')
+    roots = F.from_json(F.concat(F.lit("["), exact, F.lit("]")), PAYLOAD_SCHEMA)
+    records = F.when(F.size(roots) == 1, F.get(roots, F.lit(0))["data"])
+    return df.withColumn("_records", F.when(F.forall(records, lambda record: record.isNotNull()), records))
 
 
 def flatten_nav_payloads(df: DataFrame, payload_col: str = "payload",

@@ -12,7 +12,13 @@ from pyspark.sql.types import DateType, StringType
 from fundlake.operators.dates import convert_date_columns, convertible_date_columns
 from fundlake.operators.dedup import drop_duplicate_rows
 from fundlake.plans import cleaning
-from fundlake.schemas import RAW_FEEDS, WAREHOUSE_COLUMNS, WAREHOUSE_TABLE_OF_FEED, WAREHOUSE_TABLES
+from fundlake.schemas import (
+    RAW_FEEDS,
+    WAREHOUSE_COLUMNS,
+    WAREHOUSE_TABLE_DESCRIPTIONS,
+    WAREHOUSE_TABLE_OF_FEED,
+    WAREHOUSE_TABLES,
+)
 from fundlake.sources.catalog import audit_row_counts, ensure_database, replace_table
 from fundlake.sources.csv_io import write_csv
 from fundlake.sources.tables import read_table
@@ -94,14 +100,15 @@ def build_warehouse(spark: SparkSession, source_dir: str, out_dir: str,
         else:
             dates = None
             cleaned = CLEANERS[feed](raw)
-        replace_table(conform_table(cleaned, table, dates), database, table, os.path.join(tables_dir, table))
+        replace_table(conform_table(cleaned, table, dates), database, table, os.path.join(tables_dir, table),
+                      WAREHOUSE_TABLE_DESCRIPTIONS[table])
 
     # Independent loads run as concurrent Spark jobs; each is small next to the
     # cluster, so running them side by side keeps the executors busy.
     _run_concurrently(load, RAW_FEEDS)
     stored_nav = spark.table(f"`{database}`.`fact_nav`")
     replace_table(conform_table(cleaning.build_dim_date(stored_nav), "dim_date", []), database, "dim_date",
-                  os.path.join(tables_dir, "dim_date"))
+                  os.path.join(tables_dir, "dim_date"), WAREHOUSE_TABLE_DESCRIPTIONS["dim_date"])
     export_dir = os.path.join(out_dir, "exports")
     feed_of_table = {t: f for f, t in WAREHOUSE_TABLE_OF_FEED.items()}
 

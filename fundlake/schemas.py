@@ -72,6 +72,20 @@ WAREHOUSE_TABLES = (
     "fact_portfolio", "fact_benchmark_indices",
 )
 
+WAREHOUSE_TABLE_DESCRIPTIONS = {
+    "dim_fund": "Mutual fund schemes with their house, category, costs and minimum amounts",
+    "dim_date": "Calendar days from the first to the last NAV date",
+    "fact_nav": "Daily net asset value and return of every scheme",
+    "fact_transactions": "Valid purchases and redemptions of investors",
+    "fact_performance": "Stated returns, risk metrics and ratings of every scheme",
+    "fact_aum": "Assets under management of every fund house by reporting date",
+    "fact_sip_industry": "Monthly instalment plan inflows of the whole industry",
+    "fact_category_inflows": "Monthly net inflow of every style category",
+    "fact_folio_count": "Monthly number of investor accounts by asset class",
+    "fact_portfolio": "Stocks that schemes held on their disclosure dates",
+    "fact_benchmark_indices": "Daily closing levels of the benchmark indices",
+}
+
 # Declared column types and descriptions of the warehouse tables:
 # table -> [(column, type, description)].
 WAREHOUSE_COLUMNS: dict[str, list[tuple[str, str, str]]] = {

@@ -13,8 +13,8 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
     spark.sql(spec)
 
 
-def replace_table(df: DataFrame, database: str, name: str, path: str) -> None:
-    """Replace table ``database.name`` with ``df``, stored as Parquet at ``path``.
+def replace_table(df: DataFrame, database: str, name: str, path: str, description: str | None = None) -> None:
+    """Replace table ``database.name`` with ``df``, stored as Parquet at ``path``, and describe it.
 
     The explicit location lets a later session (or a rerun after a stop)
     replace the same table without tripping over files it left behind.
@@ -23,6 +23,9 @@ def replace_table(df: DataFrame, database: str, name: str, path: str) -> None:
     spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
     (df.write.mode("overwrite").format("parquet").option("path", path)
      .saveAsTable(f"`{database}`.`{name}`"))
+    if description:
+        text = description.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"COMMENT ON TABLE `{database}`.`{name}` IS '{text}'")
 
 
 def audit_row_counts(spark: SparkSession, database: str) -> DataFrame:

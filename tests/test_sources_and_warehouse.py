@@ -9,11 +9,12 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from fundlake import jobs
-from fundlake.plans import payloads, warehouse
+from fundlake.plans import payloads, publishing, warehouse
 from fundlake.plans.quality import infer_column_types, profile_table
 from fundlake.sources.csv_io import read_exported_csv, write_csv, write_csv_by_key
 from fundlake.sources.tables import read_csv, read_table
 from tests.conftest import data_dir
+from tests.helpers import same_rows
 
 
 def test_csv_export_reads_back_same_values(spark, scratch):
@@ -84,11 +85,14 @@ def test_payload_flatten_keeps_usable_records(spark):
         ("s1", 1, dt.datetime(2025, 1, 2), '{"data":[],"status":"ERROR"}'),
         ("s2", 2, dt.datetime(2025, 1, 3), '{"data":[{"date":"2024-01-0'),
         ("s3", 3, dt.datetime(2025, 1, 4), '{"status":"SUCCESS"}'),
+        ("s4", 4, dt.datetime(2025, 1, 5), '{"data":[{"date":"2024-01-03","nav":12.3400}]}'),
+        ("s5", 5, dt.datetime(2025, 1, 6), '{"data":[{"date":"2024-01-03","nav":"1"}]} more'),
+        ("s6", 6, dt.datetime(2025, 1, 7), '{"data":[null]}'),
     ]
     df = spark.createDataFrame(rows, "scheme string, amfi_code bigint, fetched_at timestamp, payload string")
     flat = sorted((r.scheme, r.date, r.nav) for r in payloads.flatten_nav_payloads(df).collect())
-    assert flat == [("s1", "2024-01-01", None), ("s1", "2024-01-02", "N.A.")]
-    assert sorted(r.scheme for r in payloads.unusable_payloads(df).collect()) == ["s2", "s3"]
+    assert flat == [("s1", "2024-01-01", None), ("s1", "2024-01-02", "N.A."), ("s4", "2024-01-03", "12.3400")]
+    assert sorted(r.scheme for r in payloads.unusable_payloads(df).collect()) == ["s2", "s3", "s5", "s6"]
 
 
 def test_payload_merge_newest_fetch_wins_and_is_idempotent(spark, scratch):
@@ -185,3 +189,16 @@ def test_csv_by_key_spreads_a_hot_key_over_several_writers(spark, scratch):
     parts = [f for f in os.listdir(os.path.join(path, "scheme=hot")) if f.startswith("part-")]
     assert len(parts) > 1
     assert spark.read.option("header", True).csv(path).count() == 2000
+
+
+def test_stored_reports_and_dictionary_match_the_raw_feeds(spark, scratch):
+    source = data_dir("sf0.001")
+    warehouse.build_warehouse(spark, source, scratch, "wh_reports")
+    stored = publishing.stored_reports(spark, "wh_reports")
+    for name in ("transactions_by_state", "monthly_average_nav", "sip_growth", "negative_sharpe_funds"):
+        assert same_rows(stored[name].toPandas(), getattr(jobs, name)(spark, source).toPandas()), name
+    book = publishing.report_book(spark, "wh_reports")
+    assert {r.report for r in book.select("report").distinct().collect()} <= set(stored)
+    dictionary = publishing.data_dictionary(spark, "wh_reports").collect()
+    assert len({r.table_description for r in dictionary}) == 11
+    assert all(r.table_description and r.column_description for r in dictionary)
