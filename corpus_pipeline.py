@@ -21,8 +21,8 @@ def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The first document of every group of near copies."""
-    groups = jaccard_join.jaccard_groups(docs)
+    """The first document of every group of near copies: texts that share at least 80 % of their five-word runs."""
+    groups = jaccard_join.jaccard_groups(docs, size=5, min_percent=80)
     return with_ids(docs, groups.where("doc_id = component_id"), "doc_id").select(docs.columns)
 
 
