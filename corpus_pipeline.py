@@ -3,6 +3,8 @@
 Every stage takes ``(spark, docs, folder)`` and returns the documents it keeps, with the columns of
 ``documents``; the last returns packed token ids.  ``run`` writes each stage's result as Parquet in the
 shared working folder and reads it back for the next, so a lost executor repeats one stage at most.
+
+Every row is a document of its own, also if its ``doc_id`` is null or repeats another row's.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.llm import decontaminate, jaccard_join, mixing, packing, queries
-from fundlake.llm.selection import with_ids
+from fundlake.llm.selection import numbered, with_ids
 from fundlake.session import new_run_dir
 
 
@@ -22,21 +24,27 @@ def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The first document of every group of near copies: texts that share at least 80 % of their five-word runs."""
-    groups = jaccard_join.jaccard_groups(docs, size=5, min_percent=80)
-    return with_ids(docs, groups.where("doc_id = component_id"), "doc_id").select(docs.columns)
+    rows, row = numbered(docs)
+    groups = jaccard_join.jaccard_groups(rows, id_col=row, size=5, min_percent=80)
+    # The lowest doc_id is the first, whatever the order of the rows.
+    first = groups.join(rows.select(row, "doc_id"), row).groupBy("component_id").agg(
+        F.min(F.struct(F.isnull("doc_id"), "doc_id", row))[row].alias(row))
+    return with_ids(rows, first, row).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without a significant share of benchmark passages."""
-    found = decontaminate.contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    rows, row = numbered(docs)
+    found = decontaminate.contamination(rows, spark.read.parquet(f"{folder}/benchmark.parquet"), id_col=row)
     clean = found.where(~decontaminate.is_contaminated(F.col("n_hit"), F.col("n_words")))
-    return with_ids(docs, clean, "doc_id").select(docs.columns)
+    return with_ids(rows, clean, row).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document as often as the mixture takes it."""
-    copies = mixing.mix(docs).where("copies > 0").select("doc_id", "copies")
-    return (docs.join(copies, "doc_id").withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
+    rows, row = numbered(docs)
+    copies = mixing.mix(rows, id_col=row).where("copies > 0").select(row, "copies")
+    return (rows.join(copies, row).withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
             .select(docs.columns))
 
 

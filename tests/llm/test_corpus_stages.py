@@ -6,6 +6,7 @@ All texts here are made up for the tests.
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import corpus_pipeline
 
@@ -21,3 +22,18 @@ def test_copy_with_some_more_text_is_a_near_copy(spark):
     rows = [(1, prose(1, 250)), (2, f"{prose(1, 250)} {prose(2, 37)}"), (3, prose(3, 250))]
     docs = spark.createDataFrame([(i, text, "xx", "s") for i, text in rows], DOCS)
     assert {r.doc_id for r in corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect()} == {1, 3}
+
+
+def test_stages_treat_rows_without_a_unique_id_as_documents(spark, scratch):
+    rows = [(None, prose(1, 60), "xx", "s"), (None, prose(2, 60), "xx", "s"), *[(7, prose(3, 60), "xx", "s")] * 3]
+    docs = spark.createDataFrame(rows, DOCS)
+    spark.createDataFrame([("a", prose(2, 60))], "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
+
+    def texts(stage):
+        return Counter(r.text for r in stage(spark, docs, scratch).collect())
+
+    assert texts(corpus_pipeline.keep_one_of_near_copies) == {prose(k, 60): 1 for k in (1, 2, 3)}
+    assert texts(corpus_pipeline.drop_contaminated) == {prose(1, 60): 1, prose(3, 60): 3}
+    # One and a half times the words of the five rows, none of them more than twice.
+    mixed = texts(corpus_pipeline.mix_sources)
+    assert 6 <= mixed.total() <= 8 and all(n <= 2 * Counter(r[1] for r in rows)[text] for text, n in mixed.items())
