@@ -50,21 +50,19 @@ def text_counts(docs: DataFrame) -> DataFrame:
                               transform(_places, place -> place + 2))) as long)""")).drop("_places")
 
 
-def depleted_documents(docs: DataFrame, *, min_documents: int = 20, max_share: float = 0.001, keep_share: float = 0.5) -> DataFrame:
+def depleted_documents(docs: DataFrame, *, max_documents: int = 2, keep_share: float = 0.5) -> DataFrame:
     """Ids of documents that lose more than ``1 - keep_share`` of their characters with shared lines.
 
     Takes ``id``, ``text`` and ``host``.  A line, compared without case and outer spaces, is removed if more
-    than ``min_documents`` documents of a host, and more than ``max_share`` of them, hold it.
+    than ``max_documents`` documents of a host hold it, however many documents the host has.
     """
     host = F.coalesce(F.concat(F.lit("="), F.col("host").cast("string")), F.lit(""))
     line = F.lower(F.trim("line"))
     lines = (docs.select("id", host.alias("host"), F.explode(F.split("text", "\n")).alias("line"))
              .select("id", "host", F.xxhash64(line).alias("line"), F.length(line).alias("size")).where("size > 0")
              .groupBy("host", "line", "id").agg(F.sum("size").alias("size")).checkpoint())
-    hosts = docs.groupBy(host.alias("host")).agg(F.count("*").alias("documents"))
     common = (lines.groupBy("host", "line").agg(F.count("*").alias("n"), F.min("id").alias("first"))
-              .where(F.col("n") > min_documents).join(hosts, "host").where(F.col("n") > F.col("documents") * max_share)
-              .select("host", "line", "first"))
+              .where(F.col("n") > max_documents).select("host", "line", "first"))
     removed = F.sum(F.when(F.col("first") != F.col("id"), F.col("size")).otherwise(0))
     return (lines.join(common, ["host", "line"], "left").groupBy("id").agg(F.sum("size").alias("all"), removed.alias("removed"))
             .where((F.col("all") - F.col("removed")) < F.col("all") * keep_share).select("id"))

@@ -135,6 +135,15 @@ def test_documents_of_shared_lines_are_depleted(spark):
     assert not any(i in found for i in range(25, 30))
 
 
+def test_long_document_is_rejected_for_its_shared_lines_alone(spark):
+    rng = random.Random(11)
+    passage = " ".join(sentence(rng, 60))
+    rows = [(i, f"{passage}\n{' '.join(sentence(rng, 20))}", "xx", "s", "") for i in range(3)]
+    rows += [(10 + i, " ".join(sentence(rng, 80)), "xx", "s", "") for i in range(3)]
+    found = {r.doc_id: (r.base_failed, r.kept) for r in line_rules.apply_rules(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found == {i: (False, i not in (1, 2)) for i, *_ in rows}
+
+
 def test_shards_are_even_and_gapless(docs, texts):
     found = sharding.shard_by_bytes(docs, 4).toPandas()
     assert len(found) == len(texts)
