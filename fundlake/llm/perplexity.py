@@ -1,13 +1,15 @@
-"""Quality classifier: perplexity under an interpolated modified Kneser-Ney n-gram model.
+"""Quality classifier: perplexity under interpolated modified Kneser-Ney models of characters and words.
 
-The model is trained on all trusted texts.  Its units are symbols: letters in lower case, one
+Both models are trained on all trusted texts.  The word model (``word_model``) tells whether words follow
+each other as in trusted texts, and grows with these.  The character model tells whether unknown words
+are spelled like known ones.  Its units are symbols: letters in lower case, one
 symbol for digits, one for each common punctuation mark, classes of non-ASCII bytes, and one for a
 whole word that repeats the word before it; 64 in all.  Counts of n-grams are summed on Spark and joined, sharded by context, with the statistics
 of their context to give each order's discounted probabilities and back-off weights.  With 64
 symbols and ``ORDER`` of them in an n-gram, the finished table can't exceed 32 MB however large the
 corpus, so every task holds it and scores whole documents without moving them.
 
-A document is kept if its perplexity is at most a margin above a high quantile of the trusted
+A document is kept if each perplexity is at most a margin above a high quantile of the trusted
 documents of its own language.
 
 Edge cases: null and empty texts have no perplexity and are rejected.  A language without trusted
@@ -24,8 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from fundlake.llm import words
-from fundlake.llm.selection import with_ids
+from fundlake.llm import word_model, words
+from fundlake.llm.selection import numbered
 from fundlake.session import work_root
 
 SYMBOLS = 64
@@ -87,12 +89,8 @@ def _count_grams(batches):
 
 def _order_weights(counts: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Discounted probabilities of the n-grams of one order and back-off weights of their contexts."""
-    tally = {r["n"]: r["count"] for r in counts.where("n <= 4").groupBy("n").count().collect()}
-    n1, n2, n3, n4 = (max(tally.get(k, 0), 1) for k in range(1, 5))
-    y = n1 / (n1 + 2 * n2)
-    discounts = [min(max(d, 0.05), k) for k, d in ((1, 1 - 2 * y * n2 / n1), (2, 2 - 3 * y * n3 / n2), (3, 3 - 4 * y * n4 / n3))]
     counts = counts.withColumn("context", F.shiftright("gram", 6)).withColumn(
-        "discount", F.when(F.col("n") == 1, discounts[0]).when(F.col("n") == 2, discounts[1]).otherwise(discounts[2]))
+        "discount", word_model.discount(F.col("n"), word_model.discounts(counts)))
     contexts = counts.groupBy("context").agg(F.sum("n").alias("total"), F.sum("discount").alias("withheld"))
     grams = counts.join(contexts, "context").select("gram", ((F.col("n") - F.col("discount")) / F.col("total")).alias("p")).toPandas()
     contexts = contexts.select("context", (F.col("withheld") / F.col("total")).alias("weight")).toPandas()
@@ -142,22 +140,35 @@ def with_perplexity(docs: DataFrame, model: Broadcast[np.ndarray], *, text_col:
 
 def classify(docs: DataFrame, trusted: DataFrame, *, text_col: str = "text", lang_col: str = "lang",
              quantile: float = 0.99, margin: float = 1.5) -> DataFrame:
-    """``docs`` with ``perplexity``, the limit for its language (``max_perplexity``) and ``kept``.
+    """``docs`` with ``perplexity`` and ``word_perplexity``, their limits for its language
+    (``max_perplexity``, ``max_word_perplexity``) and ``kept``.
 
-    Clean documents vary little, so the limit lies at ``margin`` times the trusted documents' quantile.
+    Clean documents vary little, so a limit lies at ``margin`` times the trusted documents' quantile.
     """
-    docs = docs.drop("perplexity", "max_perplexity", "kept")
-    model = docs.sparkSession.sparkContext.broadcast(train(trusted, text_col=text_col))
-    language = F.coalesce(F.col(lang_col).cast("string"), F.lit(""))
-    scored = with_perplexity(trusted.select(text_col, language.alias("language")), model, text_col=text_col)
-    limits = scored.rollup("language").agg(F.percentile_approx("perplexity", quantile, 1000).alias("limit"),
-                                           F.grouping("language").alias("overall")).toPandas()
-    overall = limits.loc[limits["overall"] == 1, "limit"].dropna()
-    overall = F.lit(float(overall.iloc[0] * margin) if len(overall) else float("inf"))
-    limits = limits[(limits["overall"] == 0) & limits["limit"].notna()]
+    measures = ["perplexity", "word_perplexity"]
+    docs, row = numbered(docs.drop(*measures, *(f"max_{name}" for name in measures), "kept"))
+    trusted, trusted_row = numbered(trusted.select(text_col, lang_col))
+    characters = docs.sparkSession.sparkContext.broadcast(train(trusted, text_col=text_col))
+    pairs = word_model.train(trusted, text_col=text_col)
+
+    def scored(rows: DataFrame, key: str, trained_on: bool) -> DataFrame:
+        texts = rows.select(F.col(key).alias("id"), F.col(text_col).alias("text"),
+                            F.coalesce(F.col(lang_col).cast("string"), F.lit("")).alias("language"))
+        return with_perplexity(texts, characters).drop("text").join(
+            word_model.scores(texts, pairs, id_col="id", trained_on=trained_on), "id", "left")
+
+    limits = scored(trusted, trusted_row, True).rollup("language").agg(
+        *[F.percentile_approx(name, quantile, 1000).alias(name) for name in measures], F.grouping("language").alias("overall")).toPandas()
+    overall = limits[limits["overall"] == 1]
+    limits = limits[limits["overall"] == 0]
     by_language = docs.sparkSession.createDataFrame(
-        [(row.language, row.limit * margin) for row in limits.itertuples()], "language string, max_perplexity double")
-    return (with_perplexity(docs, model, text_col=text_col).withColumn("language", language)
-            .join(F.broadcast(by_language), "language", "left").drop("language")
-            .withColumn("max_perplexity", F.coalesce("max_perplexity", overall))
-            .withColumn("kept", F.coalesce(F.col("perplexity") <= F.col("max_perplexity"), F.lit(False))))
+        [(r.language, *(None if np.isnan(x) else float(x * margin) for x in (r.perplexity, r.word_perplexity)))
+         for r in limits.astype({name: float for name in measures}).itertuples()],
+        "language string, max_perplexity double, max_word_perplexity double")
+    verdicts = scored(docs, row, False).join(F.broadcast(by_language), "language", "left")
+    for name in measures:
+        known = overall[name].dropna()
+        verdicts = verdicts.withColumn(f"max_{name}", F.coalesce(f"max_{name}", F.lit(float(known.iloc[0] * margin) if len(known) else float("inf"))))
+    plausible = F.coalesce(F.col("word_perplexity") <= F.col("max_word_perplexity"), F.lit(True))
+    verdicts = verdicts.withColumn("kept", F.coalesce((F.col("perplexity") <= F.col("max_perplexity")) & plausible, F.lit(False)))
+    return docs.join(verdicts.drop("language").withColumnRenamed("id", "_id"), F.col(row) == F.col("_id")).drop(row, "_id")

@@ -70,8 +70,8 @@ def quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Perplexity of every document under a model of the trusted ones, and whether it is kept."""
-    return quality(_table(spark, folder, "documents"), _table(spark, folder, "labels")).select(
-        "doc_id", "lang", "perplexity", "max_perplexity", "kept")
+    return quality(_table(spark, folder, "documents").select("doc_id", "lang", "text"), _table(spark, folder, "labels")).select(
+        "doc_id", "lang", "perplexity", "max_perplexity", "word_perplexity", "max_word_perplexity", "kept")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

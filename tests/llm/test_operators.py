@@ -177,6 +177,25 @@ def test_perplexity_model_is_a_distribution_and_separates_noise(spark):
     assert {r.doc_id for r in rows if not r.kept} == {1000, 1001, 1002, 1003}
 
 
+def test_shuffled_words_are_implausible(spark):
+    rng = random.Random(13)
+    vocabulary = [a + b for a in ("ка", "по", "ми", "re", "lo") for b in ("та", "ро", "ne", "su", "vi", "da")]
+    follows = {word: rng.sample(vocabulary, 2) for word in vocabulary}
+
+    def text():
+        words = [rng.choice(vocabulary)]
+        while len(words) < 80:
+            words.append(rng.choice(follows[words[-1]]))
+        return words
+
+    trusted = spark.createDataFrame([(i, " ".join(text()), "xx") for i in range(120)], "doc_id long, text string, lang string")
+    good = [text() for _ in range(10)]
+    rows = [(i, " ".join(words), "xx") for i, words in enumerate(good)]
+    rows += [(100 + i, " ".join(rng.sample(words, len(words))), "xx") for i, words in enumerate(good)]
+    found = perplexity.classify(spark.createDataFrame(rows, trusted.schema), trusted).collect()
+    assert {r.doc_id for r in found if r.kept} == set(range(10)) and len(found) == 20
+
+
 def test_packing_loses_no_id(docs, texts):
     rank_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     encoder, parts = packing.Encoder(rank_file), {}
