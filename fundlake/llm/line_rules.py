@@ -26,8 +26,8 @@ def text_counts(docs: DataFrame) -> DataFrame:
     mark up or format text, ``n_dup_lines`` lines with a word that equal an earlier line, and
     ``n_repeat_words`` words inside three-word windows found twice or more.
 
-    For the last, each window becomes one number: its hash, with its place in as many low bits as the
-    text needs.  Once sorted, equal windows are neighbours.
+    For the last, each window becomes its 64-bit hash and its place.  Once sorted, equal windows are
+    neighbours.
     """
     text = F.coalesce("text", F.lit(""))
     docs = docs.withColumns({
@@ -36,15 +36,14 @@ def text_counts(docs: DataFrame) -> DataFrame:
         "n_symbols": F.length(F.regexp_replace(text, NO_SYMBOL, "")).cast("long")}).drop("text")
     docs = docs.withColumns({
         "n_words": F.size("_words").cast("long"), "word_chars": F.length(F.array_join("_words", "")).cast("long"),
-        "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-        "_high": F.expr("-shiftleft(1L, cast(ceil(log2(size(_words) + 1)) as int))")}).drop("_lines")
+        "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long")}).drop("_lines")
     docs = docs.withColumn("_windows", F.expr("""
         sort_array(transform(slice(_words, 1, greatest(size(_words) - 2, 0)),
-            (word, i) -> xxhash64(word, _words[i + 1], _words[i + 2]) & _high | i))""")).drop("_words")
+            (word, i) -> struct(xxhash64(word, _words[i + 1], _words[i + 2]) as hash, i as place)))""")).drop("_words")
     docs = docs.withColumn("_places", F.expr("""
-        transform(filter(_windows, (window, i) -> ((window ^ get(_windows, i - 1)) & _high) = 0
-                                               or ((window ^ get(_windows, i + 1)) & _high) = 0),
-                  window -> window & ~_high)""")).drop("_windows", "_high")
+        transform(filter(_windows, (window, i) -> window.hash = get(_windows, i - 1).hash
+                                               or window.hash = get(_windows, i + 1).hash),
+                  window -> window.place)""")).drop("_windows")
     return docs.withColumn("n_repeat_words", F.expr("""
         cast(size(array_union(array_union(_places, transform(_places, place -> place + 1)),
                               transform(_places, place -> place + 2))) as long)""")).drop("_places")

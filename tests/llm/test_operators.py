@@ -126,6 +126,13 @@ def test_rule_counts_match_plain_python(docs, texts):
         assert row.base_failed == (len(words) < 50 or 100 * len(repeated) > 50 * len(words))
 
 
+def test_windows_with_similar_hashes_are_no_repeat(spark):
+    # The hashes of these two windows differ in their last 16 bits only.
+    text = " ".join(["4709466 a b 21166906 a b", *(f"w{i}" for i in range(40_000))])
+    docs = spark.createDataFrame([(1, text)], "id long, text string")
+    assert line_rules.text_counts(docs).first().n_repeat_words == 0
+
+
 def test_documents_of_shared_lines_are_depleted(spark):
     own = [(i, f"menu home about contact\nown line number {'x' * i}", "h") for i in range(30)]
     shared = [(100 + i, f"menu home about contact\nall rights reserved by us\n{i}", "h") for i in range(30)]
