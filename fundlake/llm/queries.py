@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.llm import decontaminate, jaccard_join, language_id, line_rules, mixing, packing, perplexity, sharding, warc
+from fundlake.llm import (decontaminate, jaccard_join, language_id, line_rules, manifest, mixing, packing, perplexity, sharding, simhash,
+                          token_alignment, warc)
 from fundlake.llm.selection import with_ids
 from fundlake.session import new_run_dir
 
@@ -93,3 +94,25 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         F.regexp_extract(F.col("metadata.payload").cast("string"), "payload-bytes: ([0-9]+)", 1).cast("long").alias("payload_bytes"),
         F.col("response.payload_digest").alias("payload_digest"), F.col("response.type").alias("record_type"),
         F.when(F.col("response.refers_to").isNotNull(), page("response.refers_to")).alias("refers_to"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece vocabulary align in every document."""
+    tokenizers = os.environ["TOKENIZER_DIR"]
+    return token_alignment.score_links(_table(spark, folder, "documents"), os.path.join(tokenizers, "byte_bpe_50k.json"),
+                                       os.path.join(tokenizers, "piece_bpe_32k.model"))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """A manifest of all documents, and a check against it of a copy in which every fifth text is in lower case."""
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    changed = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, lower).otherwise(F.col("text"))
+    built = manifest.build(_table(spark, folder, "documents"), fields, id_col="doc_id", group_col="source",
+                           claimed=manifest.row_digest([*map(F.col, fields[:-1]), changed]))
+    return manifest.prove(built, built.leaves).withColumnRenamed("id", "doc_id").withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def similar_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose 64-bit fingerprints differ in at most four bits."""
+    return simhash.simhash_groups(_table(spark, folder, "documents"))
