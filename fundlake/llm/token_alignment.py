@@ -21,10 +21,12 @@ import json
 import re
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +37,7 @@ from fundlake.llm import words
 from fundlake.session import new_run_dir
 
 HOT_PAIRS = 1_000_000
+SLICE_BYTES = 1 << 18
 # Split pattern of the byte-level vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The fast encoder of the byte-level vocabulary can't take very long runs.
@@ -74,7 +77,7 @@ class Vocabularies:
             a = []
             if text:
                 spaced = " " + text
-                a = (self.plain.encode(spaced, add_special_tokens=False).ids if _LONG_RUN.search(text)
+                a = (self.plain.encode(spaced, add_special_tokens=False).ids if len(text) >= 2000 and _LONG_RUN.search(text)
                      else self.fast.encode_ordinary(spaced))
                 if not b"".join([self.a_bytes[k] for k in a]) == spaced.encode() == b"".join([self.b_bytes[k] for k in b]):
                     a, b = [], []
@@ -119,10 +122,26 @@ def shared_cuts(a: np.ndarray, b: np.ndarray, first: np.ndarray, last: np.ndarra
         first, last = np.concatenate([first[split], at[split] + 1]), np.concatenate([at[split], last[split]])
 
 
-def _flat(lists: list) -> tuple[np.ndarray, np.ndarray]:
-    """All ids in one array, and each list's length."""
-    n = np.array([len(ids) for ids in lists], np.int64)
-    return np.concatenate([np.asarray(ids, np.int64) for ids in lists]) if len(lists) else np.empty(0, np.int64), n
+class Tokens(NamedTuple):
+    """Ids of several texts: text i has the next ``n[i]`` of ``ids``."""
+
+    ids: np.ndarray
+    n: np.ndarray
+
+    @classmethod
+    def of(cls, lists: list[list[int]]) -> Tokens:
+        n = np.array([len(ids) for ids in lists], np.int64)
+        return cls(np.fromiter(chain.from_iterable(lists), np.int64, n.sum()), n)
+
+    def packed(self) -> pa.Array:
+        """Every text's ids as little-endian 32-bit numbers."""
+        offsets = np.concatenate([[0], 4 * np.cumsum(self.n)]).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(self.n), [None, pa.py_buffer(offsets), pa.py_buffer(self.ids.astype("<i4"))])
+
+    @classmethod
+    def unpacked(cls, packed: pa.Array) -> Tokens:
+        ids = np.frombuffer(b"".join(packed.to_pylist()), "<i4")
+        return cls(ids.astype(np.int64), pc.binary_length(packed).to_numpy().astype(np.int64) // 4)
 
 
 class Groups(NamedTuple):
@@ -130,9 +149,9 @@ class Groups(NamedTuple):
     text: list[str]
 
 
-def group_tokens(encoded: list[tuple[list[int], list[int]]], lengths: tuple[np.ndarray, np.ndarray]) -> Groups:
+def group_tokens(tokens_a: Tokens, tokens_b: Tokens, lengths: tuple[np.ndarray, np.ndarray]) -> Groups:
     """Number of groups of every text, and the groups written as ``a1,a2|b1;a3|b2,b3``."""
-    (a, n_a), (b, n_b) = _flat([ids for ids, _ in encoded]), _flat([ids for _, ids in encoded])
+    (a, n_a), (b, n_b) = tokens_a, tokens_b
     ends_a, ends_b = lengths[0][a].cumsum(), lengths[1][b].cumsum()
     some = n_a > 0
     cut = shared_cuts(ends_a, ends_b, (n_a.cumsum() - n_a)[some], n_a.cumsum()[some] - 1)
@@ -165,7 +184,8 @@ def _names(most: int, signs: tuple[str, ...]) -> list[str]:
 
 
 def align_tokens(docs: DataFrame, byte_file: str, piece_file: str, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per document: the id, the token ids ``a`` and ``b``, the number of groups ``n_groups`` and ``groups``.
+    """Per document: the id, ``n_a`` and ``n_b`` tokens, their ids ``a`` and ``b`` (little-endian 32-bit numbers), the
+    number of groups ``n_groups`` and ``groups``.
 
     ``groups`` lists the ids of every group in order, as in ``a1,a2|b1;a3|b2,b3``.
     """
@@ -173,19 +193,19 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str, *, id_col: st
         vocabularies = Vocabularies(byte_file, piece_file)
         lengths = vocabularies.lengths()
         for batch in batches:
-            for part in words.slices(batch, "text"):
-                encoded = vocabularies.encode(part.column("text").to_pylist())
-                groups = group_tokens(encoded, lengths)
-                yield pa.record_batch([part.column("id"), *(pa.array([ids[k] for ids in encoded], pa.list_(pa.int32())) for k in (0, 1)),
-                                       pa.array(groups.n), pa.array(groups.text)], ["id", "a", "b", "n_groups", "groups"])
+            for part in words.slices(batch, "text", SLICE_BYTES):
+                a, b = map(Tokens.of, zip(*vocabularies.encode(part.column("text").to_pylist()), strict=True))
+                groups = group_tokens(a, b, lengths)
+                yield pa.record_batch([part.column("id"), pa.array(a.n), pa.array(b.n), a.packed(), b.packed(), pa.array(groups.n), pa.array(groups.text)],
+                                      ["id", "n_a", "n_b", "a", "b", "n_groups", "groups"])
 
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        scan, f"id {docs.schema[id_col].dataType.simpleString()}, a array<int>, b array<int>, n_groups long, groups string").withColumnRenamed("id", id_col)
+        scan, f"id {docs.schema[id_col].dataType.simpleString()}, n_a long, n_b long, a binary, b binary, n_groups long, groups string").withColumnRenamed("id", id_col)
 
 
 def linked_pairs(a: pa.Array, b: pa.Array, lengths: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The two ids of every link (that of A in the upper 32 bits) and each text's number of links."""
-    (ids_a, n_a), (ids_b, _) = ((ids.flatten().to_numpy().astype(np.int64), ids.value_lengths().to_numpy()) for ids in (a, b))
+    (ids_a, n_a), (ids_b, _) = Tokens.unpacked(a), Tokens.unpacked(b)
     ends_a, ends_b = lengths[0][ids_a].cumsum(), lengths[1][ids_b].cumsum()
     # Between two neighbouring ends, of whichever vocabulary, lies exactly one linked pair.
     ends = np.union1d(ends_a, ends_b)
@@ -194,7 +214,7 @@ def linked_pairs(a: pa.Array, b: pa.Array, lengths: tuple[np.ndarray, np.ndarray
     return ids_a[at] << 32 | ids_b[np.searchsorted(ends_b, ends)], np.bincount(texts, minlength=len(a))
 
 
-def _parts(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
+def _parts(batches: Iterator[pa.RecordBatch], rows: int = 128) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
@@ -220,7 +240,7 @@ def score_links(docs: DataFrame, byte_file: str, piece_file: str, *, id_col: str
     spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "token_alignment")
     lengths = spark.sparkContext.broadcast(Vocabularies(byte_file, piece_file).lengths())
     (align_tokens(docs, byte_file, piece_file, id_col=id_col, text_col=text_col)
-     .select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), "a", "b", "n_groups",
+     .select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), "n_a", "n_b", "a", "b", "n_groups",
              F.when(F.col("n_groups") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("").alias("groups_sha256"))
      .write.option("compression", "zstd").parquet(f"{folder}/tokens"))
     tokens = spark.read.parquet(f"{folder}/tokens")
@@ -264,5 +284,4 @@ def score_links(docs: DataFrame, byte_file: str, piece_file: str, *, id_col: str
             .select("row", F.lit(0).alias("n_links"), F.col("best").cast("long").alias("n_best"), F.col("n").alias("count_sum")))
     sums = ["n_links", "n_best", "count_sum"]
     scores = links.select("row", *sums).unionByName(rare).groupBy("row").agg(*[F.sum(name).alias(name) for name in sums])
-    return tokens.select("row", "id", F.size("a").cast("long").alias("n_a"), F.size("b").cast("long").alias("n_b"), "n_groups", "groups_sha256").join(
-        scores, "row").select(F.col("id").alias(id_col), "n_a", "n_b", "n_groups", *sums, "groups_sha256")
+    return tokens.select("row", "id", "n_a", "n_b", "n_groups", "groups_sha256").join(scores, "row").select(F.col("id").alias(id_col), "n_a", "n_b", "n_groups", *sums, "groups_sha256")
