@@ -119,11 +119,18 @@ def is_missing_text(c: Column | str) -> Column:
 
 
 def exact_sum(c: Column | str, scale: int = 6) -> Column:
-    """Sum as an exact decimal (each value rounded to ``scale`` places), returned as a double.
+    """Sum as an exact decimal, returned as a double, so that it doesn't depend on the order of rows.
 
-    NULL when there are no values.
+    Values are rounded to ``scale`` places, but tiny ones to 30.  Values too large for such a decimal are
+    added in double precision.  NULL when there are no values.
     """
-    return F.sum(_col(c).cast(f"decimal(38,{scale})")).cast("double")
+    value = _col(c)
+    size = F.abs(value.cast("double"))
+    tiny, huge = (size > 0) & (size < 10.0 ** (3 - scale)), size >= 10.0 ** (30 - scale)
+    usual = F.sum(F.when(~tiny & ~huge, value).cast(f"decimal(38,{scale})")).cast("double")
+    others = (F.sum(F.when(tiny, value).cast("decimal(38,30)")).cast("double"), F.sum(F.when(huge, value.cast("double"))))
+    known = F.coalesce(usual, *others)
+    return F.when(known.isNotNull(), sum((F.coalesce(part, F.lit(0.0)) for part in others), F.coalesce(usual, F.lit(0.0))))
 
 
 def mean_value(c: Column | str) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fundlake.plans import (
     cleaning,
     flows,
+    gains,
     holdings,
     insights,
     investors,
@@ -27,7 +28,7 @@ from fundlake.plans import (
     warehouse,
 )
 from fundlake.schemas import RAW_FEEDS
-from fundlake.session import new_run_dir, work_root
+from fundlake.session import job_dir, work_root
 from fundlake.sources.csv_io import read_exported_csv, write_csv
 from fundlake.sources.tables import read_table
 from fundlake.streaming import payloads as stream_pay
@@ -199,13 +200,13 @@ def quarantine_bad_transactions(spark: SparkSession, source_dir: str) -> DataFra
     fact, and the returned frame reads that table.
     """
     rejected = quality.quarantine_bad_transactions(_raw(spark, source_dir, "investor_transactions"))
-    return store_and_reload(rejected, new_run_dir(spark, "quarantine_transactions"))
+    return store_and_reload(rejected, job_dir(spark, "quarantine_transactions", source_dir))
 
 
 def quarantine_bad_nav(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw NAV rows the NAV cleaning drops, with the reason; stored as a quarantine table."""
     dropped = quality.quarantine_bad_nav(_raw(spark, source_dir, "nav_history"))
-    return store_and_reload(dropped, new_run_dir(spark, "quarantine_nav"))
+    return store_and_reload(dropped, job_dir(spark, "quarantine_nav", source_dir))
 
 
 def duplicate_transaction_groups(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -337,6 +338,11 @@ def investor_scheme_units(spark: SparkSession, source_dir: str) -> DataFrame:
     return investors.investor_scheme_units(transaction_nav_asof(spark, source_dir))
 
 
+def realised_gains_fifo(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Realised gain of every redemption, matched first-in-first-out to purchases."""
+    return gains.realised_gains_fifo(transaction_nav_asof(spark, source_dir))
+
+
 def investor_portfolio_value(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current value of each investor's holdings against net money put in."""
     return investors.investor_portfolio_value(investor_scheme_units(spark, source_dir), clean_nav_history(spark, source_dir))
@@ -473,12 +479,12 @@ WAREHOUSE_DATABASE = "fund_warehouse"
 
 def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the eleven-table warehouse from the ten raw feeds and report row counts."""
-    return warehouse.build_warehouse(spark, source_dir, new_run_dir(spark, "warehouse"), WAREHOUSE_DATABASE)
+    return warehouse.build_warehouse(spark, source_dir, job_dir(spark, "warehouse", source_dir), WAREHOUSE_DATABASE)
 
 
 def warehouse_row_count_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the warehouse, then list every table in its database with its row count."""
-    warehouse.build_warehouse(spark, source_dir, new_run_dir(spark, "warehouse"), WAREHOUSE_DATABASE)
+    warehouse.build_warehouse(spark, source_dir, job_dir(spark, "warehouse", source_dir), WAREHOUSE_DATABASE)
     return warehouse.warehouse_row_count_audit(spark, WAREHOUSE_DATABASE)
 
 
@@ -495,14 +501,14 @@ def warehouse_data_dictionary(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def conform_declared_schema(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The cleaned transaction fact cast to its declared types, with column descriptions."""
-    return warehouse.conform_table(clean_investor_transactions(spark, source_dir), "fact_transactions")
+    """Type and description of every column of the eleven cleaned tables, once cast to what is declared for them."""
+    return warehouse.conformed_columns(spark, source_dir)
 
 
 def export_clean_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export the cleaned transaction fact as headed CSV and read the export back."""
     table = warehouse.conform_table(clean_investor_transactions(spark, source_dir), "fact_transactions")
-    path = new_run_dir(spark, "export_clean_investor_transactions")
+    path = job_dir(spark, "export_clean_investor_transactions", source_dir)
     write_csv(table, path)
     return read_exported_csv(spark, path, table.schema)
 
@@ -510,12 +516,12 @@ def export_clean_csv(spark: SparkSession, source_dir: str) -> DataFrame:
 def land_nav_payloads_by_scheme(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flatten landed NAV payloads into records and store one CSV output per scheme."""
     return payloads.land_nav_payloads_by_scheme(_raw(spark, source_dir, "nav_payloads"),
-                                                new_run_dir(spark, "nav_payloads"))
+                                                job_dir(spark, "nav_payloads", source_dir))
 
 
 def nav_upsert_from_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge downloaded NAV records into the stored NAV fact, newest fetch winning."""
-    path = new_run_dir(spark, "fact_nav_merged")
+    path = job_dir(spark, "fact_nav_merged", source_dir)
     payloads.store_nav_fact(clean_nav_history(spark, source_dir), path)
     records = payloads.flatten_nav_payloads(_raw(spark, source_dir, "nav_payloads"))
     return payloads.upsert_stored_nav(records, path)
@@ -523,10 +529,9 @@ def nav_upsert_from_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Streaming jobs ------------------------------------------------------------------
 #
-# Each job streams one feed file from ``source_dir`` until the backlog is
-# processed, with its checkpoints and outputs in a fresh run folder.  A
-# deployment keeps the folder fixed instead (the ``fundlake.streaming``
-# functions take the paths), so a restarted query resumes from its checkpoint.
+# Each job streams one feed from ``source_dir`` until the backlog is processed.  Its
+# checkpoints and outputs stay in one folder per source, so a restarted job resumes
+# and files that arrived since are added to what it stored.
 
 def _stream_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     # A feed is one file beside others in the folder, or a folder of part files.
@@ -538,7 +543,7 @@ def _stream_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame
 
 def transactions_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream raw transactions into the cleaned fact (and quarantine) and return the fact."""
-    base = new_run_dir(spark, "transactions_stream_ingest")
+    base = job_dir(spark, "transactions_stream_ingest", source_dir)
     raw = _stream_source(spark, source_dir, "investor_transactions")
     await_all(stream_txn.start_transaction_ingest(raw, f"{base}/fact", f"{base}/quarantine", f"{base}/checkpoints"))
     return spark.read.parquet(f"{base}/fact")
@@ -546,7 +551,7 @@ def transactions_stream_ingest(spark: SparkSession, source_dir: str) -> DataFram
 
 def daily_scheme_inflows_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Running daily purchases, redemptions and net flow per scheme, kept by a stream."""
-    base = new_run_dir(spark, "daily_scheme_inflows_stream")
+    base = job_dir(spark, "daily_scheme_inflows_stream", source_dir)
     raw = _stream_source(spark, source_dir, "investor_transactions")
     await_all([stream_txn.start_daily_inflows(raw, f"{base}/totals", f"{base}/checkpoint")])
     return read_update_log(spark, f"{base}/totals", stream_txn.DAILY_INFLOW_KEYS, stream_txn.DAILY_INFLOW_VALUES)
@@ -554,7 +559,7 @@ def daily_scheme_inflows_stream(spark: SparkSession, source_dir: str) -> DataFra
 
 def large_redemption_alerts_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Redemptions of ten lakh rupees or more, flagged once each as they arrive."""
-    base = new_run_dir(spark, "large_redemption_alerts_stream")
+    base = job_dir(spark, "large_redemption_alerts_stream", source_dir)
     raw = _stream_source(spark, source_dir, "investor_transactions")
     await_all([stream_txn.start_redemption_alerts(raw, f"{base}/alerts", f"{base}/checkpoint", 1_000_000)])
     return spark.read.parquet(f"{base}/alerts")
@@ -562,7 +567,7 @@ def large_redemption_alerts_stream(spark: SparkSession, source_dir: str) -> Data
 
 def nav_payload_stream_flatten(spark: SparkSession, source_dir: str) -> DataFrame:
     """Latest known NAV per scheme and date from a stream of landed payloads."""
-    base = new_run_dir(spark, "nav_payload_stream_flatten")
+    base = job_dir(spark, "nav_payload_stream_flatten", source_dir)
     raw = _stream_source(spark, source_dir, "nav_payloads")
     await_all(stream_pay.start_payload_navs(raw, f"{base}/navs", f"{base}/unusable", f"{base}/checkpoints"))
     return read_update_log(spark, f"{base}/navs", stream_pay.PAYLOAD_NAV_KEYS, stream_pay.PAYLOAD_NAV_VALUES)

@@ -17,6 +17,8 @@ STORED_NAV_SCHEMA = "amfi_code bigint, date date, nav double, source string, fet
 PAYLOAD_SCHEMA = "array<struct<data: array<map<string,string>>>>"
 # A date or NAV given as a JSON number.  Parsing would drop its trailing zeros, so it is quoted first.
 NUMBER_MEMBER = r'(?<!\\)("(?:date|nav)"\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])'
+# Without these options the parser also takes single quotes and a bare NaN.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 RECORD_FIELDS = ("date", "nav")
 
 
@@ -27,7 +29,7 @@ def parse_payloads(df: DataFrame, payload_col: str = "payload") -> DataFrame:
     with anything behind it is invalid or no longer the only element.
     """
     exact = F.regexp_replace(payload_col, NUMBER_MEMBER, '$1"$2"')
-    roots = F.from_json(F.concat(F.lit("["), exact, F.lit("]")), PAYLOAD_SCHEMA)
+    roots = F.from_json(F.concat(F.lit("["), exact, F.lit("]")), PAYLOAD_SCHEMA, STRICT_JSON)
     records = F.when(F.size(roots) == 1, F.get(roots, F.lit(0))["data"])
     return df.withColumn("_records", F.when(F.forall(records, lambda record: record.isNotNull()), records))
 

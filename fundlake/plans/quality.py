@@ -91,8 +91,7 @@ def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:
 
 _INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 _SPECIAL_FLOAT_TEXT = r"^[+-]?([iI][nN][fF]([iI][nN][iI][tT][yY])?|[nN][aA][nN])\z"
-# Spellings a CSV reader takes as booleans.
-_BOOLEAN_TEXTS = ("True", "TRUE", "true", "False", "FALSE", "false")
+_BOOLEAN_TEXTS = ("True", "False")
 
 
 def _stored_type_name(dtype) -> str:

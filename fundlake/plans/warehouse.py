@@ -12,6 +12,7 @@ from pyspark.sql.types import DateType, StringType
 from fundlake.operators.dates import convert_date_columns, convertible_date_columns
 from fundlake.operators.dedup import drop_duplicate_rows
 from fundlake.plans import cleaning
+from fundlake.plans.quality import union_all
 from fundlake.schemas import (
     RAW_FEEDS,
     WAREHOUSE_COLUMNS,
@@ -75,6 +76,32 @@ def conform_table(df: DataFrame, table: str, date_columns: list[str] | None = No
     return df.select(*cols)
 
 
+def _clean(spark: SparkSession, source_dir: str, feed: str, fmt: str = "parquet") -> DataFrame:
+    """A raw feed cleaned and cast to what its warehouse table declares."""
+    raw = read_table(spark, source_dir, feed, declared=True, fmt=fmt)
+    if feed in DATE_PARSED_FEEDS:
+        dates = convertible_date_columns(raw)
+        return conform_table(convert_date_columns(drop_duplicate_rows(raw), dates), WAREHOUSE_TABLE_OF_FEED[feed], dates)
+    return conform_table(CLEANERS[feed](raw), WAREHOUSE_TABLE_OF_FEED[feed])
+
+
+def conformed_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``table_name, column_name, data_type, description, row_count, null_count`` of every warehouse column.
+
+    Each cleaned table is cast to its declared types, which fails on a value that doesn't fit.
+    """
+    tables = {WAREHOUSE_TABLE_OF_FEED[feed]: _clean(spark, source_dir, feed) for feed in RAW_FEEDS}
+    tables["dim_date"] = conform_table(cleaning.build_dim_date(tables["fact_nav"]), "dim_date", [])
+    found = []
+    for table, df in tables.items():
+        nulls = df.agg(F.count("*").alias("rows"), *[F.count(f"`{field.name}`").alias(f"n{k}") for k, field in enumerate(df.schema)])
+        found.append(nulls.select(F.lit(table).alias("table_name"), F.inline(F.array(*[
+            F.struct(F.lit(field.name).alias("column_name"), F.lit(field.dataType.simpleString()).alias("data_type"),
+                     F.lit(field.metadata.get("comment")).cast("string").alias("description"), F.col("rows").alias("row_count"),
+                     (F.col("rows") - F.col(f"n{k}")).alias("null_count")) for k, field in enumerate(df.schema)]))))
+    return union_all(found)
+
+
 def build_warehouse(spark: SparkSession, source_dir: str, out_dir: str,
                     database: str = "fund_warehouse", fmt: str = "parquet") -> DataFrame:
     """Turn the ten raw feeds into the eleven warehouse tables, export them and count them.
@@ -93,14 +120,7 @@ def build_warehouse(spark: SparkSession, source_dir: str, out_dir: str,
 
     def load(feed: str) -> None:
         table = WAREHOUSE_TABLE_OF_FEED[feed]
-        raw = read_table(spark, source_dir, feed, declared=True, fmt=fmt)
-        if feed in DATE_PARSED_FEEDS:
-            dates = convertible_date_columns(raw)
-            cleaned = convert_date_columns(drop_duplicate_rows(raw), dates)
-        else:
-            dates = None
-            cleaned = CLEANERS[feed](raw)
-        replace_table(conform_table(cleaned, table, dates), database, table, os.path.join(tables_dir, table),
+        replace_table(_clean(spark, source_dir, feed, fmt), database, table, os.path.join(tables_dir, table),
                       WAREHOUSE_TABLE_DESCRIPTIONS[table])
 
     # Independent loads run as concurrent Spark jobs; each is small next to the

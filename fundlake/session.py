@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -75,6 +76,14 @@ def work_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or local_dir
 
 
+def job_dir(spark: SparkSession, name: str, source_dir: str) -> str:
+    """The folder under the shared work root in which a job keeps what it stores about one source.
+
+    It stays the same from run to run, so a rerun replaces or continues what the last one left.
+    """
+    return os.path.join(work_root(spark), f"{name}-{hashlib.sha256(source_dir.rstrip('/').encode()).hexdigest()[:12]}")
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never reused folder under the shared work root for one run of a job."""
     return os.path.join(work_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")

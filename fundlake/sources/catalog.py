@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
@@ -14,18 +15,32 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
 
 
 def replace_table(df: DataFrame, database: str, name: str, path: str, description: str | None = None) -> None:
-    """Replace table ``database.name`` with ``df``, stored as Parquet at ``path``, and describe it.
+    """Replace table ``database.name`` with ``df``, stored as Parquet under ``path``, and describe it.
 
-    The explicit location lets a later session (or a rerun after a stop)
-    replace the same table without tripping over files it left behind.
+    The rows are written beside those of the present table, into one of two folders that take turns, and the
+    catalog then points to them.  So readers find a complete table all the time, ``df`` may read the table that it
+    replaces, and a load that fails leaves it as it was.  The former rows stay until the next load.
     """
     spark = df.sparkSession
-    spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
-    (df.write.mode("overwrite").format("parquet").option("path", path)
-     .saveAsTable(f"`{database}`.`{name}`"))
+    table = f"`{database}`.`{name}`"
+    present = ({row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+               if spark.catalog.tableExists(f"{database}.{name}") else {})
+    folder = f"{path}/{'b' if present.get('Location', '').endswith('/a') else 'a'}"
+    df.write.mode("overwrite").parquet(folder)
+    if present and spark.table(table).schema.jsonValue() == _nullable(df).jsonValue():
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+        spark.catalog.refreshTable(f"{database}.{name}")
+    else:
+        # Columns changed, so the table has to be declared anew.
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.catalog.createTable(f"{database}.{name}", path=folder, source="parquet", schema=_nullable(df))
     if description:
         text = description.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(f"COMMENT ON TABLE `{database}`.`{name}` IS '{text}'")
+        spark.sql(f"COMMENT ON TABLE {table} IS '{text}'")
+
+
+def _nullable(df: DataFrame) -> StructType:
+    return StructType([StructField(field.name, field.dataType, True, field.metadata) for field in df.schema])
 
 
 def audit_row_counts(spark: SparkSession, database: str) -> DataFrame:

@@ -24,6 +24,8 @@ _WRITE_OPTIONS = {
 
 _READ_OPTIONS = {
     "header": "true",
+    # A text may hold line breaks.  An export has many part files, so they are still read side by side.
+    "multiLine": "true",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

@@ -47,14 +47,14 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     """Read a headed CSV file or folder.
 
     Every column is read as text first so no value is lost to a parser's
-    guess; the common missing-value texts then become NULL, and finally
+    guess, and a quoted text may span several lines.  The common missing-value texts then become NULL, and finally
     columns are cast by *name* to ``schema`` when one is given (the CSV reader
     itself would bind a schema by position).  Columns not in the schema pass
     through as text.
     """
     raw = (spark.read.option("header", True).option("escape", '"')
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-           .option("inferSchema", False).csv(path))
+           .option("multiLine", True).option("inferSchema", False).csv(path))
     cols = []
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
