@@ -13,6 +13,7 @@ Edge cases: null and empty texts give no piece; repeated documents are packed ea
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +28,8 @@ from fundlake.llm import words
 # Split pattern that belongs to the byte-level vocabularies in rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_TOKENS = 1_000_000
+# The pattern can't be matched against white space much longer than this.
+_LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{10000,}")
 
 
 class Encoder(dict):
@@ -45,7 +48,13 @@ class Encoder(dict):
         self.cached = cached
 
     def ids(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), np.uint16).tobytes()
+        found, start = [], 0
+        for run in _LONG_SPACE.finditer(text) if len(text) >= 10_000 else ():
+            # The pattern takes white space as one piece, but leaves its last character to what follows.
+            end = run.end() - (run.end() < len(text))
+            found += self.encoding.encode_ordinary(text[start:run.start()]) + self.encoding._encode_single_piece(text[run.start():end])
+            start = end
+        return np.array(found + self.encoding.encode_ordinary(text[start:]), np.uint16).tobytes()
 
     def __missing__(self, word: str) -> bytes | None:
         # White space beside the space makes a longer run, which the pattern splits elsewhere.

@@ -5,10 +5,16 @@ All texts here are made up for the tests.
 
 from __future__ import annotations
 
+import os
 import random
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+
 import corpus_pipeline
+from fundlake.llm import packing, queries
 
 DOCS = "doc_id long, text string, lang string, source string"
 
@@ -37,3 +43,22 @@ def test_stages_treat_rows_without_a_unique_id_as_documents(spark, scratch):
     # One and a half times the words of the five rows, none of them more than twice.
     mixed = texts(corpus_pipeline.mix_sources)
     assert 6 <= mixed.total() <= 8 and all(n <= 2 * Counter(r[1] for r in rows)[text] for text, n in mixed.items())
+
+
+def test_stages_keep_columns_that_clash_with_their_own(spark, scratch):
+    clashing = ("copies", "kept", "perplexity", "row", "count", "size")
+    docs = spark.createDataFrame([(k, prose(k, 80), "xx", "s") for k in range(12)], DOCS).withColumns({name: F.lit(f"own {name}") for name in clashing})
+    spark.createDataFrame([(k, 1, 0) for k in range(12)], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    for stage in (corpus_pipeline.keep_quality, corpus_pipeline.mix_sources):
+        found = stage(spark, docs, scratch)
+        assert found.columns == docs.columns
+        rows = found.collect()
+        assert rows and all(row[name] == f"own {name}" for row in rows for name in clashing)
+
+
+@pytest.mark.parametrize("text", ["a" + " " * 20_000 + "b", "a" + "\n" * 20_000, "\n" * 15_000 + "b  c", " " * 1_200_000, "x " + "\n " * 9_000 + "?"])
+def test_long_white_space_is_encoded(text):
+    folder = os.environ["TOKENIZER_DIR"]
+    found = packing.Encoder(queries.rank_file()).encode(text)
+    want = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json")).encode(text).ids
+    assert memoryview(found).cast("H").tolist() == want
