@@ -18,8 +18,12 @@ from fundlake.session import new_run_dir
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the quality classifier keeps."""
-    return queries.quality(docs, spark.read.parquet(f"{folder}/labels.parquet")).where("kept").select(docs.columns)
+    """Documents that the quality classifier keeps, with whatever columns they have."""
+    read = ["doc_id", "lang", "text"]
+    # The other columns travel as one, so that none can clash with a column of the classifier.
+    others = F.struct(F.lit(0).alias("_"), *[F.col(f"`{name}`") for name in docs.columns if name not in read])
+    judged = queries.quality(docs.select(*read, others.alias("_others")), spark.read.parquet(f"{folder}/labels.parquet"))
+    return judged.where("kept").select(*[F.col(name if name in read else f"_others.`{name}`") for name in docs.columns])
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -43,9 +47,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document as often as the mixture takes it."""
     rows, row = numbered(docs)
-    copies = mixing.mix(rows, id_col=row).where("copies > 0").select(row, "copies")
-    return (rows.join(copies, row).withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
-            .select(docs.columns))
+    copies = mixing.mix(rows, id_col=row).where("copies > 0").select(row, F.explode(F.sequence(F.lit(1), "copies")).alias("_copy"))
+    return rows.join(copies.select(row), row).select(docs.columns)
 
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -59,10 +59,10 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     types = {f.name: f.dataType for f in schema.fields} if schema is not None else {}
+    missing = ", ".join(f"'{text}'" for text in MISSING_TEXTS)
     for name in raw.columns:
-        c = F.col(f"`{name}`")
-        if null_missing_texts:
-            c = F.when(~c.isin(*MISSING_TEXTS), c)
+        quoted = f"`{name.replace('`', '``')}`"
+        c = F.expr(f"if({quoted} in ({missing}), null, {quoted})" if null_missing_texts else quoted)
         if name in types and types[name].simpleString() != "string":
             c = c.cast(types[name])
         cols.append(c.alias(name))
