@@ -158,7 +158,9 @@ def group_tokens(tokens_a: Tokens, tokens_b: Tokens, lengths: tuple[np.ndarray,
     last_a = np.flatnonzero(cut)
     last_b = np.searchsorted(ends_b, ends_a[last_a])
     # Tokens of a group follow each other, first A and then B; each carries the sign that comes after it.
-    of_a, of_b = np.cumsum(cut) - cut, np.searchsorted(last_b, np.arange(len(b)))
+    cut_b = np.zeros(len(b), bool)
+    cut_b[last_b] = True
+    of_a, of_b = np.cumsum(cut) - cut, np.cumsum(cut_b) - cut_b
     signs, most = (",", "|", ";"), max(map(len, lengths))
     sign_a, sign_b = cut.astype(np.int64), np.zeros(len(b), np.int64)
     sign_b[last_b] = 2
@@ -207,11 +209,14 @@ def linked_pairs(a: pa.Array, b: pa.Array, lengths: tuple[np.ndarray, np.ndarray
     """The two ids of every link (that of A in the upper 32 bits) and each text's number of links."""
     (ids_a, n_a), (ids_b, _) = Tokens.unpacked(a), Tokens.unpacked(b)
     ends_a, ends_b = lengths[0][ids_a].cumsum(), lengths[1][ids_b].cumsum()
-    # Between two neighbouring ends, of whichever vocabulary, lies exactly one linked pair.
-    ends = np.union1d(ends_a, ends_b)
-    at = np.searchsorted(ends_a, ends)
-    texts = np.searchsorted(np.cumsum(n_a), at, side="right")
-    return ids_a[at] << 32 | ids_b[np.searchsorted(ends_b, ends)], np.bincount(texts, minlength=len(a))
+    # For every byte, whether a token ends before it.  Between two neighbouring ends, of whichever vocabulary,
+    # lies exactly one linked pair: the tokens that follow all ends before it.
+    is_end = np.zeros((2, (ends_a[-1] if len(ends_a) else 0) + 1), bool)
+    is_end[0, ends_a] = is_end[1, ends_b] = True
+    ends = np.flatnonzero(is_end[0] | is_end[1])
+    at_a, at_b = (np.cumsum(side, dtype=np.int32)[ends] - side[ends] for side in is_end)
+    of_text = np.searchsorted(ends, np.append(0, ends_a)[n_a.cumsum()], side="right")
+    return ids_a[at_a] << 32 | ids_b[at_b], np.diff(of_text, prepend=0)
 
 
 def _parts(batches: Iterator[pa.RecordBatch], rows: int = 128) -> Iterator[pa.RecordBatch]:
