@@ -1,174 +1,292 @@
-"""Quality classifier: perplexity under interpolated modified Kneser-Ney models of characters and words.
-
-Both models are trained on all trusted texts.  The word model (``word_model``) tells whether words follow
-each other as in trusted texts, and grows with these.  The character model tells whether unknown words
-are spelled like known ones.  Its units are symbols: letters in lower case, one
-symbol for digits, one for each common punctuation mark, classes of non-ASCII bytes, and one for a
-whole word that repeats the word before it; 64 in all.  Counts of n-grams are summed on Spark and joined, sharded by context, with the statistics
-of their context to give each order's discounted probabilities and back-off weights.  With 64
-symbols and ``ORDER`` of them in an n-gram, the finished table can't exceed 32 MB however large the
-corpus, so every task holds it and scores whole documents without moving them.
-
-A document is kept if each perplexity is at most a margin above a high quantile of the trusted
-documents of its own language.
-
-Edge cases: null and empty texts have no perplexity and are rejected.  A language without trusted
-documents, or a null one, takes the quantile over all trusted documents.  Without any trusted
-text every document with text is kept.
+"""Quality classifier: perplexity under an interpolated modified Kneser-Ney model of trusted text.
+
+The model predicts each letter from the ``ORDER - 1`` before it, across word borders.  Its alphabet is
+open: any character in lower case, with one symbol for all digits, one for white space, and one for a
+whole word that repeats the word before it.  It holds every n-gram of the trusted texts.
+
+A text's log probability is a sum of one ``gain`` for every n-gram of every order that ends at one of
+its letters; n-grams that the model lacks add nothing.  So documents are scored by joining their n-grams
+to the model, which stays sharded.  N-grams that make up at least one in ``FREQUENT`` of the trusted
+letters would meet in hot join keys, so every task looks them up; at most ``FREQUENT`` n-grams of an order can
+be that common.  Every task also has a bit filter of all n-grams, of fixed size, so n-grams that the model
+surely lacks aren't sent.
+
+A fifth of the trusted texts is held out from training.  A document is kept if its perplexity is at most a margin
+above a high quantile of the held-out texts of its language.
+
+Edge cases: null and empty texts have no perplexity and are rejected.  A language without held-out texts, or a
+null one, takes the quantile over all of them.  Without any, every document with text is kept.  Equal texts in
+the same language get equal verdicts.  Columns of ``docs`` with the name of a result are replaced by it.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
-from fundlake.llm import word_model, words
-from fundlake.llm.selection import numbered
+from fundlake.llm import words
 from fundlake.session import work_root
 
-SYMBOLS = 64
-ORDER = 4
+ORDER = 6
+FREQUENT = 4_000_000
+HELD_OUT = 5
+START, END, REPEAT, OWN = 1, 2, 3, 4
+FILTER_BITS = 26
+# An odd multiplier for each place of an n-gram, counted from its end.
+_PLACE = words.mix(np.arange(1, 33, dtype=np.uint64)) | np.uint64(1)
 
 
-def _symbols() -> np.ndarray:
-    """Symbol of every byte value; 0 is kept for the start of a text."""
-    own = "abcdefghijklmnopqrstuvwxyz .,;:!?'\"()-\n"
-    table = np.full(256, len(own) + 2, np.int32)
-    for number, character in enumerate(own, start=1):
-        table[ord(character)] = table[ord(character.upper())] = number
-    table[ord("0"):ord("9") + 1] = len(own) + 1
-    first = len(own) + 4
-    table[128:] = first + np.arange(128) % (SYMBOLS - first)
-    return table
+class LetterModel(NamedTuple):
+    grams: DataFrame
+    """Of every n-gram: ``gram``, ``seen`` (how often), ``gain`` and ``total`` (the gain with that of all its endings)."""
+    unseen: float
+    """Probability of a symbol that the model lacks."""
+    letters: int
+    order: int
 
 
-_SYMBOL = _symbols()
-_REPEAT = int(_SYMBOL[128]) - 1
-
-
-def gram_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram that ends at every symbol, as a number in base 64, and each text's offset."""
-    data, offsets = words.text_bytes(texts)
-    symbols = _SYMBOL[data]
-    history = symbols
-    found = words.hash_words(texts, words.SPACED)
+def symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Code points of all texts, each between a start and an end mark, and each text's offset."""
+    texts = pc.utf8_lower(pc.fill_null(texts.cast(pa.large_string()), ""))
+    data, at = words.text_bytes(texts)
+    place = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+    codes = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32).copy()
+    codes[codes <= 32] = 32
+    codes[(codes >= 48) & (codes <= 57)] = 48
+    found, offsets = words.hash_words(texts, words.SPACED), place[at]
     repeats = np.concatenate([[False], found.hashes[1:] == found.hashes[:-1]])[:len(found.hashes)]
     repeats[found.first[:-1][found.first[:-1] < len(repeats)]] = False
     if repeats.any():
-        # Of a repeated word only the first byte stays, as the symbol for a repeat.  What follows
-        # still sees the letter, so that a run of repeats doesn't make the next one likely.
-        edges = np.zeros(len(data) + 1, np.int32)
-        edges[found.start[repeats] + 1] += 1
-        edges[np.append(found.start[1:], len(data))[repeats]] -= 1
-        drop = (np.cumsum(edges[:-1]) > 0) & (words.SPACED[data] != 0)
-        history = symbols[~drop]
-        symbols[found.start[repeats]] = _REPEAT
-        symbols = symbols[~drop]
-        offsets = offsets - np.concatenate([[0], np.cumsum(drop)])[offsets]
-    place = np.arange(len(symbols), dtype=np.int32) - np.repeat(offsets[:-1].astype(np.int32), np.diff(offsets))
-    codes = symbols.copy()
-    for k in range(1, ORDER):
-        codes[k:] += np.where(place[k:] >= k, history[:-k], 0) * SYMBOLS**k
-    return codes, offsets
-
-
-def _count_grams(batches):
-    """Counts of the n-grams of one task, in a table of fixed size."""
-    counts = np.zeros(SYMBOLS**ORDER, np.int32)
-    for batch in batches:
-        for part in words.slices(batch, "text"):
-            codes, n = np.unique(gram_codes(part.column("text"))[0], return_counts=True)
-            counts[codes] += n.astype(np.int32)
-    found = np.flatnonzero(counts)
-    yield pa.record_batch([pa.array(found), pa.array(counts[found].astype(np.int64))], ["gram", "n"])
-
-
-def _order_weights(counts: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Discounted probabilities of the n-grams of one order and back-off weights of their contexts."""
-    counts = counts.withColumn("context", F.shiftright("gram", 6)).withColumn(
-        "discount", word_model.discount(F.col("n"), word_model.discounts(counts)))
-    contexts = counts.groupBy("context").agg(F.sum("n").alias("total"), F.sum("discount").alias("withheld"))
-    grams = counts.join(contexts, "context").select("gram", ((F.col("n") - F.col("discount")) / F.col("total")).alias("p")).toPandas()
-    contexts = contexts.select("context", (F.col("withheld") / F.col("total")).alias("weight")).toPandas()
-    return grams["gram"].to_numpy(np.int64), grams["p"].to_numpy(), contexts["context"].to_numpy(np.int64), contexts["weight"].to_numpy()
-
-
-def train(trusted: DataFrame, *, text_col: str = "text") -> np.ndarray:
-    """Surprise (negative log probability) of every n-gram, learned from all trusted texts."""
+        # The symbol also stands for the white space behind the word, so that a run of repeats stays a surprise.
+        follows = np.minimum(np.append(found.start[1:], len(data)), at[np.searchsorted(found.first, np.arange(len(repeats)), side="right")])
+        begins, ends = place[found.start[repeats]], place[follows[repeats]]
+        inside = np.zeros(len(codes) + 1, np.int32)
+        np.add.at(inside, begins + 1, 1)
+        np.add.at(inside, ends, -1)
+        keep = np.cumsum(inside[:-1]) <= 0
+        codes[begins] = REPEAT
+        codes, offsets = codes[keep], np.concatenate([[0], np.cumsum(keep)])[offsets]
+    some = np.diff(offsets) > 0
+    marks = np.concatenate([offsets[1:][some], offsets[:-1][some]])
+    codes = np.insert(codes, marks, np.repeat(np.array([END, START], np.uint32), some.sum()))
+    return codes, offsets + 2 * np.concatenate([[0], np.cumsum(some)])
+
+
+def windows(codes: np.ndarray, offsets: np.ndarray, order: int) -> np.ndarray:
+    """The ``order`` symbols up to every symbol, with start marks before a text's first."""
+    place = np.arange(len(codes)) - np.repeat(offsets[:-1], np.diff(offsets))
+    out = np.full((len(codes), order), START, np.uint32)
+    out[:, -1] = codes
+    for k in range(1, order):
+        out[k:, -1 - k] = np.where(place[k:] >= k, codes[:-k], START)
+    return out
+
+
+def _strings(grams: np.ndarray) -> pa.Array:
+    """Rows of code points as strings."""
+    size = grams.shape[1]
+    data = np.ascontiguousarray(grams).tobytes().decode("utf-32-le").encode()
+    heads = np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)[::size]
+    return pa.StringArray.from_buffers(len(grams), pa.py_buffer(np.append(heads, len(data)).astype(np.int32)), pa.py_buffer(data))
+
+
+def _keys(grams: np.ndarray) -> np.ndarray:
+    """64-bit keys of n-grams that all have the same size."""
+    size = grams.shape[1]
+    key = np.repeat(_PLACE[-size:][:1], len(grams))
+    for k in range(size):
+        key += grams[:, size - 1 - k] * _PLACE[k]
+    return key
+
+
+def _string_keys(grams: pa.Array) -> np.ndarray:
+    sizes, keys = pc.utf8_length(grams).to_numpy(), np.zeros(len(grams), np.uint64)
+    for size in np.unique(sizes):
+        rows = np.flatnonzero(sizes == size)
+        codes = "".join(grams.take(pa.array(rows)).to_pylist()).encode("utf-32-le")
+        keys[rows] = _keys(np.frombuffer(codes, np.uint32).reshape(-1, size))
+    return keys
+
+
+def _slot(keys: np.ndarray, bits: int) -> np.ndarray:
+    return (keys >> np.uint64(64 - bits)).astype(np.int64)
+
+
+class Lookup(NamedTuple):
+    """Values by key: one probe of ``table`` finds most keys, the others lie in order in ``rest``."""
+
+    bits: int
+    table: np.ndarray
+    table_values: np.ndarray
+    rest: np.ndarray
+    rest_values: np.ndarray
+
+    @classmethod
+    def build(cls, keys: np.ndarray, values: np.ndarray) -> Lookup:
+        bits = max(int(len(keys) * 4).bit_length(), 4)
+        table, held = np.zeros(1 << bits, np.uint64), np.zeros(1 << bits, np.float32)
+        slots = _slot(keys, bits)
+        table[slots], held[slots] = keys, values
+        left = np.flatnonzero(table[slots] != keys)
+        left = left[np.argsort(keys[left])]
+        return cls(bits, table, held, keys[left], values[left].astype(np.float32))
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        slots = _slot(keys, self.bits)
+        found, values = self.table[slots] == keys, self.table_values[slots]
+        if len(self.rest):
+            missed = np.flatnonzero(~found)
+            at = np.minimum(np.searchsorted(self.rest, keys[missed]), len(self.rest) - 1)
+            found[missed], values[missed] = self.rest[at] == keys[missed], self.rest_values[at]
+        return found, values
+
+
+def discounts(counts: DataFrame) -> list[float]:
+    """Modified Kneser-Ney discounts of counts ``n`` of one, two, and three or more."""
+    tally = {r["n"]: r["count"] for r in counts.where("n <= 4").groupBy("n").count().collect()}
+    n1, n2, n3, n4 = (max(tally.get(k, 0), 1) for k in range(1, 5))
+    y = n1 / (n1 + 2 * n2)
+    return [min(max(d, 0.05), k) for k, d in ((1, 1 - 2 * y * n2 / n1), (2, 2 - 3 * y * n3 / n2), (3, 3 - 4 * y * n4 / n3))]
+
+
+def _discount(n: Column, by_count: list[float]) -> Column:
+    return F.when(n == 1, by_count[0]).when(n == 2, by_count[1]).otherwise(by_count[2])
+
+
+def train(trusted: DataFrame, *, text_col: str = "text", order: int = ORDER) -> LetterModel:
+    """Count the n-grams of all trusted texts and derive the gain of each."""
     work_root(trusted.sparkSession)
-    counts = (trusted.select(F.col(text_col).alias("text")).mapInArrow(_count_grams, "gram long, n long")
-              .groupBy("gram").agg(F.sum("n").alias("n")).checkpoint())
-    orders = [counts]
-    for k in range(ORDER - 1, 0, -1):
-        # Lower orders count the different symbols seen before an n-gram, not its occurrences.
-        orders.append(orders[-1].groupBy((F.col("gram") % SYMBOLS**k).alias("gram")).agg(F.count("*").alias("n")).checkpoint())
-    table = np.full(1, 1 / SYMBOLS, np.float32)
-    for counts in reversed(orders):
-        grams, p, contexts, weight = _order_weights(counts)
-        backoff = np.ones(max(len(table) // SYMBOLS, 1) * (SYMBOLS if len(table) > 1 else 1), np.float32)
-        backoff[contexts] = weight
-        # The shorter n-gram drops the first symbol of the context, so the lower table repeats.
-        lower = np.resize(table, len(backoff) * SYMBOLS)
-        lower.reshape(len(backoff), SYMBOLS)[:] *= backoff[:, None]
-        lower[grams] += p.astype(np.float32)
-        table = lower
-    return (-np.log(table, out=table)).astype(np.float16)
-
-
-def with_perplexity(docs: DataFrame, model: Broadcast[np.ndarray], *, text_col: str = "text") -> DataFrame:
-    """All columns of ``docs`` and the perplexity of each whole text (null without text)."""
-    column = next(name for name in ("perplexity", *(f"perplexity_{k}" for k in range(len(docs.columns) + 1)))
-                  if name not in docs.columns)
-
-    def score(batches):
-        surprise = model.value
+
+    def count(batches):
+        for batch in batches:
+            for part in words.slices(batch, "text"):
+                grams = windows(*symbols(part.column("text")), order)
+                _, at, n = np.unique(_keys(grams), return_index=True, return_counts=True)
+                yield pa.record_batch([_strings(grams[at]), pa.array(n)], ["gram", "n"])
+
+    counted = (trusted.select(F.col(text_col).alias("text")).mapInArrow(count, "gram string, n long")
+               .groupBy("gram").agg(F.sum("n").alias("n")).withColumn("seen", F.col("n")).checkpoint())
+    orders = [counted]
+    for _ in range(order - 1):
+        # Shorter n-grams count the different symbols seen before them, not their occurrences.
+        orders.append(orders[-1].groupBy(F.expr("substring(gram, 2)").alias("gram"))
+                      .agg(F.count("*").alias("n"), F.sum("seen").alias("seen")).checkpoint())
+    # A start mark is never predicted; it only stands before what follows.
+    predicted = [counts.where(~F.endswith("gram", F.lit(chr(START)))) for counts in orders]
+    by_count = [discounts(counts) for counts in predicted]
+    contexts = [counts.groupBy(F.expr("left(gram, length(gram) - 1)").alias("context"))
+                .agg(F.sum("n").alias("all"), F.sum(_discount(F.col("n"), d)).alias("withheld"))
+                for counts, d in zip(predicted, by_count, strict=True)]
+    size, letters = predicted[-1].agg(F.count("*"), F.sum("seen")).first()
+    whole = contexts[-1].first()
+    unseen = whole["withheld"] / whole["all"] / (size + 1) if whole else 1.0
+    shorter, model = None, None
+    for k in range(order - 1, -1, -1):
+        grams = orders[k].withColumn("held", _discount(F.col("n"), by_count[k])).withColumn("context", F.expr("left(gram, length(gram) - 1)"))
+        if shorter is None:
+            grams = grams.withColumn("p", (F.col("n") - F.col("held")) / F.lit(float(whole["all"] if whole else 1)) + unseen)
+            grams = grams.withColumn("gain", F.log(F.col("p") / unseen)).withColumn("before", F.lit(0.0))
+        else:
+            grams = (grams.withColumn("ending", F.expr("substring(gram, 2)")).join(contexts[k], "context", "left")
+                     .join(shorter.select(F.col("gram").alias("ending"), F.col("p").alias("shorter_p"), F.col("total").alias("before")), "ending"))
+            backed = F.col("withheld") * F.col("shorter_p")
+            grams = grams.withColumn("gain", F.log1p((F.col("n") - F.col("held")) / backed)).withColumn("p", (F.col("n") - F.col("held") + backed) / F.col("all"))
+        gain = F.when(F.endswith("gram", F.lit(chr(START))), 0.0).otherwise(F.col("gain"))
+        if k:
+            # As the start of longer n-grams, this one also brings their back-off weight.
+            follows = contexts[k - 1].select(F.col("context").alias("gram"), F.log(F.col("withheld") / F.col("all")).alias("weight"))
+            grams = grams.join(follows, "gram", "left")
+            gain = gain + F.coalesce("weight", F.lit(0.0))
+        shorter = (grams.withColumn("gain", gain).withColumn("p", F.coalesce("p", F.lit(1.0)))
+                   .select("gram", "seen", "p", "gain", (F.col("gain") + F.col("before")).alias("total")).checkpoint())
+        model = shorter.drop("p") if model is None else model.unionByName(shorter.drop("p"))
+    return LetterModel(model, unseen, letters or 0, order)
+
+
+def _filter(grams: DataFrame) -> np.ndarray:
+    """Bits that are set for every n-gram of the model, and for few others."""
+    def keys(batches):
+        for batch in batches:
+            yield pa.record_batch([pa.array(_slot(_string_keys(batch.column(0)), FILTER_BITS))], ["bit"])
+
+    found = (grams.select("gram").mapInArrow(keys, "bit long").groupBy(F.shiftright("bit", 6).alias("at"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("bits")).toArrow())
+    bits = np.zeros(1 << FILTER_BITS - 6, np.int64)
+    bits[found["at"].to_numpy()] = found["bits"].to_numpy()
+    return bits.view(np.uint64)
+
+
+def perplexities(docs: DataFrame, model: LetterModel, *, text_col: str = "text") -> DataFrame:
+    """``perplexity`` of every different text, which two hashes (``text_a``, ``text_b``) identify."""
+    order, base = model.order, float(np.log(model.unseen))
+    frequent = model.grams.where(F.col("seen") * FREQUENT >= model.letters).select("gram", "total").toArrow().combine_chunks()
+    lookup = Lookup.build(_string_keys(frequent["gram"].combine_chunks()), frequent["total"].to_numpy())
+    shared = docs.sparkSession.sparkContext.broadcast((tuple(lookup), _filter(model.grams)))
+
+    def scan(batches):
+        table, bits = Lookup(*shared.value[0]), shared.value[1]
         for batch in batches:
-            for part in words.slices(batch, text_col):
-                codes, offsets = gram_codes(part.column(text_col))
-                size, some = np.diff(offsets), np.diff(offsets) > 0
-                values = np.full(part.num_rows, np.nan)
-                if some.any():
-                    values[some] = np.exp(np.add.reduceat(surprise[codes].astype(np.float32), offsets[:-1][some]) / size[some])
-                yield pa.record_batch([*part.columns, pa.array(values, mask=~some)], [*part.schema.names, column])
+            for part in words.slices(batch, "text"):
+                codes, offsets = symbols(part.column("text"))
+                grams = windows(codes, offsets, order)
+                text = np.repeat(np.arange(part.num_rows), np.diff(offsets))
+                some = np.flatnonzero(np.diff(offsets))
+                sums, left = np.zeros(part.num_rows), np.arange(len(codes))
+                a, b = part.column("text_a"), part.column("text_b")
+                for size in range(order, 0, -1):
+                    keys = _keys(grams[left, order - size:] if size < order else grams)
+                    found, total = table.find(keys)
+                    sums += np.bincount(text[left[found]], total[found], part.num_rows)
+                    slots = _slot(keys, FILTER_BITS)
+                    maybe = left[~found & ((bits[slots >> 6] >> (slots & 63).astype(np.uint64)) & np.uint64(1) > 0)]
+                    at = pa.array(text[maybe])
+                    yield pa.record_batch([a.take(at), b.take(at), _strings(grams[maybe, order - size:]), pa.nulls(len(maybe), pa.int64()),
+                                           pa.nulls(len(maybe), pa.float64())], names)
+                    left = left[~found]
+                # One row for the text itself, under one of many keys that no n-gram has.
+                own = np.stack([np.full(len(some), OWN), 256 + some % 4096], axis=1).astype(np.uint32)
+                length = np.diff(offsets)[some] - 1
+                yield pa.record_batch([a.take(pa.array(some)), b.take(pa.array(some)), _strings(own), pa.array(length), pa.array(sums[some] + base * length)], names)
+
+    names = ["text_a", "text_b", "gram", "length", "sum"]
+    rows = docs.select(*text_key(text_col), F.col(text_col).alias("text")).mapInArrow(
+        scan, "text_a long, text_b long, gram string, length long, sum double")
+    # Copies of a text add the same to both sums.
+    return (rows.join(model.grams.select("gram", "gain"), "gram", "left").where("length is not null or gain is not null")
+            .groupBy("text_a", "text_b").agg(F.exp(-F.sum(F.coalesce("sum", "gain")) / F.sum("length")).alias("perplexity")))
+
 
-    return docs.mapInArrow(score, StructType([*docs.schema.fields, StructField(column, DoubleType())]))
+def text_key(text_col: str = "text") -> list[Column]:
+    """Two hashes that identify a text without its bytes."""
+    return [F.xxhash64(F.col(text_col)).alias("text_a"), F.xxhash64(F.lit(1), F.col(text_col)).alias("text_b")]
 
 
 def classify(docs: DataFrame, trusted: DataFrame, *, text_col: str = "text", lang_col: str = "lang",
-             quantile: float = 0.99, margin: float = 1.5) -> DataFrame:
-    """``docs`` with ``perplexity`` and ``word_perplexity``, their limits for its language
-    (``max_perplexity``, ``max_word_perplexity``) and ``kept``.
+             quantile: float = 0.99, margin: float = 1.25, order: int = ORDER) -> DataFrame:
+    """``docs`` with ``perplexity``, the limit for its language (``max_perplexity``) and ``kept``.
 
-    Clean documents vary little, so a limit lies at ``margin`` times the trusted documents' quantile.
+    Clean documents vary little, so a limit lies at ``margin`` times the held-out quantile.
     """
-    measures = ["perplexity", "word_perplexity"]
-    docs, row = numbered(docs.drop(*measures, *(f"max_{name}" for name in measures), "kept"))
-    trusted, trusted_row = numbered(trusted.select(text_col, lang_col))
-    characters = docs.sparkSession.sparkContext.broadcast(train(trusted, text_col=text_col))
-    pairs = word_model.train(trusted, text_col=text_col)
-
-    def scored(rows: DataFrame, key: str, trained_on: bool) -> DataFrame:
-        texts = rows.select(F.col(key).alias("id"), F.col(text_col).alias("text"),
-                            F.coalesce(F.col(lang_col).cast("string"), F.lit("")).alias("language"))
-        return with_perplexity(texts, characters).drop("text").join(
-            word_model.scores(texts, pairs, id_col="id", trained_on=trained_on), "id", "left")
-
-    limits = scored(trusted, trusted_row, True).rollup("language").agg(
-        *[F.percentile_approx(name, quantile, 1000).alias(name) for name in measures], F.grouping("language").alias("overall")).toPandas()
-    overall = limits[limits["overall"] == 1]
-    limits = limits[limits["overall"] == 0]
-    by_language = docs.sparkSession.createDataFrame(
-        [(r.language, *(None if np.isnan(x) else float(x * margin) for x in (r.perplexity, r.word_perplexity)))
-         for r in limits.astype({name: float for name in measures}).itertuples()],
-        "language string, max_perplexity double, max_word_perplexity double")
-    verdicts = scored(docs, row, False).join(F.broadcast(by_language), "language", "left")
-    for name in measures:
-        known = overall[name].dropna()
-        verdicts = verdicts.withColumn(f"max_{name}", F.coalesce(f"max_{name}", F.lit(float(known.iloc[0] * margin) if len(known) else float("inf"))))
-    plausible = F.coalesce(F.col("word_perplexity") <= F.col("max_word_perplexity"), F.lit(True))
-    verdicts = verdicts.withColumn("kept", F.coalesce((F.col("perplexity") <= F.col("max_perplexity")) & plausible, F.lit(False)))
-    return docs.join(verdicts.drop("language").withColumnRenamed("id", "_id"), F.col(row) == F.col("_id")).drop(row, "_id")
+    docs = docs.drop("perplexity", "max_perplexity", "kept")
+    held_out = F.pmod(F.xxhash64(F.lit(2), F.col(text_col)), F.lit(HELD_OUT)) == 0
+    model = train(trusted.where(~held_out), text_col=text_col, order=order)
+    asked = trusted.where(held_out)
+    limits = (asked.select(*text_key(text_col), F.col(lang_col).cast("string").alias("language"))
+              .join(perplexities(asked, model, text_col=text_col), ["text_a", "text_b"])
+              .rollup("language").agg((F.percentile_approx("perplexity", quantile, 1000) * margin).alias("limit"), F.grouping("language").alias("overall"))
+              .collect())
+    overall = next((r.limit for r in limits if r.overall and r.limit is not None), float("inf"))
+    by_language = docs.sparkSession.createDataFrame([(r.language, r.limit) for r in limits if not r.overall and r.language is not None],
+                                                    "_language string, _limit double")
+    a, b = text_key(text_col)
+    scored = perplexities(docs, model, text_col=text_col).select(F.col("text_a").alias("_a"), F.col("text_b").alias("_b"), "perplexity")
+    return (docs.join(scored, (a == F.col("_a")) & (b == F.col("_b")), "left")
+            .join(by_language, F.col(lang_col).cast("string") == F.col("_language"), "left")
+            .withColumn("max_perplexity", F.coalesce("_limit", F.lit(float(overall))))
+            .withColumn("kept", F.coalesce(F.col("perplexity") <= F.col("max_perplexity"), F.lit(False)))
+            .drop("_a", "_b", "_language", "_limit"))

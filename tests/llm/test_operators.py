@@ -7,12 +7,14 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import math
 import os
 import random
 import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -173,12 +175,63 @@ def test_language_of_held_out_rows(spark):
     assert {r.lang_pred for r in language_id.identify(spark.createDataFrame([(1, "abc")], "doc_id long, text string"), nothing).collect()} == {"und"}
 
 
-def test_perplexity_model_is_a_distribution_and_separates_noise(spark):
+def plain_perplexity(trained: list[str], asked: str, order: int) -> float:
+    """The same model over plain dictionaries, asked letter by letter."""
+    def grams(text, size):
+        marked = "\1" * order + text + "\2"
+        return [marked[i - size + 1:i + 1] for i in range(order, len(marked))]
+
+    counts = [Counter(g for text in trained for g in grams(text, order))]
+    for _ in range(order - 1):
+        counts.append(Counter(g[1:] for g in counts[-1]))
+    levels = []
+    for level in counts:
+        tally = Counter(level.values())
+        n1, n2, n3, n4 = (max(tally[k], 1) for k in range(1, 5))
+        y = n1 / (n1 + 2 * n2)
+        held = [min(max(d, 0.05), k) for k, d in ((1, 1 - 2 * y * n2 / n1), (2, 2 - 3 * y * n3 / n2), (3, 3 - 4 * y * n4 / n3))]
+        total, withheld = Counter(), Counter()
+        for gram, n in level.items():
+            total[gram[:-1]] += n
+            withheld[gram[:-1]] += held[min(n, 3) - 1]
+        levels.append((level, held, total, withheld))
+
+    def chance(gram, k):
+        if k == order:
+            return 1 / (len(counts[-1]) + 1)
+        level, held, total, withheld = levels[k]
+        if not total[gram[:-1]]:
+            return chance(gram[1:], k + 1)
+        n = level[gram]
+        return ((n - held[min(n, 3) - 1] if n else 0) + withheld[gram[:-1]] * chance(gram[1:], k + 1)) / total[gram[:-1]]
+
+    asked = grams(asked, order)
+    return math.exp(-sum(math.log(chance(gram, 0)) for gram in asked) / len(asked))
+
+
+def test_perplexity_equals_a_plain_model(spark, monkeypatch):
+    rng = random.Random(4)
+    draw = lambda n: "".join(rng.choice("abcé-") + rng.choice("xyz") for _ in range(n))
+    trained, asked = [draw(rng.randint(1, 60)) for _ in range(40)], [*(draw(n) for n in (1, 2, 30, 200)), "q", "ж" * 9, "ax" * 40]
+    # Whether n-grams are looked up or joined changes nothing.
+    for frequent in (1, 50, 10**9):
+        monkeypatch.setattr(perplexity, "FREQUENT", frequent)
+        model = perplexity.train(spark.createDataFrame([(t,) for t in trained], "text string"), order=3)
+        texts = spark.createDataFrame([(t,) for t in [*asked, asked[2], None, ""]], "text string").select("text", *perplexity.text_key())
+        found = {r.text: r.perplexity for r in texts.join(perplexity.perplexities(texts, model), ["text_a", "text_b"]).collect()}
+        assert found == {t: pytest.approx(plain_perplexity(trained, t, 3), rel=1e-4) for t in asked}
+
+
+def test_a_repeated_word_is_one_symbol():
+    codes, offsets = perplexity.symbols(pa.array(["The the  the cat 42", None, "cat", " a a", ""]))
+    texts = ["".join(map(chr, codes[a:b])) for a, b in zip(offsets, offsets[1:], strict=False)]
+    assert texts == ["\1the \3\3cat 00\2", "", "\1cat\2", "\1 a \3\2", ""]
+
+
+def test_noise_is_implausible(spark):
     rng = random.Random(9)
     good = [(i, " ".join(sentence(rng, 60)), "xx") for i in range(200)]
     trusted = spark.createDataFrame(good[:150], "doc_id long, text string, lang string")
-    model = perplexity.train(trusted)
-    assert np.exp(-model.astype(float)).reshape(-1, perplexity.SYMBOLS).sum(axis=1) == pytest.approx(1, abs=5e-3)
     noise = [(1000, "$$ %% ## " * 50, "xx"), (1001, "abc " * 100, "yy"), (1002, None, "xx"), (1003, "", None)]
     rows = perplexity.classify(spark.createDataFrame(good[150:] + noise, trusted.schema), trusted).collect()
     assert {r.doc_id for r in rows if not r.kept} == {1000, 1001, 1002, 1003}
