@@ -37,6 +37,8 @@ FREQUENT = 4_000_000
 HELD_OUT = 5
 START, END, REPEAT, OWN = 1, 2, 3, 4
 FILTER_BITS = 26
+# Tables of at most this many contexts or shorter n-grams go to every task, so that the many long n-grams needn't move.
+BROADCAST_ROWS = 500_000
 # An odd multiplier for each place of an n-gram, counted from its end.
 _PLACE = words.mix(np.arange(1, 33, dtype=np.uint64)) | np.uint64(1)
 
@@ -158,6 +160,11 @@ def _discount(n: Column, by_count: list[float]) -> Column:
     return F.when(n == 1, by_count[0]).when(n == 2, by_count[1]).otherwise(by_count[2])
 
 
+def _beside(table: DataFrame) -> DataFrame:
+    """A stored table as the smaller side of a join: sent to every task if it's small, else shuffled."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
 def train(trusted: DataFrame, *, text_col: str = "text", order: int = ORDER) -> LetterModel:
     """Count the n-grams of all trusted texts and derive the gain of each."""
     work_root(trusted.sparkSession)
@@ -180,7 +187,7 @@ def train(trusted: DataFrame, *, text_col: str = "text", order: int = ORDER) ->
     predicted = [counts.where(~F.endswith("gram", F.lit(chr(START)))) for counts in orders]
     by_count = [discounts(counts) for counts in predicted]
     contexts = [counts.groupBy(F.expr("left(gram, length(gram) - 1)").alias("context"))
-                .agg(F.sum("n").alias("all"), F.sum(_discount(F.col("n"), d)).alias("withheld"))
+                .agg(F.sum("n").alias("all"), F.sum(_discount(F.col("n"), d)).alias("withheld")).checkpoint()
                 for counts, d in zip(predicted, by_count, strict=True)]
     size, letters = predicted[-1].agg(F.count("*"), F.sum("seen")).first()
     whole = contexts[-1].first()
@@ -192,15 +199,15 @@ def train(trusted: DataFrame, *, text_col: str = "text", order: int = ORDER) ->
             grams = grams.withColumn("p", (F.col("n") - F.col("held")) / F.lit(float(whole["all"] if whole else 1)) + unseen)
             grams = grams.withColumn("gain", F.log(F.col("p") / unseen)).withColumn("before", F.lit(0.0))
         else:
-            grams = (grams.withColumn("ending", F.expr("substring(gram, 2)")).join(contexts[k], "context", "left")
-                     .join(shorter.select(F.col("gram").alias("ending"), F.col("p").alias("shorter_p"), F.col("total").alias("before")), "ending"))
+            grams = (grams.withColumn("ending", F.expr("substring(gram, 2)")).join(_beside(contexts[k]), "context", "left")
+                     .join(_beside(shorter.select(F.col("gram").alias("ending"), F.col("p").alias("shorter_p"), F.col("total").alias("before"))), "ending"))
             backed = F.col("withheld") * F.col("shorter_p")
             grams = grams.withColumn("gain", F.log1p((F.col("n") - F.col("held")) / backed)).withColumn("p", (F.col("n") - F.col("held") + backed) / F.col("all"))
         gain = F.when(F.endswith("gram", F.lit(chr(START))), 0.0).otherwise(F.col("gain"))
         if k:
             # As the start of longer n-grams, this one also brings their back-off weight.
             follows = contexts[k - 1].select(F.col("context").alias("gram"), F.log(F.col("withheld") / F.col("all")).alias("weight"))
-            grams = grams.join(follows, "gram", "left")
+            grams = grams.join(_beside(follows), "gram", "left")
             gain = gain + F.coalesce("weight", F.lit(0.0))
         shorter = (grams.withColumn("gain", gain).withColumn("p", F.coalesce("p", F.lit(1.0)))
                    .select("gram", "seen", "p", "gain", (F.col("gain") + F.col("before")).alias("total")).checkpoint())
