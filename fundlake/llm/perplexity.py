@@ -290,10 +290,11 @@ def classify(docs: DataFrame, trusted: DataFrame, *, text_col: str = "text", lan
     overall = next((r.limit for r in limits if r.overall and r.limit is not None), float("inf"))
     by_language = docs.sparkSession.createDataFrame([(r.language, r.limit) for r in limits if not r.overall and r.language is not None],
                                                     "_language string, _limit double")
-    a, b = text_key(text_col)
     scored = perplexities(docs, model, text_col=text_col).select(F.col("text_a").alias("_a"), F.col("text_b").alias("_b"), "perplexity")
-    return (docs.join(scored, (a == F.col("_a")) & (b == F.col("_b")), "left")
+    # As columns of their own, the keys let a caller that needs no texts join without moving them.
+    a, b = text_key(text_col)
+    return (docs.withColumns({"_own_a": a, "_own_b": b}).join(scored, (F.col("_own_a") == F.col("_a")) & (F.col("_own_b") == F.col("_b")), "left")
             .join(by_language, F.col(lang_col).cast("string") == F.col("_language"), "left")
             .withColumn("max_perplexity", F.coalesce("_limit", F.lit(float(overall))))
             .withColumn("kept", F.coalesce(F.col("perplexity") <= F.col("max_perplexity"), F.lit(False)))
-            .drop("_a", "_b", "_language", "_limit"))
+            .drop("_own_a", "_own_b", "_a", "_b", "_language", "_limit"))
