@@ -21,11 +21,13 @@ the same language get equal verdicts.  Columns of ``docs`` with the name of a re
 
 from __future__ import annotations
 
+import zlib
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -228,15 +230,21 @@ def _filter(grams: DataFrame) -> np.ndarray:
     return bits.view(np.uint64)
 
 
-def perplexities(docs: DataFrame, model: LetterModel, *, text_col: str = "text") -> DataFrame:
+def share(model: LetterModel) -> Broadcast:
+    """What every task needs of the model, in compact form: keys and totals of frequent n-grams, and the filter."""
+    frequent = model.grams.where(F.col("seen") * FREQUENT >= model.letters).select("gram", "total").toArrow().combine_chunks()
+    values = _string_keys(frequent["gram"].combine_chunks()), frequent["total"].to_numpy().astype(np.float32)
+    return model.grams.sparkSession.sparkContext.broadcast((*values, zlib.compress(_filter(model.grams).tobytes(), 1)))
+
+
+def perplexities(docs: DataFrame, model: LetterModel, shared: Broadcast | None = None, *, text_col: str = "text") -> DataFrame:
     """``perplexity`` of every different text, which two hashes (``text_a``, ``text_b``) identify."""
     order, base = model.order, float(np.log(model.unseen))
-    frequent = model.grams.where(F.col("seen") * FREQUENT >= model.letters).select("gram", "total").toArrow().combine_chunks()
-    lookup = Lookup.build(_string_keys(frequent["gram"].combine_chunks()), frequent["total"].to_numpy())
-    shared = docs.sparkSession.sparkContext.broadcast((tuple(lookup), _filter(model.grams)))
+    shared = shared or share(model)
 
     def scan(batches):
-        table, bits = Lookup(*shared.value[0]), shared.value[1]
+        keys, totals, bits = shared.value
+        table, bits = Lookup.build(keys, totals), np.frombuffer(zlib.decompress(bits), np.uint64)
         for batch in batches:
             for part in words.slices(batch, "text"):
                 codes, offsets = symbols(part.column("text"))
@@ -282,15 +290,15 @@ def classify(docs: DataFrame, trusted: DataFrame, *, text_col: str = "text", lan
     docs = docs.drop("perplexity", "max_perplexity", "kept")
     held_out = F.pmod(F.xxhash64(F.lit(2), F.col(text_col)), F.lit(HELD_OUT)) == 0
     model = train(trusted.where(~held_out), text_col=text_col, order=order)
-    asked = trusted.where(held_out)
+    asked, shared = trusted.where(held_out), share(model)
     limits = (asked.select(*text_key(text_col), F.col(lang_col).cast("string").alias("language"))
-              .join(perplexities(asked, model, text_col=text_col), ["text_a", "text_b"])
+              .join(perplexities(asked, model, shared, text_col=text_col), ["text_a", "text_b"])
               .rollup("language").agg((F.percentile_approx("perplexity", quantile, 1000) * margin).alias("limit"), F.grouping("language").alias("overall"))
               .collect())
     overall = next((r.limit for r in limits if r.overall and r.limit is not None), float("inf"))
     by_language = docs.sparkSession.createDataFrame([(r.language, r.limit) for r in limits if not r.overall and r.language is not None],
                                                     "_language string, _limit double")
-    scored = perplexities(docs, model, text_col=text_col).select(F.col("text_a").alias("_a"), F.col("text_b").alias("_b"), "perplexity")
+    scored = perplexities(docs, model, shared, text_col=text_col).select(F.col("text_a").alias("_a"), F.col("text_b").alias("_b"), "perplexity")
     # As columns of their own, the keys let a caller that needs no texts join without moving them.
     a, b = text_key(text_col)
     return (docs.withColumns({"_own_a": a, "_own_b": b}).join(scored, (F.col("_own_a") == F.col("_a")) & (F.col("_own_b") == F.col("_b")), "left")
