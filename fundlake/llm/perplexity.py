@@ -6,10 +6,9 @@ whole word that repeats the word before it.  It holds every n-gram of the truste
 
 A text's log probability is a sum of one ``gain`` for every n-gram of every order that ends at one of
 its letters; n-grams that the model lacks add nothing.  So documents are scored by joining their n-grams
-to the model, which stays sharded.  N-grams that make up at least one in ``FREQUENT`` of the trusted
-letters would meet in hot join keys, so every task looks them up; at most ``FREQUENT`` n-grams of an order can
-be that common.  Every task also has a bit filter of all n-grams, of fixed size, so n-grams that the model
-surely lacks aren't sent.
+to the model, which stays sharded.  The most frequent n-grams, ``FREQUENT`` at most, would be hot join keys,
+so every task looks them up instead.  Every task also has a bit filter of all others, of fixed size, so
+n-grams that the model surely lacks aren't sent.
 
 A fifth of the trusted texts is held out from training.  A document is kept if its perplexity is at most a margin
 above a high quantile of the held-out texts of its language.
@@ -35,7 +34,7 @@ from fundlake.llm import words
 from fundlake.session import work_root
 
 ORDER = 6
-FREQUENT = 4_000_000
+FREQUENT = 2_000_000
 HELD_OUT = 5
 START, END, REPEAT, OWN = 1, 2, 3, 4
 FILTER_BITS = 26
@@ -217,24 +216,42 @@ def train(trusted: DataFrame, *, text_col: str = "text", order: int = ORDER) ->
     return LetterModel(model, unseen, letters or 0, order)
 
 
-def _filter(grams: DataFrame) -> np.ndarray:
-    """Bits that are set for every n-gram of the model, and for few others."""
+def _keyed(grams: DataFrame) -> DataFrame:
+    """The 64-bit ``key`` and the ``total`` of every n-gram."""
     def keys(batches):
         for batch in batches:
-            yield pa.record_batch([pa.array(_slot(_string_keys(batch.column(0)), FILTER_BITS))], ["bit"])
+            yield pa.record_batch([pa.array(_string_keys(batch.column(0)).view(np.int64)), batch.column(1).cast(pa.float32())], ["key", "total"])
 
-    found = (grams.select("gram").mapInArrow(keys, "bit long").groupBy(F.shiftright("bit", 6).alias("at"))
+    return grams.select("gram", "total").mapInArrow(keys, "key long, total float")
+
+
+def _filter(keyed: DataFrame) -> np.ndarray:
+    """Bits that are set for every key, and for few others."""
+    found = (keyed.select(F.shiftrightunsigned("key", 64 - FILTER_BITS).alias("bit")).groupBy(F.shiftright("bit", 6).alias("at"))
              .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("bits")).toArrow())
     bits = np.zeros(1 << FILTER_BITS - 6, np.int64)
     bits[found["at"].to_numpy()] = found["bits"].to_numpy()
     return bits.view(np.uint64)
 
 
+def _least_frequent(grams: DataFrame) -> int:
+    """How often an n-gram must occur to be among the ``FREQUENT`` most frequent; steps of an eighth of a power of two."""
+    step = F.floor(F.log2("seen") * 8)
+    least, room = None, FREQUENT
+    for row in grams.groupBy(step.alias("step")).agg(F.count("*").alias("n"), F.min("seen").alias("seen")).orderBy(F.desc("step")).collect():
+        room -= row.n
+        if room < 0:
+            break
+        least = row.seen
+    return least if least is not None else (1 << 63) - 1
+
+
 def share(model: LetterModel) -> Broadcast:
-    """What every task needs of the model, in compact form: keys and totals of frequent n-grams, and the filter."""
-    frequent = model.grams.where(F.col("seen") * FREQUENT >= model.letters).select("gram", "total").toArrow().combine_chunks()
-    values = _string_keys(frequent["gram"].combine_chunks()), frequent["total"].to_numpy().astype(np.float32)
-    return model.grams.sparkSession.sparkContext.broadcast((*values, zlib.compress(_filter(model.grams).tobytes(), 1)))
+    """What every task needs of the model, in compact form: keys and totals of frequent n-grams, and the filter of the others."""
+    frequent = F.col("seen") >= _least_frequent(model.grams)
+    table = _keyed(model.grams.where(frequent)).toArrow()
+    return model.grams.sparkSession.sparkContext.broadcast((
+        table["key"].to_numpy().view(np.uint64), table["total"].to_numpy(), zlib.compress(_filter(_keyed(model.grams.where(~frequent))).tobytes(), 1)))
 
 
 def perplexities(docs: DataFrame, model: LetterModel, shared: Broadcast | None = None, *, text_col: str = "text") -> DataFrame:
