@@ -34,8 +34,10 @@ from fundlake.llm import words
 from fundlake.session import work_root
 
 ORDER = 6
-FREQUENT = 2_000_000
+FREQUENT = 1_000_000
 HELD_OUT = 5
+# Texts are scored in slices of this size, which keeps their n-grams in the processor's cache.
+SCORED_BYTES = 1 << 18
 START, END, REPEAT, OWN = 1, 2, 3, 4
 FILTER_BITS = 26
 # Tables of at most this many contexts or shorter n-grams go to every task, so that the many long n-grams needn't move.
@@ -263,7 +265,7 @@ def perplexities(docs: DataFrame, model: LetterModel, shared: Broadcast | None =
         keys, totals, bits = shared.value
         table, bits = Lookup.build(keys, totals), np.frombuffer(zlib.decompress(bits), np.uint64)
         for batch in batches:
-            for part in words.slices(batch, "text"):
+            for part in words.slices(batch, "text", SCORED_BYTES):
                 codes, offsets = symbols(part.column("text"))
                 grams = windows(codes, offsets, order)
                 text = np.repeat(np.arange(part.num_rows), np.diff(offsets))
