@@ -302,6 +302,36 @@ def test_lists_hold_only_while_active(spark):
     assert {r.id: r.blocked for r in found} == {i: blocked for i, (_, _, blocked) in enumerate(asked)}
 
 
+def test_lists_match_a_plain_search(spark):
+    """Random list histories against a replay of each pattern's entries; the same page is written in several ways."""
+    rng = random.Random(21)
+    patterns, categories = ["a.example", "b.a.example", "b.a.example/Page?q=1", "B.A.example:80/Page?q=1"], ["spam", "adult", None]
+    entries = [(rng.choice(patterns), rng.random() < 0.6, rng.randrange(60), rng.choice(categories)) for _ in range(40)]
+    pages = {"http://B.a.Example:8080/Page?q=1#top": "b.a.example/Page?q=1", "https://me:pw@b.A.example/Page?q=1": "b.a.example/Page?q=1",
+             "http://b.a.example/page?q=1": "b.a.example", "http://x.a.example": "a.example", "http://other.example/Page?q=1": None}
+    covers = {"b.a.example/Page?q=1": ["b.a.example/Page?q=1", "b.a.example", "a.example"], "b.a.example": ["b.a.example", "a.example"],
+              "a.example": ["a.example"], None: []}
+
+    def active(pattern, day):
+        listed = set()
+        # At one time, removals come last.
+        for entry, add, since, category in sorted(entries, key=lambda e: (e[2], not e[1])):
+            if since <= day and entry.replace("B.A.example:80", "b.a.example") == pattern:
+                listed = listed | {category} if add else set() if category is None else listed - {category}
+        return listed
+
+    start = dt.datetime(2024, 1, 1)
+    asked = [(i, url, day) for i, (url, day) in enumerate((u, d) for u in pages for d in range(0, 70, 3))]
+    found = url_filter.match_captures(
+        spark.createDataFrame([(i, u, start + dt.timedelta(days=d), "old") for i, u, d in asked], "id long, url string, at timestamp, category string"),
+        spark.createDataFrame([(p, a, start + dt.timedelta(days=d), c) for p, a, d, c in entries], "pattern string, listed boolean, since timestamp, category string"),
+        id_col="id", url_col="url", time_col="at").collect()
+    expected = {i: next((p for p in covers[pages[url]] if active(p, day)), None) for i, url, day in asked}
+    assert {r.id: r.pattern for r in found} == expected
+    assert all(r.blocked == (r.pattern is not None) and (not r.blocked or r.category in active(r.pattern, asked[r.id][2])) for r in found)
+    assert len(set(expected.values())) == 4
+
+
 @pytest.mark.parametrize("apply", [
     jaccard_join.jaccard_groups, mixing.mix, line_rules.apply_rules, lambda d: sharding.shard_by_bytes(d, 3),
     lambda d: decontaminate.contamination(d, d, item_col="doc_id"), lambda d: perplexity.classify(d, d)])
