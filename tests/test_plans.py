@@ -43,6 +43,14 @@ def test_aggregates_combine_before_the_shuffle(spark):
     assert "HashAggregate" in plan and "partial_sum" in plan
 
 
+def test_transactions_are_not_grouped_by_all_columns_before_the_shuffle(spark):
+    # They hardly repeat, so each reading task would hold nearly all of its rows.
+    for query in (jobs.clean_investor_transactions, jobs.duplicate_transaction_groups, jobs.amount_by_transaction_type):
+        tree = plan_text(query(spark, data_dir("sf0.001"))).split("\n\n")[0]
+        reading = tree.rsplit("Exchange", 1)[1]
+        assert "Scan parquet" in reading and "Aggregate" not in reading
+
+
 def test_top_k_is_limited_before_the_shuffle(spark):
     plan = plan_text(jobs.top_investors_per_state(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in plan
