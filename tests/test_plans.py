@@ -51,6 +51,10 @@ def test_transactions_are_not_grouped_by_all_columns_before_the_shuffle(spark):
         assert "Scan parquet" in reading and "Aggregate" not in reading
 
 
+def test_overlap_does_not_broadcast_the_repeated_side(spark):
+    assert "Broadcast" not in plan_text(jobs.scheme_holdings_overlap(spark, data_dir("sf0.001")))
+
+
 def test_top_k_is_limited_before_the_shuffle(spark):
     plan = plan_text(jobs.top_investors_per_state(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in plan
