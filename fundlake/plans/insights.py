@@ -104,7 +104,12 @@ def investor_sector_lookthrough(units: DataFrame, fact_nav: DataFrame, holdings:
     weights = (holdings_sector_exposure(dated.join(latest, ["amfi_code", "portfolio_date"]))
                .where("weight_pct is not null").select("amfi_code", "sector", "weight_pct"))
     exposure = F.col("value") * F.coalesce("weight_pct", F.lit(100.0)) / 100
-    found = (positions.join(weights, "amfi_code", "left").groupBy("investor_id", "sector")
+    # Every position becomes a row per sector.  Positions are spread by investor before that, while
+    # they are few, and with an explicit count, as their small size would merge them into a few tasks.
+    # The weights, a few sectors per scheme, come to them, so that the sums need no further shuffle.
+    spark = units.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    found = (positions.repartition(tasks, "investor_id").join(F.broadcast(weights), "amfi_code", "left").groupBy("investor_id", "sector")
              .agg(exact_sum(exposure, UNIT_SCALE).alias("exposure_inr"), F.count("*").alias("n_schemes")))
     total = F.sum("exposure_inr").over(Window.partitionBy("investor_id"))
     return found.withColumn("share_pct", F.when(total != 0, F.col("exposure_inr") / total * 100)).select(

@@ -55,6 +55,13 @@ def test_overlap_does_not_broadcast_the_repeated_side(spark):
     assert "Broadcast" not in plan_text(jobs.scheme_holdings_overlap(spark, data_dir("sf0.001")))
 
 
+def test_lookthrough_spreads_investors_before_adding_sectors(spark):
+    tree = plan_text(jobs.investor_sector_lookthrough(spark, data_dir("sf0.001"))).split("\n\n")[0]
+    # The sums and the investor's total use the partitions that the positions already have.
+    after = tree.split("Exchange", 1)[0]
+    assert "Window" in after and after.count("HashAggregate") == 2 and "BroadcastHashJoin LeftOuter" in after
+
+
 def test_top_k_is_limited_before_the_shuffle(spark):
     plan = plan_text(jobs.top_investors_per_state(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in plan
