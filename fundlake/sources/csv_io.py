@@ -10,6 +10,9 @@ from pyspark.sql.types import StringType, StructType
 # apart from an unquoted empty field (a NULL) and turned back into "".
 _EMPTY_MARKER = "\u0000empty\u0000"
 
+# Rows of one exported file.
+MAX_RECORDS_PER_FILE = 250_000
+
 _WRITE_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -20,6 +23,8 @@ _WRITE_OPTIONS = {
     "emptyValue": '""',
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    # A file whose texts may hold line breaks is read by one task, so large tables go to more files, not larger ones.
+    "maxRecordsPerFile": str(MAX_RECORDS_PER_FILE),
 }
 
 _READ_OPTIONS = {

@@ -20,6 +20,13 @@ def test_exports_with_line_breaks_read_back(spark, scratch):
     assert sorted(read_exported_csv(spark, f"{scratch}/export", df.schema).collect()) == sorted(df.collect())
 
 
+def test_large_exports_are_split_into_files(spark, scratch):
+    write_csv(spark.range(600_000).coalesce(1), f"{scratch}/export")
+    counts = spark.read.text(f"{scratch}/export").groupBy(F.input_file_name()).count().collect()
+    # Every file has a header too.
+    assert sorted(row[1] for row in counts) == [100_001, 250_001, 250_001]
+
+
 def test_numbered_feeds_keep_every_value(spark, scratch):
     rows = [(i, text, text * 2, 0.1 + i) for i, text in enumerate(TEXTS)] + [(None, None, None, None), (None, "", "NaN", 1e-300), (0, "plain", "N/A", 0.1)]
     df = spark.createDataFrame(rows, CODES)
