@@ -8,7 +8,7 @@ import io
 from pyspark.sql import functions as F
 
 from fundlake import jobs
-from fundlake.plans import cleaning
+from fundlake.plans import cleaning, models
 from fundlake.sources.tables import read_table
 from tests.conftest import data_dir
 from tests.helpers import row_multiset
@@ -62,6 +62,16 @@ def test_lookthrough_spreads_investors_before_adding_sectors(spark):
     assert "Window" in after and after.count("HashAggregate") == 2 and "BroadcastHashJoin LeftOuter" in after
 
 
+def test_investor_features_do_not_copy_rows_to_count_distinct_values(spark):
+    rows = [("a", 1, "2024-01-05"), ("a", 1, "2024-01-09"), ("a", 2, "2024-02-01"), ("a", None, None), ("b", None, None)]
+    txns = spark.createDataFrame(rows, "investor_id string, amfi_code long, day string").select(
+        "investor_id", "amfi_code", F.col("day").cast("date").alias("transaction_date"), F.lit("SIP").alias("transaction_type"),
+        F.lit(10.0).alias("amount_inr"), F.lit(1.0).alias("annual_income_lakh"), F.lit("18-25").alias("age_group"), F.lit("F").alias("gender"))
+    features = models.investor_features(txns)
+    assert "Expand" not in plan_text(features)
+    assert sorted(map(tuple, features.select("investor_id", "n_transactions", "n_schemes", "active_months").collect())) == [("a", 4, 2, 2), ("b", 1, 0, 0)]
+
+
 def test_top_k_is_limited_before_the_shuffle(spark):
     plan = plan_text(jobs.top_investors_per_state(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in plan
