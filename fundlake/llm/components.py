@@ -21,16 +21,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = (links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
              .where("u > v").distinct().checkpoint())
     while True:
+        ends = edges.select(F.inline(F.array(
+            F.struct(F.col("u").alias("node"), F.col("v").alias("near"), F.lit(1).alias("up")),
+            F.struct(F.col("v").alias("node"), F.col("u").alias("near"), F.lit(0).alias("up")))))
+        # Done once every node has either one smaller neighbour or only larger ones.
+        if ends.groupBy("node").agg(F.sum("up").alias("smaller"), F.count("*").alias("all")).where("smaller > 0 and all > 1").isEmpty():
+            return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
         # Larger neighbours of every node move to the smallest node in its neighbourhood.
-        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        lows = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("low"))
-        large = (both.where("v > u").join(lows, "u")
-                 .select(F.col("v").alias("u"), F.col("low").alias("v")).distinct())
+        lows = ends.groupBy(F.col("node").alias("v")).agg(F.least(F.min("near"), F.col("node")).alias("low"))
+        large = edges.join(lows, "v").select("u", F.col("low").alias("v"))
         # Smaller neighbours of every node, and the node itself, move to the smallest of them.
         lows = large.groupBy("u").agg(F.min("v").alias("low"))
-        small = (large.join(lows, "u")
+        edges = (large.join(lows, "u")
                  .select(F.explode(F.array("u", "v")).alias("u"), F.col("low").alias("v"))
-                 .where("u > v").distinct())
-        previous, edges = edges, small.checkpoint()
-        if edges.exceptAll(previous).isEmpty() and previous.exceptAll(edges).isEmpty():
-            return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
+                 .where("u > v").distinct().checkpoint())

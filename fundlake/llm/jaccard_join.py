@@ -190,7 +190,7 @@ def _verified(pairs: DataFrame, signatures: DataFrame, docs: DataFrame, size: in
     kind = docs.schema["id"].dataType.simpleString()
     return (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-            .mapInArrow(compare, f"a {kind}, b {kind}").distinct())
+            .mapInArrow(compare, f"a {kind}, b {kind}"))
 
 
 def jaccard_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", size: int = 3,
@@ -243,11 +243,11 @@ def jaccard_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     listed = listed.drop("rare")
     central = (listed.join(centres, "token").where((F.col("id") != F.col("centre_id")) & possible("", "centre_"))
                .select(F.col("centre_id").alias("a"), F.col("id").alias("b")).distinct().checkpoint())
-    links = _verified(central, members, docs, size, min_percent, orders).checkpoint()
+    found = connected_components(_verified(central, members, docs, size, min_percent, orders))
 
     # What the centres left apart: documents outside a list's largest group, against the others.
     # In a list of two, the only pair has been compared.
-    groups = connected_components(links).withColumnRenamed("node", "id")
+    groups = found.withColumnRenamed("node", "id")
     listed = (listed.where("documents > 2").drop("documents").join(groups, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component"))
     largest = (listed.groupBy("token", "group").count().groupBy("token")
                .agg(F.max(F.struct("count", "group")).alias("most"), F.count("*").alias("groups"))
@@ -260,7 +260,8 @@ def jaccard_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
                    & ((F.col("group") == F.col("main")) | (F.col("id") < F.col("other_id"))))
             .select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b"))
             .distinct().join(central, ["a", "b"], "left_anti").checkpoint())
-    links = links.unionByName(_verified(rest, members, docs, size, min_percent, orders))
+    # The groups found so far stand for their links.
+    links = found.toDF("a", "b").unionByName(_verified(rest, members, docs, size, min_percent, orders))
 
     groups = connected_components(links).withColumnRenamed("node", "first")
     classes = classes.join(groups, "first", "left").select(*key, F.coalesce("component", "first").alias("component_id"))

@@ -153,8 +153,7 @@ class Lookup(NamedTuple):
 
 def discounts(counts: DataFrame) -> list[float]:
     """Modified Kneser-Ney discounts of counts ``n`` of one, two, and three or more."""
-    tally = {r["n"]: r["count"] for r in counts.where("n <= 4").groupBy("n").count().collect()}
-    n1, n2, n3, n4 = (max(tally.get(k, 0), 1) for k in range(1, 5))
+    n1, n2, n3, n4 = (max(n, 1) for n in counts.agg(*[F.count_if(F.col("n") == k) for k in range(1, 5)]).first())
     y = n1 / (n1 + 2 * n2)
     return [min(max(d, 0.05), k) for k, d in ((1, 1 - 2 * y * n2 / n1), (2, 2 - 3 * y * n3 / n2), (3, 3 - 4 * y * n4 / n3))]
 
@@ -189,8 +188,8 @@ def train(trusted: DataFrame, *, text_col: str = "text", order: int = ORDER) ->
     # A start mark is never predicted; it only stands before what follows.
     predicted = [counts.where(~F.endswith("gram", F.lit(chr(START)))) for counts in orders]
     by_count = [discounts(counts) for counts in predicted]
-    contexts = [counts.groupBy(F.expr("left(gram, length(gram) - 1)").alias("context"))
-                .agg(F.sum("n").alias("all"), F.sum(_discount(F.col("n"), d)).alias("withheld")).checkpoint()
+    contexts = [_beside(counts.groupBy(F.expr("left(gram, length(gram) - 1)").alias("context"))
+                        .agg(F.sum("n").alias("all"), F.sum(_discount(F.col("n"), d)).alias("withheld")).checkpoint())
                 for counts, d in zip(predicted, by_count, strict=True)]
     size, letters = predicted[-1].agg(F.count("*"), F.sum("seen")).first()
     whole = contexts[-1].first()
@@ -202,7 +201,7 @@ def train(trusted: DataFrame, *, text_col: str = "text", order: int = ORDER) ->
             grams = grams.withColumn("p", (F.col("n") - F.col("held")) / F.lit(float(whole["all"] if whole else 1)) + unseen)
             grams = grams.withColumn("gain", F.log(F.col("p") / unseen)).withColumn("before", F.lit(0.0))
         else:
-            grams = (grams.withColumn("ending", F.expr("substring(gram, 2)")).join(_beside(contexts[k]), "context", "left")
+            grams = (grams.withColumn("ending", F.expr("substring(gram, 2)")).join(contexts[k], "context", "left")
                      .join(_beside(shorter.select(F.col("gram").alias("ending"), F.col("p").alias("shorter_p"), F.col("total").alias("before"))), "ending"))
             backed = F.col("withheld") * F.col("shorter_p")
             grams = grams.withColumn("gain", F.log1p((F.col("n") - F.col("held")) / backed)).withColumn("p", (F.col("n") - F.col("held") + backed) / F.col("all"))
@@ -210,7 +209,7 @@ def train(trusted: DataFrame, *, text_col: str = "text", order: int = ORDER) ->
         if k:
             # As the start of longer n-grams, this one also brings their back-off weight.
             follows = contexts[k - 1].select(F.col("context").alias("gram"), F.log(F.col("withheld") / F.col("all")).alias("weight"))
-            grams = grams.join(_beside(follows), "gram", "left")
+            grams = grams.join(follows, "gram", "left")
             gain = gain + F.coalesce("weight", F.lit(0.0))
         shorter = (grams.withColumn("gain", gain).withColumn("p", F.coalesce("p", F.lit(1.0)))
                    .select("gram", "seen", "p", "gain", (F.col("gain") + F.col("before")).alias("total")).checkpoint())

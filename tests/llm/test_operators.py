@@ -66,6 +66,27 @@ def test_components_follow_chains(spark):
     assert found == {**{i: 0 for i in range(1, 21)}, 40: 31}
 
 
+def test_components_match_a_plain_search(spark):
+    rng = random.Random(3)
+    links = [(rng.randrange(300), rng.randrange(300)) for _ in range(170)]
+    smallest = {node: node for link in links for node in link}
+    for _ in smallest:
+        for a, b in links:
+            smallest[a] = smallest[b] = min(smallest[a], smallest[b])
+    found = components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert sorted(map(tuple, found)) == sorted((node, low) for node, low in smallest.items() if node != low)
+
+
+def test_finished_components_take_no_round(spark):
+    def stored():
+        return sum(name.startswith("rdd-") for name in os.listdir(spark.sparkContext.getCheckpointDir().removeprefix("file:")))
+
+    before = stored()
+    found = components.connected_components(spark.createDataFrame([(1, 5), (7, 1), (2, 3), (3, 2), (4, 4)], "a long, b long"))
+    assert {r.node: r.component for r in found.collect()} == {5: 1, 7: 1, 3: 2}
+    assert stored() == before + 1
+
+
 def test_jaccard_groups_match_all_pairs(docs, texts):
     sets = [shingle_set(t) for t in texts]
     group = list(range(len(texts)))
