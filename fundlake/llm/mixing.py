@@ -65,28 +65,27 @@ def _rate(max_copies: int) -> Column:
 def _multipliers(sizes: DataFrame, sources: DataFrame, max_copies: int, tolerance: float, max_rounds: int) -> DataFrame:
     """The dual solution ``t`` of every source, by Newton steps kept inside a shrinking bracket."""
     counts = sizes.where("size > 0").groupBy("key", "size").agg(F.count("*").alias("n")).checkpoint()
-    state = sources.select(
+    start = sources.select(
         "key", "target", (F.col("source_size") / F.greatest("filled", F.lit(1))).alias("scale"),
         (F.col("target") >= F.col("source_size") * max_copies * (1 - 1e-12)).alias("full"),
-        F.lit(0.0).alias("t"), F.lit(-1e3).alias("low"), F.lit(1e3).alias("high"), F.lit(1.0).alias("error")).checkpoint()
+        F.lit(0.0).alias("t"), F.lit(-1e3).alias("low"), F.lit(1e3).alias("high"), F.lit(1.0).alias("error"))
+    # Full sources take every document as often as possible, whatever their multiplier.
+    state = start.where("not full")
     words, rate = F.col("n") * F.col("size"), _rate(max_copies)
+    slope = F.when(rate < max_copies, words * rate * F.col("size") / F.col("scale")).otherwise(0.0)
+    gap = F.col("taken") - F.col("target")
+    low, high = F.when(gap < 0, F.col("t")).otherwise(F.col("low")), F.when(gap > 0, F.col("t")).otherwise(F.col("high"))
+    step = F.col("t") - gap / F.when(F.col("slope") > 0, F.col("slope"))
     for _ in range(max_rounds):
-        slope = F.when(rate < max_copies, words * rate * F.col("size") / F.col("scale")).otherwise(0.0)
-        now = counts.join(state.select("key", "scale", "full", "t"), "key").groupBy("key").agg(
-            F.sum(words * rate).alias("taken"), F.sum(slope).alias("slope"))
-        gap = F.col("taken") - F.col("target")
-        low, high = F.when(gap < 0, F.col("t")).otherwise(F.col("low")), F.when(gap > 0, F.col("t")).otherwise(F.col("high"))
-        step = F.col("t") - gap / F.when(F.col("slope") > 0, F.col("slope"))
-        state = (state.join(now, "key", "left")
-                 .withColumns({"low": low, "high": high, "step": step,
-                               "error": F.when(F.col("full"), 0.0).otherwise(F.coalesce(F.abs(gap) / F.col("target"), F.lit(0.0)))})
+        state = (counts.join(state, "key").groupBy(*state.columns).agg(F.sum(words * rate).alias("taken"), F.sum(slope).alias("slope"))
+                 .withColumns({"low": low, "high": high, "step": step, "error": F.abs(gap) / F.col("target")})
                  .withColumn("t", F.when(F.col("error") <= tolerance, F.col("t"))
                              .when((F.col("step") > F.col("low")) & (F.col("step") < F.col("high")), F.col("step"))
                              .otherwise((F.col("low") + F.col("high")) / 2))
                  .select(*state.columns).checkpoint())
         if state.where(F.col("error") > tolerance).isEmpty():
             break
-    return state.select("key", "scale", "full", F.round("t", 9).alias("t"))
+    return state.unionByName(start.where("full")).select("key", "scale", "full", F.round("t", 9).alias("t"))
 
 
 def mix(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
@@ -106,12 +105,11 @@ def mix(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", sour
     rate = _rate(max_copies)
     chosen = (sizes.drop("source").join(solved, "key")
               .withColumn("copies", (F.floor(rate) + (_draw(0) < rate - F.floor(rate)).cast("int")).cast("int"))
-              .select("id", "key", "size", "copies").checkpoint())
+              .select("id", "key", "target", "size", "copies").checkpoint())
     for turn in range(1, corrections + 1):
         # Documents that can gain or lose a copy without overshooting, in random order, as long as
         # they fit.  Only so many are drawn that a source of any size has a short list.
-        gaps = (chosen.groupBy("key").agg(F.sum(F.col("size") * F.col("copies")).alias("taken"))
-                .join(sources, "key").select("key", (F.col("target") - F.col("taken")).alias("gap")))
+        gaps = chosen.groupBy("key", "target").agg((F.col("target") - F.sum(F.col("size") * F.col("copies"))).alias("gap")).drop("target")
         movable = (chosen.join(gaps, "key")
                    .where((F.col("size") > 0) & (F.col("size") <= F.abs("gap"))
                           & F.when(F.col("gap") > 0, F.col("copies") < max_copies).otherwise(F.col("copies") > 0)))
@@ -123,5 +121,5 @@ def mix(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", sour
                  .groupBy("id").agg(F.max(F.signum("gap")).cast("int").alias("change")))
         chosen = (chosen.join(moved, "id", "left")
                   .withColumn("copies", F.col("copies") + F.coalesce("change", F.lit(0))).drop("change").checkpoint())
-    return chosen.join(sources, "key").select(
+    return chosen.join(sources.drop("target"), "key").select(
         F.col("id").alias(id_col), "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"))

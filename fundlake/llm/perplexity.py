@@ -21,6 +21,7 @@ the same language get equal verdicts.  Columns of ``docs`` with the name of a re
 from __future__ import annotations
 
 import zlib
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -151,9 +152,9 @@ class Lookup(NamedTuple):
         return found, values
 
 
-def discounts(counts: DataFrame) -> list[float]:
-    """Modified Kneser-Ney discounts of counts ``n`` of one, two, and three or more."""
-    n1, n2, n3, n4 = (max(n, 1) for n in counts.agg(*[F.count_if(F.col("n") == k) for k in range(1, 5)]).first())
+def discounts(n1: int, n2: int, n3: int, n4: int) -> list[float]:
+    """Modified Kneser-Ney discounts of counts of one, two, and three or more, from how many n-grams have each count up to four."""
+    n1, n2, n3, n4 = (max(n, 1) for n in (n1, n2, n3, n4))
     y = n1 / (n1 + 2 * n2)
     return [min(max(d, 0.05), k) for k, d in ((1, 1 - 2 * y * n2 / n1), (2, 2 - 3 * y * n3 / n2), (3, 3 - 4 * y * n4 / n3))]
 
@@ -162,9 +163,9 @@ def _discount(n: Column, by_count: list[float]) -> Column:
     return F.when(n == 1, by_count[0]).when(n == 2, by_count[1]).otherwise(by_count[2])
 
 
-def _beside(table: DataFrame) -> DataFrame:
+def _beside(table: DataFrame, rows: int) -> DataFrame:
     """A stored table as the smaller side of a join: sent to every task if it's small, else shuffled."""
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+    return F.broadcast(table) if rows <= BROADCAST_ROWS else table
 
 
 def train(trusted: DataFrame, *, text_col: str = "text", order: int = ORDER) -> LetterModel:
@@ -186,12 +187,19 @@ def train(trusted: DataFrame, *, text_col: str = "text", order: int = ORDER) ->
         orders.append(orders[-1].groupBy(F.expr("substring(gram, 2)").alias("gram"))
                       .agg(F.count("*").alias("n"), F.sum("seen").alias("seen")).checkpoint())
     # A start mark is never predicted; it only stands before what follows.
-    predicted = [counts.where(~F.endswith("gram", F.lit(chr(START)))) for counts in orders]
-    by_count = [discounts(counts) for counts in predicted]
-    contexts = [_beside(counts.groupBy(F.expr("left(gram, length(gram) - 1)").alias("context"))
-                        .agg(F.sum("n").alias("all"), F.sum(_discount(F.col("n"), d)).alias("withheld")).checkpoint())
-                for counts, d in zip(predicted, by_count, strict=True)]
-    size, letters = predicted[-1].agg(F.count("*"), F.sum("seen")).first()
+    predicted = ~F.endswith("gram", F.lit(chr(START)))
+    # All orders are summed up in one job each; the length of an n-gram or a context tells its order.
+    every = reduce(DataFrame.unionByName, orders)
+    sums = {row["length"]: row for row in every.groupBy(F.length("gram").alias("length")).agg(
+        F.count("*").alias("rows"), F.count_if(predicted).alias("predicted"), F.sum(F.when(predicted, F.col("seen"))).alias("seen"),
+        *[F.count_if(predicted & (F.col("n") == k)).alias(f"n{k}") for k in range(1, 5)]).collect()}
+    by_count = [discounts(*(sums[size][f"n{k}"] if size in sums else 0 for k in range(1, 5))) for size in range(order, 0, -1)]
+    withheld = reduce(lambda rest, size: rest.when(F.length("gram") == size, _discount(F.col("n"), by_count[order - size])), range(1, order + 1), F)
+    stored = (every.where(predicted).groupBy(F.expr("left(gram, length(gram) - 1)").alias("context"))
+              .agg(F.sum("n").alias("all"), F.sum(withheld).alias("withheld")).checkpoint())
+    held = {row["length"]: row["count"] for row in stored.groupBy(F.length("context").alias("length")).count().collect()}
+    contexts = [_beside(stored.where(F.length("context") == size), held.get(size, 0)) for size in range(order - 1, -1, -1)]
+    size, letters = (sums[1]["predicted"], sums[1]["seen"]) if sums else (0, 0)
     whole = contexts[-1].first()
     unseen = whole["withheld"] / whole["all"] / (size + 1) if whole else 1.0
     shorter, model = None, None
@@ -202,7 +210,8 @@ def train(trusted: DataFrame, *, text_col: str = "text", order: int = ORDER) ->
             grams = grams.withColumn("gain", F.log(F.col("p") / unseen)).withColumn("before", F.lit(0.0))
         else:
             grams = (grams.withColumn("ending", F.expr("substring(gram, 2)")).join(contexts[k], "context", "left")
-                     .join(_beside(shorter.select(F.col("gram").alias("ending"), F.col("p").alias("shorter_p"), F.col("total").alias("before"))), "ending"))
+                     .join(_beside(shorter.select(F.col("gram").alias("ending"), F.col("p").alias("shorter_p"), F.col("total").alias("before")),
+                                   sums[order - k - 1]["rows"] if sums else 0), "ending"))
             backed = F.col("withheld") * F.col("shorter_p")
             grams = grams.withColumn("gain", F.log1p((F.col("n") - F.col("held")) / backed)).withColumn("p", (F.col("n") - F.col("held") + backed) / F.col("all"))
         gain = F.when(F.endswith("gram", F.lit(chr(START))), 0.0).otherwise(F.col("gain"))

@@ -243,6 +243,22 @@ def test_perplexity_equals_a_plain_model(spark, monkeypatch):
         assert found == {t: pytest.approx(plain_perplexity(trained, t, 3), rel=1e-4) for t in asked}
 
 
+def jobs_of(spark, name, work):
+    """How many Spark jobs ``work`` starts.  The driver keeps a record of each, so long sessions need few."""
+    spark.sparkContext.setJobGroup(name, name)
+    try:
+        work()
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_training_takes_few_jobs_per_order(spark):
+    trusted = spark.createDataFrame([(" ".join(sentence(random.Random(i), 30)),) for i in range(20)], "text string")
+    few, many = (jobs_of(spark, f"train-{order}", lambda order=order: perplexity.train(trusted, order=order)) for order in (2, 6))
+    assert (many - few) / 4 <= 8, (few, many)
+
+
 def test_a_repeated_word_is_one_symbol():
     codes, offsets = perplexity.symbols(pa.array(["The the  the cat 42", None, "cat", " a a", ""]))
     texts = ["".join(map(chr, codes[a:b])) for a, b in zip(offsets, offsets[1:], strict=False)]
